@@ -1,0 +1,20 @@
+"""Join helpers that broadcast only inputs of a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Reference lists (stop words, watch terms, quota bounds, allowed hosts) are
+# a few thousand rows; anything above this many rows is joined by shuffle.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else leave it to the planner.
+
+    The check reads at most ``max_rows + 1`` rows of the input.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
