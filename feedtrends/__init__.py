@@ -8,3 +8,14 @@ Every job is a DataFrame transformation that Spark plans and distributes.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    # Python UDFs defined in this package are shipped by value, so executors
+    # run them without the package being installed on every node.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, ValueError):
+    pass

@@ -116,3 +116,45 @@ def canonical_text(msg: Column) -> Column:
     rebuilt = F.concat(F.lit("RT @"), F.coalesce(rt["user"]["screen_name"], F.lit("")), F.lit(": "),
                        F.coalesce(rt["text"], F.lit("")))
     return escape_line_breaks(F.when(rt.isNotNull(), rebuilt).otherwise(msg["text"]))
+
+
+def split_parts(text: str, limit: int = 140) -> list[str]:
+    """Cut ``text`` at spaces into parts of at most ``limit`` characters.
+
+    The leading ``@name`` addressees form a prefix repeated on every part.
+    A prefix of ``limit`` characters or more becomes the body instead.
+    Words longer than the room of a part are cut into pieces that fill it.
+    """
+    import re
+
+    names = []
+    rest = text
+    pattern = re.compile(r"@\w+", re.S)
+    while rest:
+        m = pattern.match(rest)
+        if not m:
+            break
+        names.append(m.group(0))
+        rest = rest[m.end() + 1:]
+    prefix = " ".join(names)
+    if len(prefix) >= limit:
+        rest, prefix = prefix, ""
+    room = limit - len(prefix) - (1 if prefix else 0)
+    lead = prefix + " " if prefix else ""
+    parts: list[str] = []
+    current = ""
+    for word in (w for w in rest.split(" ") if w):
+        candidate = f"{current} {word}" if current else word
+        if len(candidate) <= room:
+            current = candidate
+            continue
+        if current:
+            parts.append(lead + current)
+            current = ""
+        while len(word) > room:
+            parts.append(lead + word[:room])
+            word = word[room:]
+        current = word
+    if current:
+        parts.append(lead + current)
+    return parts
