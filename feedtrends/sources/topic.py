@@ -123,7 +123,7 @@ def sample_records(records: DataFrame, rate: float, seed: int = 0) -> DataFrame:
     """
     h = F.xxhash64(F.col("topic"), F.col("partition"), F.col("offset"), F.lit(seed))
     # Keep the low 53 bits as a uniform fraction.
-    u = F.bitwise_and(h, F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+    u = h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
     return distinct_records(records.filter(u < F.lit(rate)))
 
 
