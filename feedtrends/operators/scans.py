@@ -26,7 +26,8 @@ def chunked_running(df: DataFrame, keys: list[str], chunk: Column, order: list[C
     staged = df.withColumn("_chunk", chunk).withColumn("_v", value)
     per_chunk = staged.groupBy(*keys, "_chunk").agg(agg("_v").alias("_chunk_v"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carries = per_chunk.select(*keys, "_chunk", agg("_chunk_v").over(before).alias("_carry"))
+    carry_agg = F.max if kind == "max" else F.sum
+    carries = per_chunk.select(*keys, "_chunk", carry_agg("_chunk_v").over(before).alias("_carry"))
     frame_end = -1 if exclusive else 0
     within = (Window.partitionBy(*keys, "_chunk").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, frame_end))
