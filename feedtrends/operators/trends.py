@@ -65,35 +65,35 @@ def board_as_of(terms: DataFrame, as_of: Column, lookback_s: int, k: int,
 
 # ---------------------------------------------------------------- term extraction
 
-def hashtag_terms(records: DataFrame) -> DataFrame:
+def hashtag_terms(records: DataFrame, distinct: bool = True) -> DataFrame:
     """``ts, key``: the first hashtag of each post, lower-cased."""
-    posts = post_columns(records, {"key": first_hashtag()})
+    posts = post_columns(records, {"key": first_hashtag()}, distinct)
     return posts.filter(F.col("key").isNotNull()).select(F.col("timestamp").alias("ts"), "key")
 
 
-def author_terms(records: DataFrame) -> DataFrame:
+def author_terms(records: DataFrame, distinct: bool = True) -> DataFrame:
     """``ts, key``: each post's screen name as written (null names give nothing)."""
-    posts = post_columns(records, {"key": F.col("msg.user.screen_name")})
+    posts = post_columns(records, {"key": F.col("msg.user.screen_name")}, distinct)
     return posts.filter(F.col("key").isNotNull()).select(F.col("timestamp").alias("ts"), "key")
 
 
-def token_rows(records: DataFrame) -> DataFrame:
+def token_rows(records: DataFrame, distinct: bool = True) -> DataFrame:
     """``topic, partition, offset, ts, token``: lower-cased tokens of each distinct post."""
-    posts = post_columns(records, {"tokens": lower_tokens(F.col("msg.text"))})
+    posts = post_columns(records, {"tokens": lower_tokens(F.col("msg.text"))}, distinct)
     return posts.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
                         F.explode("tokens").alias("token"))
 
 
-def word_terms(records: DataFrame, stop: DataFrame) -> DataFrame:
+def word_terms(records: DataFrame, stop: DataFrame, distinct: bool = True) -> DataFrame:
     """``ts, key``: tokens that are not stop words (``stop`` has one column ``word``)."""
-    toks = token_rows(records)
+    toks = token_rows(records, distinct)
     kept = toks.join(broadcast_bounded(stop), toks["token"] == stop["word"], "left_anti")
     return kept.select("ts", F.col("token").alias("key"))
 
 
-def keyword_terms(records: DataFrame, watch: DataFrame) -> DataFrame:
+def keyword_terms(records: DataFrame, watch: DataFrame, distinct: bool = True) -> DataFrame:
     """``ts, key``: tokens equal to a watch term (``watch`` has one column ``term``)."""
-    toks = token_rows(records)
+    toks = token_rows(records, distinct)
     terms = broadcast_bounded(watch.select("term").distinct())
     hits = toks.join(terms, toks["token"] == terms["term"], "left_semi")
     return hits.select("ts", F.col("token").alias("key"))
