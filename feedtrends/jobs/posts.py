@@ -140,3 +140,31 @@ def mention_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_retweeted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 retweeted originals per UTC day."""
     return fr.top_retweeted_posts(_feed(spark, data_dir), 10)
+
+
+def render_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display lines of every post in the one-line, verbose, JSON, link-only and log layouts."""
+    text = tx.decode_entities(F.col("msg.text"))
+    name = F.coalesce(F.col("msg.user.screen_name"), F.lit(""))
+    log_lines = F.array_join(F.transform(F.split(F.col("msg.text"), "\r\n|\r|\n"),
+                                         lambda line: F.concat(F.lit("    "), line)), "\n")
+    reply = F.when(F.col("msg.in_reply_to_status_id").isNotNull(),
+                   F.concat(F.lit("In-Reply-To: "), F.col("msg.in_reply_to_status_id").cast("string"),
+                            F.lit("\n"))).otherwise(F.lit(""))
+    layouts = {
+        "oneline": F.concat(name, F.lit(" "), text),
+        "verbose": F.format_string("-- %s (%s) on %s\n%s\n", name, F.col("msg.user.location"),
+                                   F.col("msg.created_at"), text),
+        "json": F.to_json(F.struct(
+            F.col("msg.created_at").alias("created_at"), F.col("msg.id").alias("id"), text.alias("text"),
+            F.col("msg.user").alias("user"), F.col("msg.entities").alias("entities"))),
+        "urls": F.array_join(tx.urls_display(F.col("msg.text")), "\n"),
+        "log": F.concat(name, F.lit(" "), F.col("msg.id").cast("string"), F.lit("\nDate: "),
+                        F.coalesce(F.col("msg.created_at"), F.lit("")), F.lit("\n"), reply, F.lit("\n"),
+                        log_lines, F.lit("\n")),
+    }
+    rows = po.post_columns(_feed(spark, data_dir), {
+        "post_id": F.col("msg.id"),
+        "rendered": F.array(*[F.struct(F.lit(k).alias("layout"), v.alias("line")) for k, v in layouts.items()]),
+    })
+    return rows.select(*ID_COLS, "post_id", F.inline("rendered"))
