@@ -12,7 +12,7 @@ from feedtrends.operators.posts import post_columns
 from feedtrends.plans import boards as bp
 from feedtrends.session import scratch_path
 from feedtrends.sources import lexicon as lx
-from feedtrends.sources.tables import read_table
+from feedtrends.sources.tables import read_feed, read_table
 
 
 def board_log_import(spark: SparkSession, data_dir: str, reject_path: str | None = None) -> DataFrame:
@@ -76,7 +76,7 @@ def lexicon_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct posting accounts per UTC hour (HyperLogLog++, relative error ``rsd``)."""
-    posts = post_columns(read_table(spark, data_dir, "feed_records"), {"user_id": F.col("msg.user.id")},
+    posts = post_columns(read_feed(spark, data_dir), {"user_id": F.col("msg.user.id")},
                          distinct=False)
     posts = posts.filter(F.col("user_id").isNotNull())
     return posts.groupBy(floor_to(F.col("timestamp"), 3600).alias("hour_start")).agg(
@@ -90,7 +90,7 @@ def approx_trending_words(spark: SparkSession, data_dir: str, support: float = 0
     holding the vocabulary in memory, so they are exact; only words above
     the support threshold are reported.
     """
-    words = tr.word_terms(read_table(spark, data_dir, "feed_records"),
+    words = tr.word_terms(read_feed(spark, data_dir),
                           lx.trend_stop_words(read_table(spark, data_dir, "stop_lexicon")))
     per_word = words.groupBy(utc_date(F.col("ts")).alias("day"), F.col("key").alias("word")).agg(
         F.count(F.lit(1)).alias("cnt"))

@@ -11,13 +11,13 @@ from feedtrends.functions import time as tm
 from feedtrends.operators import feed_reports as fr
 from feedtrends.operators import posts as po
 from feedtrends.session import scratch_path
-from feedtrends.sources.tables import read_table
+from feedtrends.sources.tables import read_feed, read_table
 
 ID_COLS = ["topic", "partition", "offset"]
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_records")
+    return read_feed(spark, data_dir)
 
 
 def decode_posts(spark: SparkSession, data_dir: str, reject_path: str | None = None) -> DataFrame:

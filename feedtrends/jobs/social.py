@@ -11,7 +11,7 @@ from feedtrends.operators.posts import post_columns
 from feedtrends.operators.trends import top_k
 from feedtrends.functions.time import utc_date
 from feedtrends.session import scratch_path
-from feedtrends.sources.tables import read_table
+from feedtrends.sources.tables import read_feed, read_table
 
 ACCOUNT = "Feedwire_Relay"
 # Link shorteners whose redirects are followed.
@@ -19,6 +19,8 @@ ALLOWED_HOSTS = ["sho.example", "lnk.example"]
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if name == "feed_records":
+        return read_feed(spark, data_dir)
     return read_table(spark, data_dir, name)
 
 

@@ -9,11 +9,11 @@ from feedtrends.functions.messages import value_text
 from feedtrends.operators import topics as tp
 from feedtrends.session import scratch_path
 from feedtrends.sources import topic as src
-from feedtrends.sources.tables import read_table
+from feedtrends.sources.tables import read_feed, read_table
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_records")
+    return read_feed(spark, data_dir)
 
 
 def topic_subscribe(spark: SparkSession, data_dir: str, pattern: str = r"feed\.t.*") -> DataFrame:

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from feedtrends.functions.time import utc_instant
 from feedtrends.operators import trends as tr
 from feedtrends.sources.lexicon import trend_stop_words
-from feedtrends.sources.tables import read_table
+from feedtrends.sources.tables import read_feed, read_table
 
 HOUR = 3600
 TEN_MINUTES = 600
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_records")
+    return read_feed(spark, data_dir)
 
 
 def _stop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,3 +21,17 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a capture folder."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured topic envelopes, spread over the cluster's cores when the files give fewer splits.
+
+    JSON decoding dominates every feed job. A large capture already has a
+    split per file block; a capture of a few small files would otherwise be
+    decoded by a handful of tasks, so it is redistributed round-robin first.
+    """
+    df = read_table(spark, data_dir, "feed_records")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df

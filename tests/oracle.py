@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -29,13 +30,15 @@ def _norm(value):
             return "NaN"
         if math.isinf(value):
             return value
-        return round(value, 6)
+        return float(value)
+    if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
+        return pd.Timestamp(value).to_datetime64()
     if isinstance(value, pd.Timestamp) or hasattr(value, "tzinfo"):
         ts = pd.Timestamp(value)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.to_datetime64()
-    if isinstance(value, (list, tuple)) or hasattr(value, "tolist"):
+    if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and getattr(value, "ndim", 0) > 0):
         return tuple(_norm(v) for v in list(value))
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v)) for k, v in value.items()))
@@ -65,7 +68,13 @@ def rows_of_pandas(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), str(v)) for v in row)
+    return tuple((v is None, str(type(v)), _short(v)) for v in row)
+
+
+def _short(v):
+    if isinstance(v, float):
+        return f"{v:.6g}"
+    return str(v)
 
 
 def assert_same_rows(spark_df, sql: str, data_dir: str) -> None:
@@ -75,4 +84,12 @@ def assert_same_rows(spark_df, sql: str, data_dir: str) -> None:
     want = sorted(rows_of_pandas(expected_pdf), key=_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), f"{g} != {w}"
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or a == b
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
