@@ -87,7 +87,7 @@ def parse_created_at(text: Column) -> Column:
 def _utc_wall_clock(ts: Column) -> Column:
     """The UTC wall-clock time of an instant as ``TIMESTAMP_NTZ``, whatever the session zone."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts),
-                           F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz"))
+                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def local_time_parts(ts: Column, zone: str) -> dict[str, Column]:
