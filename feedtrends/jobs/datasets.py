@@ -27,5 +27,5 @@ def delimited_records(spark: SparkSession, data_dir: str, delimiter: str = RECOR
     """Write archive lines as delimited records (create, then append) and read them back."""
     path = target or scratch_path(spark, "delimited")
     lines = read_table(spark, data_dir, "archive_lines").select("line")
-    ds.write_delimited(lines, path, delimiter, mode="create", encoding=encoding, column="line")
+    ds.write_delimited(lines, path, delimiter, mode="create", column="line")
     return ds.read_delimited(spark, path, delimiter, encoding)

@@ -74,26 +74,30 @@ WRITE_MODES = {"create": "errorifexists", "overwrite": "overwrite", "append": "a
 
 
 def read_delimited(spark: SparkSession, path: str, delimiter: str = "\n", encoding: str = "utf-8") -> DataFrame:
-    """Records of text files split on ``delimiter``, decoded with ``encoding``: one column ``value``."""
-    if encoding.lower().replace("-", "") in ("utf8",):
-        return spark.read.option("lineSep", delimiter).text(path)
-    # A single-column CSV read decodes other charsets; the unit separator never splits a record.
-    return (spark.read.option("encoding", encoding).option("lineSep", delimiter)
-            .option("sep", "\u001f").option("quote", "\u0000").option("escape", "\u0000")
-            .schema("value string").csv(path)).fillna("", ["value"])
+    """Records of text files split on ``delimiter``, decoded with ``encoding``: one column ``value``.
+
+    For ASCII-compatible charsets the files are split on the delimiter's
+    bytes in parallel and each record's bytes decoded; other charsets
+    (UTF-16, UTF-32) are decoded file by file and then split.
+    """
+    charset = encoding.lower()
+    if charset in ("utf-8", "utf8"):
+        return spark.read.text(path, lineSep=delimiter)
+    if charset in ("iso-8859-1", "latin-1", "latin1", "us-ascii", "ascii"):
+        raw = spark.read.text(path, lineSep=delimiter)
+        return raw.select(F.decode(F.col("value").cast("binary"), "ISO-8859-1" if "ascii" not in charset
+                                   else "US-ASCII").alias("value"))
+    files = spark.read.format("binaryFile").load(path)
+    text = F.decode(F.col("content"), encoding)
+    records = F.split(F.regexp_replace(text, f"{_escape(delimiter)}$", ""), _escape(delimiter))
+    return files.select(F.explode(records).alias("value"))
 
 
 def write_delimited(df: DataFrame, path: str, delimiter: str = "\n", mode: str = "create",
-                    encoding: str = "utf-8", column: str = "value") -> None:
-    """Write one string column as records joined by ``delimiter`` in create, overwrite or append mode."""
-    save_mode = WRITE_MODES[mode]
+                    column: str = "value") -> None:
+    """Write one string column as UTF-8 records joined by ``delimiter`` in create, overwrite or append mode."""
     out = df.select(F.col(column).alias("value"))
-    if encoding.lower().replace("-", "") == "utf8":
-        out.write.mode(save_mode).option("lineSep", delimiter).text(path)
-    else:
-        (out.write.mode(save_mode).option("encoding", encoding).option("lineSep", delimiter)
-         .option("sep", "\u001f").option("quote", "\u0000").option("escape", "\u0000")
-         .option("emptyValue", "").csv(path))
+    out.write.mode(WRITE_MODES[mode]).option("lineSep", delimiter).text(path)
 
 
 def list_files(spark: SparkSession, root: str, with_content: bool = False) -> DataFrame:
