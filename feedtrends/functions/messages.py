@@ -104,9 +104,13 @@ def with_messages(records: DataFrame, value_col: str = "value") -> DataFrame:
 
     Downstream code tests ``msg.text`` for posts and the control fields for
     notices; everything else in the record is carried through unchanged.
+    The JSON is parsed once per record: the parsed struct comes out of a
+    one-element generator, so the optimizer cannot copy the parse into a
+    filter pushed below it (which would parse every value twice).
     """
     text = value_text(F.col(value_col))
-    staged = records.withColumn("_json", text).withColumn("_msg", parse_message(F.col("_json")))
+    parsed = F.inline(F.array(F.struct(text.alias("_json"), parse_message(text).alias("_msg"))))
+    staged = records.select("*", parsed)
     return (staged
             .withColumn("msg", F.when(is_json_object(F.col("_json"), F.col("_msg")), F.col("_msg")))
             .drop("_json", "_msg"))

@@ -29,11 +29,12 @@ ENVELOPE_SCHEMA = T.StructType([
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record id ``(topic, partition, offset)``.
 
-    Rows sharing an id are whole-row copies, so any one of them may stay.
-    Call this after projecting to the columns a job needs, so that the
-    shuffle moves narrow rows.
+    Rows sharing an id are whole-row copies, so de-duplicating whole rows is
+    the same as de-duplicating ids; it is planned as a hash aggregation on
+    all columns with a map-side partial step. Call this after projecting to
+    the columns a job needs, so that the shuffle moves narrow rows.
     """
-    return records.dropDuplicates(RECORD_ID)
+    return records.distinct()
 
 
 def subscribe(records: DataFrame, topics: list[str] | None = None,
