@@ -7,7 +7,10 @@ wrote. Checkpoints and outputs go below the session's checkpoint root.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedtrends.operators import trends as tr
 from feedtrends.session import scratch_path
@@ -16,7 +19,10 @@ from feedtrends.sources.tables import read_table
 from feedtrends.sources.topic import ENVELOPE_SCHEMA
 from feedtrends.streaming import boards as sb
 from feedtrends.streaming import ingest as si
+from feedtrends.functions.time import parse_created_at
+from feedtrends.operators.posts import post_columns
 from feedtrends.streaming.sources import READING_SCHEMA, table_stream
+from feedtrends.streaming.stateful import new_since_cursor_stream, running_total_stream, silences_stream
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +69,44 @@ def stream_window_stats(spark: SparkSession, data_dir: str, base: str | None = N
     readings = table_stream(spark, data_dir, "sensor_readings", READING_SCHEMA)
     _run([sb.start_window_stats(readings, f"{base}/out", f"{base}/checkpoint")])
     return spark.read.parquet(f"{base}/out")
+
+
+def _run_to_parquet(df: DataFrame, base: str) -> DataFrame:
+    q = (df.writeStream.outputMode("append").format("parquet").option("path", f"{base}/out")
+         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return df.sparkSession.read.parquet(f"{base}/out")
+
+
+def stream_new_since_cursor(spark: SparkSession, data_dir: str, cursor: str = "2026-03-01 00:00:00",
+                            records: DataFrame | None = None, base: str | None = None) -> DataFrame:
+    """The cursor filter over the feed stream, the cursor kept per partition as streaming state."""
+    base = base or scratch_path(spark, "cursor-stream")
+    # A repeated record carries the same creation time, which is never
+    # strictly later than itself, so repeats need no de-duplication state.
+    source = records if records is not None else _feed_stream(spark, data_dir)
+    posts = post_columns(source, {"post_id": F.col("msg.id"),
+                                  "created": parse_created_at(F.col("msg.created_at"))}, distinct=False)
+    posts = posts.filter(F.col("created").isNotNull())
+    at = datetime.fromisoformat(cursor).replace(tzinfo=timezone.utc)
+    cursor_us = int(at.timestamp()) * 1_000_000
+    return _run_to_parquet(new_since_cursor_stream(posts, cursor_us), base)
+
+
+def stream_running_total(spark: SparkSession, data_dir: str, readings: DataFrame | None = None,
+                         base: str | None = None) -> DataFrame:
+    """Per-sensor running totals over the reading stream, each total kept as streaming state."""
+    base = base or scratch_path(spark, "total-stream")
+    source = readings if readings is not None else table_stream(spark, data_dir, "sensor_readings", READING_SCHEMA)
+    deduped = source.withWatermark("ts", "1 hour").dropDuplicatesWithinWatermark(["reading_id"])
+    return _run_to_parquet(running_total_stream(deduped, 0.0), base)
+
+
+def stream_idle_feeds(spark: SparkSession, data_dir: str, timeout_s: int = 300,
+                      records: DataFrame | None = None, base: str | None = None) -> DataFrame:
+    """Silences of each topic partition reported by the stream once they end."""
+    base = base or scratch_path(spark, "silence-stream")
+    # A repeated record repeats its time: a gap of zero, never reported.
+    source = records if records is not None else _feed_stream(spark, data_dir)
+    return _run_to_parquet(silences_stream(source.select("topic", "partition", "offset", "timestamp"),
+                                           timeout_s), base)
