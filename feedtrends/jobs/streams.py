@@ -21,6 +21,7 @@ from feedtrends.streaming import boards as sb
 from feedtrends.streaming import ingest as si
 from feedtrends.functions.time import parse_created_at
 from feedtrends.operators.posts import post_columns
+from feedtrends.operators.social import resolve_screen_names
 from feedtrends.streaming.sources import READING_SCHEMA, table_stream
 from feedtrends.streaming.stateful import new_since_cursor_stream, running_total_stream, silences_stream
 
@@ -110,3 +111,18 @@ def stream_idle_feeds(spark: SparkSession, data_dir: str, timeout_s: int = 300,
     source = records if records is not None else _feed_stream(spark, data_dir)
     return _run_to_parquet(silences_stream(source.select("topic", "partition", "offset", "timestamp"),
                                            timeout_s), base)
+
+
+def stream_resolve_screen_names(spark: SparkSession, data_dir: str, records: DataFrame | None = None,
+                                base: str | None = None) -> DataFrame:
+    """Author names filled from the static account directory as posts stream in (stream-static joins)."""
+    base = base or scratch_path(spark, "names-stream")
+    source = records if records is not None else _feed_stream(spark, data_dir)
+    posts = post_columns(source, {
+        "post_id": F.col("msg.id"), "user_id": F.col("msg.user.id"),
+        "screen_name": F.col("msg.user.screen_name"),
+        "rt_user_id": F.col("msg.retweeted_status.user.id"),
+        "rt_screen_name": F.col("msg.retweeted_status.user.screen_name")}, distinct=False)
+    resolved = resolve_screen_names(posts, read_table(spark, data_dir, "accounts")).select(
+        "topic", "partition", "offset", "post_id", "user_id", "screen_name", "rt_user_id", "rt_screen_name")
+    return _run_to_parquet(resolved, base).dropDuplicates(["topic", "partition", "offset"])
