@@ -158,3 +158,14 @@ def split_parts(text: str, limit: int = 140) -> list[str]:
     if current:
         parts.append(lead + current)
     return parts
+
+
+def url_host(url: Column) -> Column:
+    """Lower-cased host of an absolute URL, without user info or port; null when there is none.
+
+    The authority is taken leniently, as Python's ``urlparse`` does, so a
+    link cut short inside its host name still yields that host.
+    """
+    authority = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)
+    host = F.regexp_replace(F.regexp_replace(authority, r"^.*@", ""), r":[^:\]]*$", "")
+    return F.when(F.length(host) > 0, F.lower(host))

@@ -8,6 +8,11 @@ from feedtrends.session import scratch_path
 from feedtrends.sources import datasets as ds
 from feedtrends.sources.tables import read_table
 
+# What the round trips must return: the account directory unchanged, and
+# one record per archive line.
+ACCOUNTS_ROUND_TRIP_SQL = "SELECT * FROM accounts"
+ARCHIVE_LINE_RECORDS_SQL = "SELECT line AS value FROM archive_lines"
+
 # ASCII record separator, a delimiter that never occurs inside archive lines.
 RECORD_SEPARATOR = "\u001e"
 

@@ -84,3 +84,28 @@ SELECT sensor, grp::BIGINT AS grp, count(*) AS cnt, sum(value) AS total, avg(val
        min(value) AS min_value, max(value) AS max_value, min(ts) AS first_ts, max(ts) AS last_ts
 FROM n GROUP BY ALL
 """
+
+HISTOGRAM_PERCENTILES_SQL = "WITH h AS (" + HISTOGRAM_EQUAL_BINS_SQL + """),
+c AS (
+    SELECT sensor, bin, lower_edge, sum(cnt) OVER (PARTITION BY sensor ORDER BY bin) AS running,
+           sum(cnt) OVER (PARTITION BY sensor) AS n FROM h
+), q AS (SELECT unnest([0.5, 0.9, 0.99]) AS q),
+firsts AS (
+    SELECT c.sensor, q.q, min(CASE WHEN c.bin <= 10 AND c.running / c.n > q.q THEN c.bin END) AS bin
+    FROM c, q GROUP BY ALL
+)
+SELECT f.sensor, f.q, coalesce(h.lower_edge, 'inf'::DOUBLE) AS value
+FROM firsts f LEFT JOIN h ON h.sensor = f.sensor AND h.bin = f.bin
+"""
+
+CUSTOM_WINDOW_STAT_SQL = _USABLE + """
+, w AS (SELECT sensor, (epoch_us(ts) // 30000000 - i) * 30 AS start_s, value FROM u, range(0, 2) t(i))
+SELECT sensor, to_timestamp(start_s) AS window_start, sqrt(sum(value * value) / count(value)) AS value
+FROM w GROUP BY sensor, start_s
+"""
+
+STREAM_WINDOW_STATS_SQL = "WITH s AS (" + WINDOW_STATS_SQL + """)
+SELECT * FROM s WHERE window_end <= (SELECT max(ts) FROM sensor_readings) - INTERVAL 15 MINUTE
+"""
+
+AVRO_IMPORT_SQL = "SELECT reading_id, sensor, parent, ts, value FROM sensor_readings"

@@ -115,3 +115,80 @@ TOP_RETWEETED_POSTS_SQL = POSTS_CTE + """
 SELECT (DATE '1970-01-01' + d::INTEGER) AS day, original_id, original_author, retweets, rank::INTEGER AS rank
 FROM r WHERE rank <= 10
 """
+
+_CREATED = """coalesce(try_strptime(json_extract_string(j, '$.created_at'), '%a %b %d %H:%M:%S %z %Y'),
+                 try_strptime(json_extract_string(j, '$.created_at'), '%a, %d %b %Y %H:%M:%S %z'))"""
+
+PARSE_CREATED_AT_SQL = POSTS_CTE + f"""
+SELECT topic, "partition", "offset", json_extract(j, '$.id')::BIGINT AS post_id, {_CREATED} AS created
+FROM posts
+"""
+
+FORMAT_LOCAL_TIME_SQL = POSTS_CTE + f"""
+, c AS (SELECT topic, "partition", "offset", json_extract(j, '$.id')::BIGINT AS post_id,
+               try_strptime(json_extract_string(j, '$.created_at'), '%a %b %d %H:%M:%S %z %Y') AS created
+        FROM posts)
+, l AS (SELECT *, created AT TIME ZONE 'Europe/Madrid' AS loc,
+               (epoch(created AT TIME ZONE 'Europe/Madrid') - epoch(created AT TIME ZONE 'UTC'))::BIGINT // 60 AS off
+        FROM c)
+SELECT topic, "partition", "offset", post_id,
+       CASE WHEN created IS NOT NULL THEN strftime(loc, '%Y-%m-%dT%H:%M:%S')
+            || CASE WHEN off < 0 THEN '-' ELSE '+' END || lpad((abs(off) // 60)::VARCHAR, 2, '0') || ':'
+            || lpad((abs(off) % 60)::VARCHAR, 2, '0') END AS local_iso,
+       strftime(loc, '%Y-%m-%d') AS local_date, strftime(loc, '%H:%M:%S') AS local_time
+FROM l
+"""
+
+EXTRACT_TAGS_MENTIONS_SQL = POSTS_CTE + r"""
+, t AS (SELECT topic, "partition", "offset", json_extract(j, '$.id')::BIGINT AS post_id,
+               json_extract_string(j, '$.text') AS text FROM posts)
+SELECT topic, "partition", "offset", post_id,
+       regexp_extract_all(text, '#[^""" + WHITESPACE_RE2 + r"""]+') AS tags,
+       regexp_extract_all(text, '@[^""" + WHITESPACE_RE2 + r"""]+') AS mentions,
+       regexp_extract_all(regexp_extract(text, '(?s)^(?:@[\p{L}\p{N}_]+.?)*'), '(?s)(@[\p{L}\p{N}_]+).?', 1) AS addressees
+FROM t
+"""
+
+FEED_QUALITY_REPORT_SQL = _MSG + f"""
+, per AS (
+    SELECT *, CASE WHEN message_type = 'post' THEN TRY_CAST(json_extract(j, '$.id') AS BIGINT) END AS post_id,
+           CASE WHEN message_type = 'post' THEN try_strptime(json_extract_string(j, '$.created_at'),
+                '%a %b %d %H:%M:%S %z %Y') END AS created
+    FROM typed
+), flagged AS (
+    SELECT *, "offset" > min("offset") OVER (PARTITION BY topic, "partition", post_id) AS later_copy FROM per
+), copies AS (
+    SELECT topic, "partition", "offset", count(*) AS n FROM feed_records GROUP BY ALL
+)
+SELECT to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS hour_start,
+       sum(c.n)::BIGINT AS rows, count(*) AS records,
+       count(*) FILTER (WHERE message_type = 'post') AS posts,
+       count(*) FILTER (WHERE message_type = 'delete') AS deletes,
+       count(*) FILTER (WHERE message_type = 'limit') AS limits,
+       count(*) FILTER (WHERE message_type IN ('hangup', 'timeout', 'other')) AS other_objects,
+       count(*) FILTER (WHERE message_type = 'malformed') AS malformed,
+       count(*) FILTER (WHERE message_type = 'post' AND post_id IS NOT NULL AND later_copy) AS retried,
+       count(*) FILTER (WHERE message_type = 'post' AND epoch_us(ts) - epoch_us(created) > 300000000) AS late
+FROM flagged JOIN copies c USING (topic, "partition", "offset")
+GROUP BY 1
+"""
+
+NEW_SINCE_CURSOR_SQL = POSTS_CTE + """
+, c AS (
+    SELECT topic, "partition", "offset", json_extract(j, '$.id')::BIGINT AS post_id,
+           try_strptime(json_extract_string(j, '$.created_at'), '%a %b %d %H:%M:%S %z %Y') AS created
+    FROM posts
+), s AS (
+    SELECT *, max(created) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+    FROM c WHERE created IS NOT NULL
+)
+SELECT topic, "partition", "offset", post_id, created FROM s
+WHERE created > greatest(TIMESTAMPTZ '2026-03-01 00:00:00+00', coalesce(seen, TIMESTAMPTZ '2026-03-01 00:00:00+00'))
+"""
+
+CUSTOM_SERDE_SQL = """
+SELECT DISTINCT topic, "partition", "offset", TRY_CAST(try(decode(key)) AS BIGINT) AS author_id,
+       try(decode(value)) AS text
+FROM feed_records
+"""

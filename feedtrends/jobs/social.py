@@ -9,6 +9,7 @@ from feedtrends.operators import archive as ar
 from feedtrends.operators import social as so
 from feedtrends.operators.posts import post_columns
 from feedtrends.operators.trends import top_k
+from feedtrends.functions.text import url_host
 from feedtrends.functions.time import utc_date
 from feedtrends.session import scratch_path
 from feedtrends.sources.tables import read_feed, read_table
@@ -69,9 +70,8 @@ def expand_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_host_trends(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Daily top destination hosts of shared links."""
     rows = so.expand_links(_t(spark, data_dir, "feed_records"), _t(spark, data_dir, "redirects"), ALLOWED_HOSTS)
-    hosts = rows.select(utc_date(F.col("timestamp")).alias("day"),
-                        F.lower(F.try_parse_url(F.col("final_url"), F.lit("HOST"))).alias("host"))
-    hosts = hosts.filter(F.col("host").isNotNull() & (F.col("host") != ""))
+    hosts = rows.select(utc_date(F.col("timestamp")).alias("day"), url_host(F.col("final_url")).alias("host"))
+    hosts = hosts.filter(F.col("host").isNotNull())
     counts = hosts.groupBy("day", "host").agg(F.count(F.lit(1)).alias("links"))
     return top_k(counts, ["day"], "host", k, cnt_col="links").select("day", "host", "links", "rank")
 

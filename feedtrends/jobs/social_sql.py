@@ -41,3 +41,121 @@ WITH s AS (
 )
 SELECT owner, post_id, arg_max(text, line_no) AS text FROM p WHERE post_id IS NOT NULL GROUP BY ALL
 """
+
+from feedtrends.jobs.trends_sql import POSTS_CTE, WHITESPACE_RE2
+
+RESOLVE_SCREEN_NAMES_SQL = POSTS_CTE + """
+, p AS (
+    SELECT topic, "partition", "offset", json_extract(j, '$.id')::BIGINT AS post_id,
+           json_extract(j, '$.user.id')::BIGINT AS user_id, json_extract_string(j, '$.user.screen_name') AS sn,
+           json_extract(j, '$.retweeted_status.user.id')::BIGINT AS rt_user_id,
+           json_extract_string(j, '$.retweeted_status.user.screen_name') AS rt_sn
+    FROM posts
+)
+SELECT topic, "partition", "offset", post_id, p.user_id,
+       coalesce(nullif(sn, ''), a.screen_name) AS screen_name, rt_user_id,
+       CASE WHEN rt_user_id IS NOT NULL OR rt_sn IS NOT NULL THEN coalesce(nullif(rt_sn, ''), b.screen_name) END
+           AS rt_screen_name
+FROM p LEFT JOIN accounts a ON a.user_id = p.user_id LEFT JOIN accounts b ON b.user_id = p.rt_user_id
+"""
+
+TIMELINE_PAGE_SQL = POSTS_CTE + """
+, ids AS (
+    SELECT DISTINCT json_extract(j, '$.user.id')::BIGINT AS user_id, json_extract(j, '$.id')::BIGINT AS post_id
+    FROM posts WHERE json_extract(j, '$.user.id') IS NOT NULL AND json_type(j, '$.user.id') <> 'NULL'
+), r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY post_id DESC) AS rn FROM ids
+         WHERE post_id IS NOT NULL)
+SELECT user_id, post_id, (count(*) OVER (PARTITION BY user_id) - rn + 1)::INTEGER AS position,
+       min(post_id) OVER (PARTITION BY user_id) - 1 AS next_max_id
+FROM r WHERE rn <= 20
+"""
+
+SELECT_TIMELINE_SQL = POSTS_CTE + """
+, me AS (SELECT user_id FROM accounts WHERE screen_name = 'Feedwire_Relay')
+, p AS (SELECT json_extract(j, '$.id')::BIGINT AS post_id, json_extract(j, '$.user.id')::BIGINT AS author,
+               topic, "partition", "offset" FROM posts)
+, friends AS (
+    SELECT unnest(ids) AS author FROM follow_pages WHERE direction = 'friends' AND account_id IN (SELECT user_id FROM me)
+    UNION SELECT user_id FROM me
+)
+SELECT DISTINCT 'user' AS timeline, post_id FROM p WHERE author IN (SELECT user_id FROM me) AND post_id IS NOT NULL
+UNION
+SELECT DISTINCT 'mentions', p.post_id FROM p JOIN toks t USING (topic, "partition", "offset")
+WHERE t.token = lower('@Feedwire_Relay') AND p.post_id IS NOT NULL
+UNION
+SELECT DISTINCT 'favorites', post_id FROM p
+WHERE post_id IN (SELECT post_id FROM favorites WHERE user_id IN (SELECT user_id FROM me))
+UNION
+SELECT DISTINCT 'home', post_id FROM p WHERE author IN (SELECT author FROM friends) AND post_id IS NOT NULL
+"""
+
+_HOST = (r"nullif(lower(regexp_replace(regexp_replace(regexp_extract({u}, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)', 1),"
+         r" '^.*@', ''), ':[^:\]]*$', '')), '')")
+
+_LINKS = POSTS_CTE + r"""
+, links AS (
+    SELECT topic, "partition", "offset", ts,
+           unnest(regexp_extract_all(json_extract_string(j, '$.text'), 'https?://[^ )]*')) AS url,
+           generate_subscripts(regexp_extract_all(json_extract_string(j, '$.text'), 'https?://[^ )]*'), 1) - 1
+               AS position
+    FROM posts
+), moves AS (SELECT url AS at, target FROM redirects WHERE target IS NOT NULL),
+chain AS (
+    WITH RECURSIVE c(url, cur, hops, visited) AS (
+        SELECT DISTINCT url, url, 0, [url] FROM links
+        UNION ALL
+        SELECT c.url, m.target, c.hops + 1, list_append(c.visited, m.target)
+        FROM c JOIN moves m ON m.at = c.cur
+        WHERE """ + _HOST.format(u="c.cur") + r""" IN ('sho.example', 'lnk.example')
+          AND c.hops < 10 AND NOT list_contains(c.visited, m.target)
+    )
+    SELECT url, arg_max(cur, hops) AS final_url, max(hops)::INTEGER AS hops FROM c GROUP BY url
+)
+"""
+
+EXPAND_LINKS_SQL = _LINKS + """
+SELECT l.topic, l."partition", l."offset", l.position::INTEGER AS position, l.url, c.final_url, c.hops
+FROM links l JOIN chain c USING (url)
+"""
+
+LINK_HOST_TRENDS_SQL = _LINKS + """
+, h AS (
+    SELECT (epoch_us(l.ts) // 86400000000) AS d, """ + _HOST.format(u="c.final_url") + """ AS host
+    FROM links l JOIN chain c USING (url)
+), cnt AS (SELECT d, host, count(*) AS links FROM h WHERE host IS NOT NULL AND host <> '' GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY d ORDER BY links DESC, host) AS rank FROM cnt)
+SELECT (DATE '1970-01-01' + d::INTEGER) AS day, host, links, rank::INTEGER AS rank FROM r WHERE rank <= 5
+"""
+
+ARCHIVE_UPSERT_SQL = r"""
+WITH old AS (""" + ARCHIVE_IMPORT_SQL + r"""),
+""" + POSTS_CTE.replace("WITH rec AS", "rec AS", 1) + r"""
+, new AS (
+    SELECT json_extract_string(j, '$.user.screen_name') AS owner, json_extract(j, '$.id')::BIGINT AS post_id,
+           arg_max(strftime(try_strptime(json_extract_string(j, '$.created_at'), '%a %b %d %H:%M:%S %z %Y'),
+                            '%Y-%m-%d %H:%M:%S') || ' UTC <' || json_extract_string(j, '$.user.screen_name') || '> '
+                   || replace(CASE WHEN json_type(j, '$.retweeted_status') = 'OBJECT'
+                        THEN 'RT @' || coalesce(json_extract_string(j, '$.retweeted_status.user.screen_name'), '')
+                             || ': ' || coalesce(json_extract_string(j, '$.retweeted_status.text'), '')
+                        ELSE json_extract_string(j, '$.text') END, chr(10), '\n'),
+                   (ts, "offset")) AS text
+    FROM posts
+    WHERE json_extract_string(j, '$.user.screen_name') IN (SELECT DISTINCT owner FROM old)
+      AND json_extract(j, '$.id') IS NOT NULL AND json_type(j, '$.id') <> 'NULL'
+    GROUP BY 1, 2
+)
+SELECT coalesce(n.owner, o.owner) AS owner, coalesce(n.post_id, o.post_id) AS post_id,
+       CASE WHEN n.post_id IS NOT NULL THEN n.text ELSE o.text END AS text, o.post_id IS NULL AS is_new
+FROM new n FULL OUTER JOIN old o ON n.owner = o.owner AND n.post_id = o.post_id
+"""
+
+ARCHIVE_TOTALS_SQL = "WITH m AS (" + ARCHIVE_UPSERT_SQL + """)
+SELECT owner, count(*) AS total, count(*) FILTER (WHERE is_new) AS added FROM m GROUP BY owner
+UNION ALL SELECT NULL, count(*), count(*) FILTER (WHERE is_new) FROM m
+"""
+
+ARCHIVE_REFRESH_SQL = "WITH m AS (" + ARCHIVE_UPSERT_SQL + """)
+SELECT owner, row_number() OVER (PARTITION BY owner ORDER BY post_id)::BIGINT AS line_no,
+       post_id::VARCHAR || ' ' || text AS line
+FROM m
+"""

@@ -120,3 +120,44 @@ TERM_TOTALS_SQL = POSTS_CTE + _TERMS + """
 SELECT kind, key, count(*) AS cnt, min(ts) AS first_ts, max(ts) AS last_ts
 FROM terms WHERE key IS NOT NULL GROUP BY ALL
 """
+
+STOP_WORD_LEXICON_SQL = r"""
+SELECT DISTINCT lang, w AS word FROM (
+    SELECT lang, lower(regexp_replace(replace(word, chr(65279), ''),
+           '^[""" + WHITESPACE_RE2 + r"""]+|[""" + WHITESPACE_RE2 + r"""]+$', '', 'g')) AS w
+    FROM stop_lexicon
+    WHERE lower(lang) IN ('en', 'spanish') OR lower(lang_name) IN ('en', 'spanish')
+) WHERE w <> ''
+"""
+
+LEXICON_FILTERS_SQL = r"""
+SELECT DISTINCT lang, w AS word FROM (
+    SELECT lang, lower(regexp_replace(replace(word, chr(65279), ''),
+           '^[""" + WHITESPACE_RE2 + r"""]+|[""" + WHITESPACE_RE2 + r"""]+$', '', 'g')) AS w
+    FROM stop_lexicon WHERE lang IN ('en', 'es')
+) WHERE w <> '' AND NOT (lang = 'en' AND contains(w, '''')) AND length(w) > 1
+"""
+
+APPROX_TRENDING_WORDS_SQL = POSTS_CTE + """
+, w AS (SELECT (epoch_us(ts) // 86400000000) AS d, token AS word, count(*) AS cnt FROM toks
+        WHERE token NOT IN (SELECT word FROM stop) GROUP BY ALL)
+, t AS (SELECT d, sum(cnt) AS total FROM w GROUP BY d)
+SELECT (DATE '1970-01-01' + d::INTEGER) AS day, word, cnt::DOUBLE AS cnt
+FROM w JOIN t USING (d) WHERE cnt >= total * 0.005
+"""
+
+TREND_SNAPSHOT_HISTORY_SQL = (
+    "SELECT 'hashtags' AS kind, window_end, hashtag AS key, cnt, rank FROM (" + TRENDING_HASHTAGS_SQL + ")"
+    " UNION ALL SELECT 'words', window_end, word, cnt, rank FROM (" + TRENDING_WORDS_SQL + ")"
+    " UNION ALL SELECT 'participants', window_end, screen_name, cnt, rank FROM (" + TOP_PARTICIPANTS_SQL + ")"
+    " UNION ALL SELECT 'keywords', window_end, keyword, cnt, rank FROM (" + KEYWORD_DAILY_SAMPLE_SQL + ")")
+
+_CUT = "(SELECT max(\"timestamp\") FROM feed_records) - INTERVAL 10 MINUTE"
+
+STREAM_TREND_BOARDS_SQL = (
+    "SELECT * FROM (SELECT 'hashtags' AS kind, window_end, hashtag AS key, cnt, rank FROM (" + TRENDING_HASHTAGS_SQL + ")"
+    " UNION ALL SELECT 'words', window_end, word, cnt, rank FROM (" + TRENDING_WORDS_SQL + ")"
+    " UNION ALL SELECT 'participants', window_end, screen_name, cnt, rank FROM (" + TOP_PARTICIPANTS_SQL + "))"
+    " WHERE window_end <= " + _CUT)
+
+STREAM_KEYWORD_HOURLY_SQL = ("SELECT * FROM (" + KEYWORD_HOURLY_SQL + ") WHERE hour_start + INTERVAL 1 HOUR <= " + _CUT)

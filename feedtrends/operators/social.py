@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtrends.functions.text import lower_tokens, urls_expand
+from feedtrends.functions.text import lower_tokens, url_host, urls_expand
 from feedtrends.operators.posts import post_columns
 
 # Hops followed at most when expanding a short link.
@@ -120,7 +120,7 @@ def timeline_page(records: DataFrame, page_size: int = 20, max_id: int | None =
 
 
 def _host(url: Column) -> Column:
-    return F.lower(F.try_parse_url(url, F.lit("HOST")))
+    return url_host(url)
 
 
 def follow_redirects(urls: DataFrame, redirects: DataFrame, allowed_hosts: list[str],

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from feedtrends.jobs import metrics, metrics_sql, posts, posts_sql, social, social_sql, topics, topics_sql
+from feedtrends.jobs import (boards, datasets, metrics, metrics_sql, posts, posts_sql, social, social_sql, streams,
+                             topics, topics_sql, trends_sql)
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -36,6 +37,35 @@ CASES = [
     (social.merge_follow_pages, social_sql.MERGE_FOLLOW_PAGES_SQL),
     (social.list_followers, social_sql.LIST_FOLLOWERS_SQL),
     (social.archive_import, social_sql.ARCHIVE_IMPORT_SQL),
+    (posts.parse_created_at, posts_sql.PARSE_CREATED_AT_SQL),
+    (posts.format_local_time, posts_sql.FORMAT_LOCAL_TIME_SQL),
+    (posts.extract_tags_mentions, posts_sql.EXTRACT_TAGS_MENTIONS_SQL),
+    (posts.feed_quality_report, posts_sql.FEED_QUALITY_REPORT_SQL),
+    (posts.new_since_cursor, posts_sql.NEW_SINCE_CURSOR_SQL),
+    (topics.custom_serde, posts_sql.CUSTOM_SERDE_SQL),
+    (social.resolve_screen_names, social_sql.RESOLVE_SCREEN_NAMES_SQL),
+    (social.timeline_page, social_sql.TIMELINE_PAGE_SQL),
+    (social.select_timeline, social_sql.SELECT_TIMELINE_SQL),
+    (social.expand_links, social_sql.EXPAND_LINKS_SQL),
+    (social.link_host_trends, social_sql.LINK_HOST_TRENDS_SQL),
+    (social.archive_upsert, social_sql.ARCHIVE_UPSERT_SQL),
+    (social.archive_totals, social_sql.ARCHIVE_TOTALS_SQL),
+    (social.archive_refresh, social_sql.ARCHIVE_REFRESH_SQL),
+    (metrics.histogram_percentiles, metrics_sql.HISTOGRAM_PERCENTILES_SQL),
+    (metrics.custom_window_stat, metrics_sql.CUSTOM_WINDOW_STAT_SQL),
+    (streams.stream_window_stats, metrics_sql.STREAM_WINDOW_STATS_SQL),
+    (boards.stop_word_lexicon, trends_sql.STOP_WORD_LEXICON_SQL),
+    (boards.lexicon_filters, trends_sql.LEXICON_FILTERS_SQL),
+    (boards.approx_trending_words, trends_sql.APPROX_TRENDING_WORDS_SQL),
+    (boards.trend_snapshot_history, trends_sql.TREND_SNAPSHOT_HISTORY_SQL),
+    (streams.stream_trend_boards, trends_sql.STREAM_TREND_BOARDS_SQL),
+    (streams.stream_keyword_hourly, trends_sql.STREAM_KEYWORD_HOURLY_SQL),
+    (streams.stream_new_since_cursor, posts_sql.NEW_SINCE_CURSOR_SQL),
+    (streams.stream_idle_feeds, topics_sql.IDLE_FEEDS_SQL),
+    (streams.stream_running_total, metrics_sql.RUNNING_TOTAL_SQL),
+    (streams.stream_resolve_screen_names, social_sql.RESOLVE_SCREEN_NAMES_SQL),
+    (datasets.avro_export, datasets.ACCOUNTS_ROUND_TRIP_SQL),
+    (datasets.delimited_records, datasets.ARCHIVE_LINE_RECORDS_SQL),
 ]
 IDS = [f"{c[0].__module__.split('.')[-1]}.{c[0].__name__}" for c in CASES]
 
