@@ -89,7 +89,7 @@ HISTOGRAM_PERCENTILES_SQL = "WITH h AS (" + HISTOGRAM_EQUAL_BINS_SQL + """),
 c AS (
     SELECT sensor, bin, lower_edge, sum(cnt) OVER (PARTITION BY sensor ORDER BY bin) AS running,
            sum(cnt) OVER (PARTITION BY sensor) AS n FROM h
-), q AS (SELECT unnest([0.5, 0.9, 0.99]) AS q),
+), q AS (SELECT unnest([0.5, 0.9, 0.99]::DOUBLE[]) AS q),
 firsts AS (
     SELECT c.sensor, q.q, min(CASE WHEN c.bin <= 10 AND c.running / c.n > q.q THEN c.bin END) AS bin
     FROM c, q GROUP BY ALL

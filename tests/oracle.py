@@ -19,7 +19,10 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    # Rows are fetched as Python values so that NULL and NaN stay distinct.
+    return columns, cur.fetchall()
 
 
 def _norm(value):
@@ -78,10 +81,10 @@ def _short(v):
 
 
 def assert_same_rows(spark_df, sql: str, data_dir: str) -> None:
-    expected_pdf = duckdb_result(sql, data_dir)
-    assert list(expected_pdf.columns) == spark_df.columns, (list(expected_pdf.columns), spark_df.columns)
+    columns, expected = duckdb_result(sql, data_dir)
+    assert columns == spark_df.columns, (columns, spark_df.columns)
     got = sorted(rows_of_spark(spark_df), key=_key)
-    want = sorted(rows_of_pandas(expected_pdf), key=_key)
+    want = sorted((tuple(_norm(v) for v in row) for row in expected), key=_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), f"{g} != {w}"
