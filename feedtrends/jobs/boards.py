@@ -92,8 +92,9 @@ def approx_trending_words(spark: SparkSession, data_dir: str, support: float = 0
     """
     words = tr.word_terms(read_feed(spark, data_dir),
                           lx.trend_stop_words(read_table(spark, data_dir, "stop_lexicon")))
+    # Word counts are read twice (day totals, then the filter): checkpoint them once.
     per_word = words.groupBy(utc_date(F.col("ts")).alias("day"), F.col("key").alias("word")).agg(
-        F.count(F.lit(1)).alias("cnt"))
+        F.count(F.lit(1)).alias("cnt")).checkpoint()
     totals = per_word.groupBy("day").agg(F.sum("cnt").alias("_w"))
     return (per_word.join(totals, "day")
             .filter(F.col("cnt") >= F.col("_w") * support)

@@ -11,7 +11,7 @@ from feedtrends.functions import time as tm
 from feedtrends.operators import feed_reports as fr
 from feedtrends.operators import posts as po
 from feedtrends.session import scratch_path
-from feedtrends.sources.tables import read_feed, read_table
+from feedtrends.sources.tables import read_feed
 
 ID_COLS = ["topic", "partition", "offset"]
 
@@ -118,8 +118,8 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_posts_after_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One copy per post id, with posts retracted by delete notices removed."""
-    posts, deletes = fr.post_and_delete_rows(_feed(spark, data_dir))
-    return fr.live_posts(posts, deletes)
+    live = fr.live_posts_from(fr.post_and_delete_rows(_feed(spark, data_dir)))
+    return live.select("post_id", "user_id", "screen_name", "text", "arrived")
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

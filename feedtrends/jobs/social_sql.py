@@ -1,5 +1,7 @@
 """DuckDB SQL stating the results of the account, follower and archive jobs, used to test them."""
 
+from feedtrends.jobs.trends_sql import POSTS_CTE
+
 FOLLOW_TOTALS_SQL = """
 WITH ids AS (SELECT DISTINCT account_id, direction, unnest(ids) AS id FROM follow_pages)
 SELECT a.account_id,
@@ -42,7 +44,6 @@ WITH s AS (
 SELECT owner, post_id, arg_max(text, line_no) AS text FROM p WHERE post_id IS NOT NULL GROUP BY ALL
 """
 
-from feedtrends.jobs.trends_sql import POSTS_CTE, WHITESPACE_RE2
 
 RESOLVE_SCREEN_NAMES_SQL = POSTS_CTE + """
 , p AS (

@@ -32,61 +32,74 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
             .filter(F.col("deliveries") >= 2))
 
 
-def live_posts(posts: DataFrame, deleted_ids: DataFrame) -> DataFrame:
-    """Posts keyed by id (first record by timestamp, topic, partition, offset), minus deleted ids."""
-    order = F.struct("arrived", "topic", "partition", "offset")
-    first = posts.groupBy("post_id").agg(
-        F.min_by(F.struct("user_id", "screen_name", "text", "arrived"), order).alias("p"))
-    kept = first.join(deleted_ids, "post_id", "left_anti")
-    return kept.select("post_id", "p.user_id", "p.screen_name", "p.text", "p.arrived")
-
+def post_and_delete_rows(records: DataFrame) -> DataFrame:
+    """One row per distinct record that is a post with an id or a delete notice naming an id.
 
-def post_and_delete_rows(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct post rows (``post_id`` non-null) and the ids named by delete notices."""
-    dec = distinct_records(decoded(records).select(
-        *RECORD_ID, "timestamp", "msg"))
-    posts = dec.filter(is_post() & F.col("msg.id").isNotNull()).select(
-        "topic", "partition", "offset", F.col("msg.id").alias("post_id"),
-        F.col("msg.user.id").alias("user_id"), F.col("msg.user.screen_name").alias("screen_name"),
-        F.col("msg.text").alias("text"), F.col("timestamp").alias("arrived"))
-    deletes = (dec.select(deleted_post_id().alias("post_id"))
-               .filter(F.col("post_id").isNotNull()).distinct())
-    return posts, deletes
+    Columns: ``post_id`` (the post's id, or the id a notice deletes),
+    ``is_delete``, and for posts ``user_id, screen_name, text, arrived,
+    topic, partition, offset``.
+    """
+    dec = decoded(records)
+    deleted = deleted_post_id()
+    rows = dec.select(
+        *RECORD_ID, F.col("timestamp").alias("arrived"),
+        F.when(is_post(), F.col("msg.id")).otherwise(deleted).alias("post_id"),
+        (~is_post() & deleted.isNotNull()).alias("is_delete"),
+        F.when(is_post(), F.col("msg.user.id")).alias("user_id"),
+        F.when(is_post(), F.col("msg.user.screen_name")).alias("screen_name"),
+        F.when(is_post(), F.col("msg.text")).alias("text"))
+    return distinct_records(rows.filter(F.col("post_id").isNotNull()))
+
+
+def live_posts_from(rows: DataFrame) -> DataFrame:
+    """Fold post and delete rows into live posts: first copy of each id, ids with a delete removed."""
+    order = F.struct("arrived", "topic", "partition", "offset")
+    post = F.struct("user_id", "screen_name", "text", "arrived", "topic", "partition", "offset")
+    folded = rows.groupBy("post_id").agg(
+        F.min_by(F.when(~F.col("is_delete"), post), F.when(~F.col("is_delete"), order)).alias("p"),
+        F.max("is_delete").alias("deleted"))
+    return folded.filter(~F.col("deleted") & F.col("p").isNotNull()).select("post_id", "p.*")
 
 
 def merge_live_posts(live: DataFrame, deleted: DataFrame, records: DataFrame
                      ) -> tuple[DataFrame, DataFrame]:
     """Fold new records into a live-post table and its set of deleted ids.
 
-    ``live`` has the output columns of ``live_posts`` plus the record id of
-    the kept copy; ``deleted`` has ``post_id``. Returns the new pair. Folding
-    batches one by one gives the same table as one run over all records.
+    ``live`` has the columns of ``live_posts_from`` (post fields plus the
+    record id of the kept copy); ``deleted`` has ``post_id``. Returns the new
+    pair. Folding batches one by one gives the same table as one run over
+    all records, because deleted ids are kept and remove later copies too.
     """
-    posts, new_deletes = post_and_delete_rows(records)
-    all_deleted = deleted.select("post_id").unionByName(new_deletes).distinct()
-    candidates = live.select("post_id", "user_id", "screen_name", "text", "arrived",
-                             "topic", "partition", "offset").unionByName(posts)
-    order = F.struct("arrived", "topic", "partition", "offset")
-    first = candidates.groupBy("post_id").agg(F.min_by(F.struct(
-        "user_id", "screen_name", "text", "arrived", "topic", "partition", "offset"), order).alias("p"))
-    merged = first.join(all_deleted, "post_id", "left_anti").select("post_id", "p.*")
-    return merged, all_deleted
+    rows = post_and_delete_rows(records)
+    old_posts = live.select("post_id", F.lit(False).alias("is_delete"), "user_id", "screen_name", "text",
+                            "arrived", "topic", "partition", "offset")
+    old_deletes = deleted.select("post_id", F.lit(True).alias("is_delete"), *[
+        F.lit(None).cast(t).alias(c) for c, t in [("user_id", "bigint"), ("screen_name", "string"),
+                                                   ("text", "string"), ("arrived", "timestamp"),
+                                                   ("topic", "string"), ("partition", "int"),
+                                                   ("offset", "bigint")]])
+    everything = rows.unionByName(old_posts).unionByName(old_deletes)
+    all_deleted = everything.filter("is_delete").select("post_id").distinct()
+    return live_posts_from(everything), all_deleted
 
 
 def feed_quality_report(records: DataFrame, late_after_s: int = 300) -> DataFrame:
-    """Hourly counts of rows, distinct records, message types, retried and late posts."""
+    """Hourly counts of rows, distinct records, message types, retried and late posts.
+
+    One decode pass: records are grouped by all their (identical) columns to
+    count copies, a post's first offset comes from a window over its
+    partition and id, and the hourly counts are one aggregation.
+    """
     dec = decoded(records)
     created = parse_created_at(F.col("msg.created_at"))
     slim = dec.select(*RECORD_ID, "timestamp", message_type().alias("mtype"),
                       F.when(is_post(), F.col("msg.id")).alias("post_id"),
                       F.when(is_post(), created).alias("created"))
-    per_record = slim.groupBy(*RECORD_ID).agg(
-        F.count(F.lit(1)).alias("copies"), F.first("timestamp").alias("timestamp"),
-        F.first("mtype").alias("mtype"), F.first("post_id").alias("post_id"),
-        F.first("created").alias("created"))
-    first_offset = (per_record.filter(F.col("post_id").isNotNull())
-                    .groupBy("topic", "partition", "post_id").agg(F.min("offset").alias("first_offset")))
-    flagged = per_record.join(first_offset, ["topic", "partition", "post_id"], "left")
+    per_record = slim.groupBy(*slim.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Records without a post id get a key of their own, so they never share a window group.
+    same_post = Window.partitionBy("topic", "partition",
+                                   F.coalesce(F.col("post_id"), -1 - F.col("offset")))
+    flagged = per_record.withColumn("first_offset", F.min("offset").over(same_post))
 
     def is_type(name: str) -> Column:
         return F.col("mtype") == name
@@ -100,7 +113,8 @@ def feed_quality_report(records: DataFrame, late_after_s: int = 300) -> DataFram
                  F.count_if(is_type("limit")).alias("limits"),
                  F.count_if(F.col("mtype").isin("hangup", "timeout", "other")).alias("other_objects"),
                  F.count_if(is_type("malformed")).alias("malformed"),
-                 F.count_if(is_type("post") & (F.col("offset") > F.col("first_offset"))).alias("retried"),
+                 F.count_if(is_type("post") & F.col("post_id").isNotNull()
+                            & (F.col("offset") > F.col("first_offset"))).alias("retried"),
                  F.count_if(is_type("post") & F.coalesce(late, F.lit(False))).alias("late")))
 
 
@@ -108,7 +122,9 @@ def new_since_cursor(records: DataFrame, cursor: Column) -> DataFrame:
     """Posts whose creation time is later than the cursor and every earlier post of their partition."""
     posts = post_columns(records, {"post_id": F.col("msg.id"),
                                    "created": parse_created_at(F.col("msg.created_at"))})
-    posts = posts.filter(F.col("created").isNotNull())
+    # The scan reads its input twice (chunk summaries, then rows); a reliable
+    # checkpoint of the narrow decoded posts keeps the JSON parse to one pass.
+    posts = posts.filter(F.col("created").isNotNull()).checkpoint()
     scanned = chunked_running(posts, ["topic", "partition"],
                               F.floor(F.col("offset") / OFFSET_CHUNK), [F.col("offset")],
                               F.col("created"), "max", "seen_max", exclusive=True)

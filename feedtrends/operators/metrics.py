@@ -23,7 +23,8 @@ SENSOR_CHUNK_S = 3600
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
-    return readings.dropDuplicates(["reading_id"])
+    """One row per ``reading_id``; rows sharing an id are whole-row copies."""
+    return readings.distinct()
 
 
 def usable(readings: DataFrame) -> DataFrame:

@@ -81,26 +81,32 @@ def merge_follow_pages(pages: DataFrame) -> DataFrame:
 
 def timelines(records: DataFrame, accounts: DataFrame, favorites: DataFrame, pages: DataFrame,
               screen_name: str) -> DataFrame:
-    """``timeline, post_id`` for the user, mentions, favourites and home timelines of an account."""
+    """``timeline, post_id`` for the user, mentions, favourites and home timelines of an account.
+
+    The feed is decoded once; each post is flagged by joins with the small
+    per-account lists (the account's ids, its favourites, the authors it
+    follows) and then emitted once per timeline it belongs to.
+    """
     ids = account_ids(accounts, screen_name)
-    posts = post_columns(records, {"post_id": F.col("msg.id"), "author_id": F.col("msg.user.id"),
-                                   "toks": lower_tokens(F.col("msg.text"))}).filter(F.col("post_id").isNotNull())
-    by_author = posts.select("post_id", "author_id")
-    user = by_author.join(ids, by_author["author_id"] == ids["account_id"], "left_semi")
-    mention = F.lit("@" + screen_name).cast("string")
-    mentions = posts.filter(F.array_contains("toks", F.lower(mention))).select("post_id")
-    faved = favorites.join(ids, favorites["user_id"] == ids["account_id"], "left_semi").select("post_id")
-    favs = by_author.join(faved, "post_id", "left_semi")
+    mention = ("@" + screen_name).lower()
+    posts = post_columns(records, {
+        "post_id": F.col("msg.id"), "author_id": F.col("msg.user.id"),
+        "is_mention": F.array_contains(lower_tokens(F.col("msg.text")), F.lit(mention))})
+    posts = posts.filter(F.col("post_id").isNotNull()).select("post_id", "author_id", "is_mention")
+    own = ids.select(F.col("account_id").alias("author_id"), F.lit(True).alias("is_user"))
+    faved = (favorites.join(ids, favorites["user_id"] == ids["account_id"], "left_semi")
+             .select("post_id", F.lit(True).alias("is_favorite")).distinct())
     friends = (follow_ids(pages.filter(F.col("direction") == "friends").join(ids, "account_id", "left_semi"))
                .select(F.col("id").alias("author_id")))
-    home_authors = friends.unionByName(ids.select(F.col("account_id").alias("author_id"))).distinct()
-    home = by_author.join(home_authors, "author_id", "left_semi")
-    parts = [("user", user), ("mentions", mentions), ("favorites", favs), ("home", home)]
-    out = None
-    for name, df in parts:
-        rows = df.select(F.lit(name).alias("timeline"), "post_id")
-        out = rows if out is None else out.unionByName(rows)
-    return out.distinct()
+    home_authors = (friends.unionByName(ids.select(F.col("account_id").alias("author_id"))).distinct()
+                    .select("author_id", F.lit(True).alias("is_home")))
+    flagged = (posts.join(own, "author_id", "left").join(faved, "post_id", "left")
+               .join(home_authors, "author_id", "left"))
+    names = F.filter(F.array(
+        F.when(F.col("is_user"), F.lit("user")), F.when(F.col("is_mention"), F.lit("mentions")),
+        F.when(F.col("is_favorite"), F.lit("favorites")), F.when(F.col("is_home"), F.lit("home"))),
+        lambda x: x.isNotNull())
+    return flagged.select(F.explode(names).alias("timeline"), "post_id").distinct()
 
 
 def timeline_page(records: DataFrame, page_size: int = 20, max_id: int | None = None) -> DataFrame:
@@ -158,8 +164,12 @@ def link_rows(records: DataFrame) -> DataFrame:
 
 
 def expand_links(records: DataFrame, redirects: DataFrame, allowed_hosts: list[str]) -> DataFrame:
-    """Every link of every post with its final destination and hop count."""
-    links = link_rows(records)
+    """Every link of every post with its final destination and hop count.
+
+    The narrow link rows are checkpointed once: they feed both the set of
+    distinct URLs to resolve and the final join, and the feed is decoded once.
+    """
+    links = link_rows(records).checkpoint()
     resolved = follow_redirects(links.select("url").distinct(), redirects, allowed_hosts)
     return links.join(resolved, "url", "left").select(
         "topic", "partition", "offset", "timestamp", F.col("position").cast("int"), "url", "final_url", "hops")

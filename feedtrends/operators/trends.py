@@ -103,37 +103,41 @@ def watch_list(watch_terms: DataFrame, list_name: str = "default") -> DataFrame:
     return watch_terms.filter(F.col("list_name") == list_name).select("term").distinct()
 
 
-def all_terms(records: DataFrame, stop: DataFrame, watch: DataFrame) -> DataFrame:
+def all_terms(records: DataFrame, stop: DataFrame, watch: DataFrame, distinct: bool = True) -> DataFrame:
     """Every term occurrence of every distinct post, in one pass over the records.
 
     Columns: ``kind`` (hashtag, word, author, keyword), ``key``, ``ts``,
-    ``topic``, ``partition``, ``offset``. Tokens are looked up once in a
-    small table that flags stop words and watch terms.
+    ``topic``, ``partition``, ``offset``. Each post becomes one array of
+    candidate terms that is exploded once; tokens are then looked up in a
+    small table that flags stop words and watch terms, so a token can yield
+    a word, a keyword, both or nothing.
     """
     posts = post_columns(records, {
         "hashtag": first_hashtag(),
         "author": F.col("msg.user.screen_name"),
         "tokens": lower_tokens(F.col("msg.text")),
-    })
-    ids = [F.col("topic"), F.col("partition"), F.col("offset"), F.col("timestamp").alias("ts")]
-    single = posts.select(*ids, F.explode(F.array(
-        F.struct(F.lit("hashtag").alias("kind"), F.col("hashtag").alias("key")),
-        F.struct(F.lit("author").alias("kind"), F.col("author").alias("key")))).alias("t"))
-    single = single.filter(F.col("t.key").isNotNull()).select(
-        "topic", "partition", "offset", "ts", F.col("t.kind").alias("kind"), F.col("t.key").alias("key"))
+    }, distinct)
 
+    def term(kind: str, key: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), key.alias("key"))
+
+    candidates = F.concat(F.array(term("hashtag", F.col("hashtag")), term("author", F.col("author"))),
+                          F.transform("tokens", lambda t: term("token", t)))
+    terms = (posts.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
+                          F.explode(candidates).alias("t"))
+             .select("topic", "partition", "offset", "ts", "t.kind", "t.key")
+             .filter(F.col("key").isNotNull()))
     lookup = (stop.select(F.col("word"), F.lit(True).alias("is_stop"), F.lit(False).alias("is_watch"))
               .unionByName(watch.select(F.col("term").alias("word"), F.lit(False).alias("is_stop"),
                                         F.lit(True).alias("is_watch")))
               .groupBy("word").agg(F.max("is_stop").alias("is_stop"), F.max("is_watch").alias("is_watch")))
-    toks = posts.select(*ids, F.explode("tokens").alias("token"))
-    flagged = toks.join(broadcast_bounded(lookup), toks["token"] == lookup["word"], "left")
-    kinds = F.filter(F.array(
+    lookup = broadcast_bounded(lookup)
+    flagged = terms.join(lookup, (terms["kind"] == "token") & (terms["key"] == lookup["word"]), "left")
+    token_kinds = F.filter(F.array(
         F.when(~F.coalesce(F.col("is_stop"), F.lit(False)), F.lit("word")),
         F.when(F.coalesce(F.col("is_watch"), F.lit(False)), F.lit("keyword"))), lambda x: x.isNotNull())
-    multi = flagged.select("topic", "partition", "offset", "ts", F.explode(kinds).alias("kind"),
-                           F.col("token").alias("key"))
-    return single.unionByName(multi).select("kind", "key", "ts", "topic", "partition", "offset")
+    kinds = F.when(F.col("kind") == "token", token_kinds).otherwise(F.array(F.col("kind")))
+    return flagged.select(F.explode(kinds).alias("kind"), "key", "ts", "topic", "partition", "offset")
 
 
 def term_totals(terms: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtrends.operators import trends as tr
-from feedtrends.operators.metrics import usable
 from feedtrends.sources.topic import RECORD_ID
 from feedtrends.streaming.sinks import write_batch
 
@@ -99,5 +98,3 @@ def start_window_stats(readings: DataFrame, out_path: str, checkpoint: str, late
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
-
-__all__ = ["start_trend_boards", "start_keyword_hourly", "start_window_stats", "usable"]
