@@ -7,8 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every feedtrends job relies on: UTC session time, adaptive query
-# execution (partition coalescing and skew-join splitting at run time).
+# execution (partition coalescing and skew-join splitting at run time), and
+# streaming state kept in RocksDB so that large vocabularies spill to disk.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
