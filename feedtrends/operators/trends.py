@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtrends.functions.messages import first_hashtag
+from feedtrends.functions.messages import first_hashtag, hashtag_texts
 from feedtrends.functions.text import lower_tokens
 from feedtrends.functions.time import MICROS, ceil_to, floor_to, utc_date
 from feedtrends.operators.joins import broadcast_bounded
@@ -65,9 +65,13 @@ def board_as_of(terms: DataFrame, as_of: Column, lookback_s: int, k: int,
 
 # ---------------------------------------------------------------- term extraction
 
-def hashtag_terms(records: DataFrame, distinct: bool = True) -> DataFrame:
-    """``ts, key``: the first hashtag of each post, lower-cased."""
-    posts = post_columns(records, {"key": first_hashtag()}, distinct)
+def hashtag_terms(records: DataFrame, distinct: bool = True, all_tags: bool = False) -> DataFrame:
+    """``ts, key``: the first hashtag of each post, lower-cased (every hashtag with ``all_tags``)."""
+    if all_tags:
+        posts = post_columns(records, {"tags": hashtag_texts()}, distinct)
+        posts = posts.select("timestamp", F.explode("tags").alias("key")).withColumn("key", F.lower("key"))
+    else:
+        posts = post_columns(records, {"key": first_hashtag()}, distinct)
     return posts.filter(F.col("key").isNotNull()).select(F.col("timestamp").alias("ts"), "key")
 
 
@@ -164,6 +168,12 @@ def keyword_hourly(keywords: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
+def keyword_hourly_wide(hourly: DataFrame, terms: list[str]) -> DataFrame:
+    """One row per hour, one count column per watch term (0 when unseen)."""
+    wide = hourly.groupBy("hour_start").pivot("keyword", terms).agg(F.sum("cnt"))
+    return wide.fillna(0, subset=terms)
+
+
 def daily_top(rows: DataFrame, key_col: str, k: int, cnt_name: str = "cnt",
               ts_col: str = "ts") -> DataFrame:
     """Per UTC day of ``ts``, the ``k`` keys with most rows: ``day, key, cnt, rank``."""

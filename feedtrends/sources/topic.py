@@ -115,7 +115,7 @@ def replay(records: DataFrame, commits: DataFrame | None = None, whence: str = "
     return distinct_records(joined.filter(F.col("offset") >= F.col("_start")).drop("_start"))
 
 
-def sample_records(records: DataFrame, rate: float, seed: int = 0) -> DataFrame:
+def sample_records(records: DataFrame, rate: float, seed: int = 0, max_rows: int | None = None) -> DataFrame:
     """A repeatable Bernoulli sample of distinct records.
 
     Whether a record is kept depends only on its id and the seed (a 64-bit
@@ -125,7 +125,11 @@ def sample_records(records: DataFrame, rate: float, seed: int = 0) -> DataFrame:
     h = F.xxhash64(F.col("topic"), F.col("partition"), F.col("offset"), F.lit(seed))
     # Keep the low 53 bits as a uniform fraction.
     u = h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
-    return distinct_records(records.filter(u < F.lit(rate)))
+    sample = distinct_records(records.filter(u < F.lit(rate)))
+    if max_rows is not None:
+        # A capped sample keeps the records with the smallest hash draws, so it stays repeatable.
+        sample = sample.withColumn("_u", u).orderBy("_u", *RECORD_ID).limit(max_rows).drop("_u")
+    return sample
 
 
 def record_size(key: Column | None = None, value: Column | None = None) -> Column:

@@ -50,3 +50,20 @@ def start_term_ingest(records: DataFrame, stop: DataFrame, watch: DataFrame, tab
 
 def read_terms(spark, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*TERM_COLUMNS)
+
+
+# Views over the term table, one per kind, under names of their own.
+KIND_VIEWS = {"hashtag": "term_hashtags", "word": "term_words", "author": "term_authors",
+              "keyword": "term_keywords"}
+
+
+def register_term_views(spark, table_path: str, name: str = "terms") -> None:
+    """Expose the stored term table to SQL as ``name`` and one view per kind.
+
+    The views read the table itself, so SQL over them sees every stored
+    occurrence, never only the latest batch.
+    """
+    spark.read.parquet(table_path).createOrReplaceTempView(name)
+    for kind, view in KIND_VIEWS.items():
+        spark.sql(f"SELECT key, ts, topic, `partition`, `offset`, date FROM {name} WHERE kind = '{kind}'"
+                  ).createOrReplaceTempView(view)

@@ -81,3 +81,32 @@ def test_live_posts_fold_equals_one_run(spark, small_dir):
 def test_names_resolved_on_the_stream(spark, small_dir):
     got = streams.stream_resolve_screen_names(spark, small_dir)
     assert _rows(got) == _rows(social.resolve_screen_names(spark, small_dir))
+
+
+def test_term_views_and_options(spark, small_dir):
+    from feedtrends.operators import trends as tr
+    from feedtrends.sources.topic import sample_records
+    from feedtrends.streaming.ingest import register_term_views
+
+    base = scratch_path(spark, "views-test")
+    terms = streams.feed_ingest_terms(spark, small_dir, base)
+    register_term_views(spark, f"{base}/terms")
+    by_kind = {r["kind"]: r["n"] for r in terms.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert spark.sql("SELECT count(*) FROM term_words").first()[0] == by_kind["word"]
+    assert spark.sql("SELECT count(*) FROM terms").first()[0] == sum(by_kind.values())
+
+    feed = read_table(spark, small_dir, "feed_records")
+    first_only = tr.hashtag_terms(feed).count()
+    every = tr.hashtag_terms(feed, all_tags=True).count()
+    assert every >= first_only
+
+    capped = sample_records(feed, 0.5, seed=3, max_rows=10)
+    assert capped.count() == 10 and _rows(capped.select(*RECORD_ID)) == _rows(
+        sample_records(feed, 0.5, seed=3, max_rows=10).select(*RECORD_ID))
+
+    hourly = tr.keyword_hourly(tr.keyword_terms(feed, tr.watch_list(read_table(spark, small_dir, "watch_terms"))))
+    watch = sorted(r["term"] for r in tr.watch_list(read_table(spark, small_dir, "watch_terms")).collect())
+    wide = tr.keyword_hourly_wide(hourly, watch)
+    assert wide.columns == ["hour_start", *watch]
+    total = wide.agg(F.sum(sum(F.col(t) for t in watch))).first()[0]
+    assert total == hourly.agg(F.sum("cnt")).first()[0]
