@@ -60,7 +60,11 @@ def board_as_of(terms: DataFrame, as_of: Column, lookback_s: int, k: int,
     lo = F.timestamp_micros(F.unix_micros(as_of) - lookback_s * MICROS)
     inside = terms.filter((F.col(ts_col) > lo) & (F.col(ts_col) <= as_of))
     counts = inside.groupBy(key_col).agg(F.count(F.lit(1)).alias("cnt"))
-    return top_k(counts, [], key_col, k).select(key_col, "cnt", "rank")
+    # A single board: keep the k best with a top-k sort, then number those k rows.
+    best = counts.orderBy(F.col("cnt").desc(), F.col(key_col).asc()).limit(k)
+    ranked = best.withColumn("rank", F.row_number().over(
+        Window.orderBy(F.col("cnt").desc(), F.col(key_col).asc())))
+    return ranked.select(key_col, "cnt", "rank")
 
 
 # ---------------------------------------------------------------- term extraction
