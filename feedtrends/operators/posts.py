@@ -24,9 +24,11 @@ def post_columns(records: DataFrame, columns: dict[str, Column], distinct: bool
 
     With ``distinct`` (the default) each record id appears once; the copy
     chosen does not matter because copies are identical. The projection is
-    narrowed before the de-duplication shuffle.
+    narrowed before the de-duplication shuffle. ``records`` may already
+    carry the decoded ``msg`` column, in which case it is not decoded again.
     """
-    posts = decoded(records, extra).filter(is_post())
+    source = records if "msg" in records.columns else decoded(records, extra)
+    posts = source.filter(is_post())
     projected = posts.select(*ENVELOPE_KEEP, *(extra or []),
                              *[expr.alias(name) for name, expr in columns.items()])
     return distinct_records(projected) if distinct else projected

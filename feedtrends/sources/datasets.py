@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,7 +120,7 @@ def _escape(text: str) -> str:
     return re.sub(r"([\\.^$|?*+()\[\]{}])", r"\\\1", text.replace("file://", "").replace("file:", ""))
 
 
-def part_number(path_col) -> F.Column:
+def part_number(path_col: Column) -> Column:
     return F.regexp_extract(path_col, r"part-(\d+)", 1).cast("int")
 
 

@@ -33,13 +33,12 @@ def start_term_ingest(records: DataFrame, stop: DataFrame, watch: DataFrame, tab
     def ingest(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch = batch.persist()
-        terms = all_terms(batch, stop_words, watch_terms).withColumn("date", utc_date(F.col("ts")))
+        # Decode once; the terms and the rejects both read the decoded batch.
+        dec = with_messages(batch.select(*RECORD_ID, "timestamp", "value")).drop("value").persist()
+        terms = all_terms(dec, stop_words, watch_terms).withColumn("date", utc_date(F.col("ts")))
         write_batch(terms, table_path, batch_id, ["kind", "date"])
-        rejects = (with_messages(batch.select(*RECORD_ID, "value")).filter(F.col("msg").isNull())
-                   .select(*RECORD_ID))
-        write_batch(rejects, reject_path, batch_id, [])
-        batch.unpersist()
+        write_batch(dec.filter(F.col("msg").isNull()).select(*RECORD_ID), reject_path, batch_id, [])
+        dec.unpersist()
 
     deduped = without_repeats(records, dedup_delay)
     writer = (deduped.writeStream.foreachBatch(ingest)

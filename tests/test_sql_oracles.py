@@ -64,6 +64,7 @@ CASES = [
     (streams.stream_idle_feeds, topics_sql.IDLE_FEEDS_SQL),
     (streams.stream_running_total, metrics_sql.RUNNING_TOTAL_SQL),
     (streams.stream_resolve_screen_names, social_sql.RESOLVE_SCREEN_NAMES_SQL),
+    (streams.feed_ingest_terms, trends_sql.FEED_INGEST_TERMS_SQL),
     (datasets.avro_export, datasets.ACCOUNTS_ROUND_TRIP_SQL),
     (datasets.delimited_records, datasets.ARCHIVE_LINE_RECORDS_SQL),
 ]
