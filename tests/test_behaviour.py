@@ -110,3 +110,31 @@ def test_term_views_and_options(spark, small_dir):
     assert wide.columns == ["hour_start", *watch]
     total = wide.agg(F.sum(sum(F.col(t) for t in watch))).first()[0]
     assert total == hourly.agg(F.sum("cnt")).first()[0]
+
+
+def test_user_codecs_round_trip_and_batch_time(spark, small_dir):
+
+    from feedtrends.operators.topics import deserialize, serialize
+    from feedtrends.sources.tables import table_path
+    from feedtrends.streaming.sources import with_batch_time
+
+    # A made-up codec: values reversed byte by byte, as a pandas UDF.
+    @F.pandas_udf("binary")
+    def flip(values):
+        return values.map(lambda b: None if b is None else bytes(b)[::-1])
+
+    feed = read_table(spark, small_dir, "feed_records").select(*RECORD_ID, "key", "value")
+    encoded = serialize(feed, value_encoder=flip)
+    decoded = deserialize(encoded, value_decoder=flip)
+    assert _rows(decoded.select(*RECORD_ID, "value")) == _rows(feed.select(*RECORD_ID, "value"))
+
+    stream = (spark.readStream.schema(read_table(spark, small_dir, "feed_records").schema)
+              .option("pathGlobFilter", "feed_records.parquet").parquet(small_dir))
+    out = scratch_path(spark, "batch-time")
+    q = (with_batch_time(stream).select(*RECORD_ID, "batch_time").writeStream.format("parquet")
+         .option("path", f"{out}/data").option("checkpointLocation", f"{out}/checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    stamped = spark.read.parquet(f"{out}/data")
+    assert stamped.count() == feed.count() and stamped.select("batch_time").distinct().count() == 1
+    assert table_path(small_dir, "feed_records").endswith("feed_records.parquet")
