@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Reference lists (stop words, watch terms, quota bounds, allowed hosts) are
+# Lookup lists (stop words, watch terms, quota bounds, allowed hosts) are
 # a few thousand rows; anything above this many rows is joined by shuffle.
 BROADCAST_MAX_ROWS = 200_000
 

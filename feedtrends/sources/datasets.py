@@ -2,7 +2,7 @@
 
 Listings come from Spark's ``binaryFile`` source without reading file
 contents (the ``content`` column is only read when checksums are asked for),
-so a tree of any size is listed by the cluster, not by the driver.
+so a tree of any size is listed by the cluster, not by Spark's driver.
 """
 
 from __future__ import annotations
