@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from feedtrends.functions.messages import value_text, with_messages
 from feedtrends.functions.time import MICROS, floor_to
-from feedtrends.operators.joins import broadcast_bounded
 from feedtrends.sources.topic import (RECORD_ID, committed_positions, distinct_records,
                                       partition_bounds, record_size)
 
@@ -17,6 +16,9 @@ from feedtrends.sources.topic import (RECORD_ID, committed_positions, distinct_r
 RECORD_OVERHEAD_BYTES = 34
 MAX_RECORD_BYTES = 1_048_576
 
+# Consumer groups a lag report covers at most.
+MAX_GROUPS = 10_000
+
 # Time bucket for splitting one partition's silence scan into bounded tasks.
 SILENCE_CHUNK_S = 86_400
 
@@ -32,10 +34,13 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     A group without a (non-reset) commit on a partition counts from 0.
     """
     ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    # One row per consumer group: the product with the partitions is the
-    # report itself (groups x partitions), both sides being metadata.
-    groups = broadcast_bounded(commits.select("group_id").distinct())
-    grid = groups.crossJoin(ends)
+    # The consumer groups are a short list of names (checked below); every
+    # partition row is repeated once per group by a generator, not a join.
+    groups = [r["group_id"] for r in commits.select("group_id").distinct().limit(MAX_GROUPS + 1).collect()]
+    if len(groups) > MAX_GROUPS:
+        raise ValueError(f"more than {MAX_GROUPS} consumer groups")
+    names = F.array(*[F.lit(g) for g in sorted(groups)]) if groups else F.array().cast("array<string>")
+    grid = ends.select(F.explode(names).alias("group_id"), "topic", "partition", "end_offset")
     pos = committed_positions(commits)
     lag = (grid.join(pos, ["group_id", "topic", "partition"], "left")
            .withColumn("committed", F.coalesce(F.col("committed"), F.lit(0).cast("bigint")))
