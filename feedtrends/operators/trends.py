@@ -39,7 +39,11 @@ def sliding_counts(terms: DataFrame, lookback_s: int, every_s: int, ts_col: str
     """Occurrences per key for every window ``(end - lookback, end]`` with ``end`` on the ``every`` grid."""
     if lookback_s % every_s:
         raise ValueError("lookback must be a whole number of refresh periods")
-    panes = pane_counts(terms, every_s, ts_col, key_col)
+    return sum_panes(pane_counts(terms, every_s, ts_col, key_col), lookback_s, every_s, key_col)
+
+
+def sum_panes(panes: DataFrame, lookback_s: int, every_s: int, key_col: str = "key") -> DataFrame:
+    """Window counts from pane counts ``pane_end, key, cnt``: each pane joins the windows holding it."""
     n = lookback_s // every_s
     spread = panes.select(F.col(key_col), F.col("cnt"), F.col("pane_end"),
                           F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("i"))

@@ -1,10 +1,17 @@
 """Continuous boards: sliding trend boards, hourly keyword counts and metric windows.
 
-Each board is a windowed count in append mode: Spark emits a window's rows
-once, when the watermark passes its end, and the ranking then runs on that
-complete window inside ``foreachBatch``. Boards cover ``(end - lookback,
-end]``, so the window runs on the time minus one microsecond and the
-watermark delay is shortened by the same microsecond.
+``start_trend_boards`` keeps each board as a windowed count in append mode:
+Spark emits a window's rows once, when the watermark passes its end, and the
+ranking then runs on that complete window inside ``foreachBatch``. Boards
+cover ``(end - lookback, end]``, so the window runs on the time minus one
+microsecond and the watermark delay is shortened by the same microsecond.
+Its state is vocabulary x open windows, in RocksDB.
+
+``start_pane_boards`` gives the same boards with almost no state: pane
+counts go to a table in storage and each board is summed from its panes
+when it closes. It suits vocabularies too large for window state, at the
+cost of reading the look-back's panes back for every batch that closes a
+board.
 """
 
 from __future__ import annotations
@@ -13,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedtrends.functions.time import MICROS, utc_date
+from feedtrends.functions.messages import with_messages
 from feedtrends.operators import trends as tr
 from feedtrends.sources.topic import RECORD_ID
 from feedtrends.streaming.sinks import write_batch
@@ -98,3 +107,87 @@ def start_window_stats(readings: DataFrame, out_path: str, checkpoint: str, late
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
+
+
+# (kind, lookback, refresh) of the standing boards built from panes.
+PANE_BOARDS = (("hashtags", 3600, 600), ("words", 3600, 600), ("participants", 43200, 3600))
+PANE_SCHEMA = "pane_end timestamp, key string, cnt bigint, kind string, date date, batch_id bigint"
+PROGRESS_SCHEMA = "max_us bigint, batch_id bigint"
+
+
+def _board_terms(kind: str, batch: DataFrame, stop: DataFrame) -> DataFrame:
+    if kind == "hashtags":
+        return tr.hashtag_terms(batch, distinct=False)
+    if kind == "words":
+        return tr.word_terms(batch, stop, distinct=False)
+    return tr.author_terms(batch, distinct=False)
+
+
+def start_pane_boards(records: DataFrame, stop: DataFrame, base: str, lateness_s: int = 600,
+                      k: int = 10, trigger: dict | None = None) -> StreamingQuery:
+    """Trend boards from a stream, keeping pane counts in storage instead of window state.
+
+    Each micro-batch adds its pane counts (per kind, key and refresh pane)
+    to a pane table, records the largest record time seen, and emits every
+    board whose end passed ``largest time - lateness`` since the previous
+    batch, summing its panes from the table. The only state in memory is
+    the de-duplication of record ids within the lateness. Records whose
+    pane had already closed are left out. Outputs under ``base``:
+    ``panes/``, ``progress/`` and ``history/``; every write replaces its
+    batch's partition, so a retried batch changes nothing.
+    """
+    spark = records.sparkSession
+    stop_words = stop.cache()
+    lateness_us = lateness_s * MICROS
+    # Create the progress table up front so that the first batch can read it.
+    spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(
+        f"{base}/progress")
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        prev_max = (spark.read.schema(PROGRESS_SCHEMA).parquet(f"{base}/progress")
+                    .filter(F.col("batch_id") < batch_id).agg(F.max("max_us")).collect()[0][0])
+        closed_until = None if prev_max is None else prev_max - lateness_us
+        # Decode once: the three board kinds read the decoded batch.
+        batch = with_messages(batch.select("topic", "partition", "offset", "timestamp", "value")).drop(
+            "value").persist()
+        batch_max = batch.agg(F.max(F.unix_micros("timestamp"))).collect()[0][0]
+        if batch_max is None and prev_max is None:
+            batch.unpersist()
+            return
+        new_max = max(v for v in (prev_max, batch_max) if v is not None)
+        write_batch(spark.createDataFrame([(new_max,)], "max_us bigint"), f"{base}/progress", batch_id, [])
+
+        deltas = None
+        for kind, _, every_s in PANE_BOARDS:
+            panes = tr.pane_counts(_board_terms(kind, batch, stop_words), every_s).withColumn("kind", F.lit(kind))
+            if closed_until is not None:
+                panes = panes.filter(F.unix_micros("pane_end") > closed_until)
+            deltas = panes if deltas is None else deltas.unionByName(panes)
+        write_batch(deltas.withColumn("date", utc_date(F.col("pane_end"))), f"{base}/panes", batch_id,
+                    ["kind", "date"])
+        batch.unpersist()
+
+        open_to = new_max - lateness_us
+        if closed_until is not None and open_to <= closed_until:
+            return
+        stored = spark.read.schema(PANE_SCHEMA).parquet(f"{base}/panes").filter(F.col("batch_id") <= batch_id)
+        history = None
+        for kind, lookback_s, every_s in PANE_BOARDS:
+            rows = stored.filter(F.col("kind") == kind)
+            if closed_until is not None:
+                lo = closed_until - lookback_s * MICROS
+                rows = rows.filter((F.col("date") >= utc_date(F.timestamp_micros(F.lit(lo))))
+                                   & (F.unix_micros("pane_end") > lo))
+            ends = F.unix_micros("window_end")
+            counts = tr.sum_panes(rows.select("pane_end", "key", "cnt"), lookback_s, every_s)
+            counts = counts.filter(ends <= open_to)
+            if closed_until is not None:
+                counts = counts.filter(ends > closed_until)
+            board = tr.top_k(counts, ["window_end"], "key", k).withColumn("kind", F.lit(kind))
+            history = board if history is None else history.unionByName(board)
+        write_batch(history.select(*BOARD_COLUMNS), f"{base}/history", batch_id, ["kind"])
+
+    deduped = _shifted(records, lateness_s).drop("ets")
+    return (deduped.writeStream.foreachBatch(emit)
+            .option("checkpointLocation", f"{base}/checkpoint")
+            .trigger(**(trigger or {"availableNow": True})).start())

@@ -47,3 +47,26 @@ def test_stream_keyword_hours_equal_batch(spark, small_dir):
     closed = trends.keyword_hourly(spark, small_dir).filter(
         F.col("hour_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(last - dt.timedelta(minutes=10)))
     assert sorted(map(tuple, stream.collect())) == sorted(map(tuple, closed.collect()))
+
+
+def test_pane_boards_equal_batch_over_several_batches(spark, small_dir):
+    from pyspark.sql import Window
+
+    from feedtrends.session import scratch_path
+    from feedtrends.sources.lexicon import trend_stop_words
+    from feedtrends.sources.topic import ENVELOPE_SCHEMA
+    from feedtrends.streaming import boards as sb
+
+    feed = read_table(spark, small_dir, "feed_records")
+    src = scratch_path(spark, "pane-src")
+    ranked = feed.withColumn("_f", F.ntile(3).over(Window.orderBy("timestamp", "topic", "partition", "offset")))
+    for i in range(3):
+        ranked.filter(F.col("_f") == i + 1).drop("_f").coalesce(1).write.parquet(f"{src}/f{i}")
+    stream = (spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", True).parquet(src))
+    base = scratch_path(spark, "pane-boards")
+    sb.start_pane_boards(stream, trend_stop_words(read_table(spark, small_dir, "stop_lexicon")), base
+                         ).awaitTermination()
+    got = spark.read.parquet(f"{base}/history").select(*sb.BOARD_COLUMNS)
+    want = streams.stream_trend_boards(spark, small_dir)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
