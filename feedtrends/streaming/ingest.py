@@ -1,4 +1,4 @@
-"""Continuous term ingest: topic stream to a term table partitioned by kind and date."""
+"""Continuous ingest: topic stream to a term table partitioned by kind and date, and republishing."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedtrends.functions.messages import with_messages
 from feedtrends.functions.time import utc_date
+from feedtrends.operators.topics import republish_rows
 from feedtrends.operators.trends import all_terms
 from feedtrends.sources.topic import RECORD_ID
 from feedtrends.streaming.sinks import write_batch
@@ -66,3 +67,30 @@ def register_term_views(spark, table_path: str, name: str = "terms") -> None:
     for kind, view in KIND_VIEWS.items():
         spark.sql(f"SELECT key, ts, topic, `partition`, `offset`, date FROM {name} WHERE kind = '{kind}'"
                   ).createOrReplaceTempView(view)
+
+
+def start_republish(records: DataFrame, target_topic: str, out_path: str, reject_path: str,
+                    checkpoint: str, fmt: str = "parquet", options: dict[str, str] | None = None,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Continuously re-encode a feed stream and publish it keyed by author.
+
+    Oversize and malformed records go to ``reject_path`` with their reason.
+    With ``fmt="kafka"`` the options name the brokers; otherwise the target
+    topic is a captured-topic dataset under ``out_path``. A retried batch
+    replaces its own output.
+    """
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = republish_rows(batch).persist()
+        good = rows.filter(F.col("reason").isNull())
+        out = good.select(F.col("msg_key").alias("key"), "value", F.lit(target_topic).alias("topic"))
+        if fmt == "kafka":
+            out.write.format("kafka").options(**(options or {})).save()
+        else:
+            write_batch(out, out_path, batch_id, ["topic"], fmt)
+        write_batch(rows.filter(F.col("reason").isNotNull()).select(
+            "src_topic", "src_partition", "src_offset", "reason", F.col("raw_value").alias("value")),
+            reject_path, batch_id, [])
+        rows.unpersist()
+
+    return (records.writeStream.foreachBatch(publish_batch).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())

@@ -14,7 +14,9 @@ from feedtrends.sources.topic import RECORD_ID
 
 
 def _rows(df):
-    return sorted(map(tuple, df.collect()))
+    return sorted(map(tuple, df.collect()), key=lambda row: tuple((v is None, v if v is not None else b"")
+                                                                  if isinstance(v, (bytes, bytearray)) or v is None
+                                                                  else (False, v) for v in row))
 
 
 def test_history_rerun_replaces_boards(spark, small_dir):
@@ -138,3 +140,16 @@ def test_user_codecs_round_trip_and_batch_time(spark, small_dir):
     stamped = spark.read.parquet(f"{out}/data")
     assert stamped.count() == feed.count() and stamped.select("batch_time").distinct().count() == 1
     assert table_path(small_dir, "feed_records").endswith("feed_records.parquet")
+
+
+def test_stream_republish_equals_batch(spark, small_dir):
+    from feedtrends.streaming.ingest import start_republish
+    from feedtrends.streaming.sources import table_stream
+    from feedtrends.sources.topic import ENVELOPE_SCHEMA
+
+    base = scratch_path(spark, "republish-stream")
+    start_republish(table_stream(spark, small_dir, "feed_records", ENVELOPE_SCHEMA), "feed.out",
+                    f"{base}/topic", f"{base}/rejects", f"{base}/checkpoint").awaitTermination()
+    got = spark.read.parquet(f"{base}/topic").select("key", "value")
+    want = topics.feed_republish(spark, small_dir, out_path=scratch_path(spark, "republish-batch"))
+    assert _rows(got) == _rows(want.select(F.col("msg_key").alias("key"), "value"))
