@@ -93,8 +93,11 @@ def is_json_object(text: Column, msg: Column) -> Column:
 
     The parser flags both broken JSON and field type mismatches as corrupt;
     only for those rare rows is the text checked again for being an object.
+    The parser also stops after the first object, so text must end with its
+    closing brace (JSON white space aside): nothing may follow the object.
     """
-    return (msg.isNotNull()
+    ends_with_object = F.rtrim(text, F.lit(" \t\n\r")).endswith("}")
+    return (msg.isNotNull() & ends_with_object
             & F.when(msg[CORRUPT_FIELD].isNull(), F.lit(True))
                .otherwise(F.json_object_keys(text).isNotNull()))
 

@@ -80,11 +80,12 @@ def test_local_time_independent_of_session_zone(spark):
 def test_message_types(spark):
     values = ['{"text": "hi"}', '{"delete": {"status": {"id": 1}}}', '{"limit": {"track": 3}}',
               '{"hangup": true}', '{"timeout": true}', '{"hangup": false}', '[1, 2]', '', None,
-              '{"text": "cut', '<html>', '{"Text": "case"}', '{"text": "x", "id": "not a number"}']
+              '{"text": "cut', '<html>', '{"Text": "case"}', '{"text": "x", "id": "not a number"}',
+              '{"text": "x"} trailing', ' \n{"text": "spaced"}\r\n ']
     df = spark.createDataFrame([(v.encode() if v is not None else None,) for v in values], "value binary")
     got = [r["t"] for r in with_messages(df).select(message_type().alias("t")).collect()]
     assert got == ["post", "delete", "limit", "hangup", "timeout", "other", "malformed", "malformed",
-                   "malformed", "malformed", "malformed", "other", "post"]
+                   "malformed", "malformed", "malformed", "other", "post", "malformed", "post"]
 
 
 def test_bins(spark):
