@@ -34,10 +34,15 @@ def _minus_micro(delay_s: int) -> str:
 
 
 def _shifted(records: DataFrame, lateness_s: int) -> DataFrame:
-    """Records with ``ets`` = time - 1 µs, watermarked and without whole-row repeats."""
+    """Records with ``ets`` = time - 1 µs, watermarked, without whole-row repeats and late records.
+
+    De-duplicating on the record id plus the event time lets Spark drop
+    records behind the previous batch's watermark here; a window that was
+    already emitted is never counted again.
+    """
     shifted = records.withColumn("ets", F.timestamp_micros(F.unix_micros("timestamp") - 1))
     return (shifted.withWatermark("ets", _minus_micro(lateness_s))
-            .dropDuplicatesWithinWatermark(RECORD_ID))
+            .dropDuplicates([*RECORD_ID, "ets"]))
 
 
 def _rank_and_write(history_path: str, k: int):
@@ -78,8 +83,10 @@ def start_trend_boards(records: DataFrame, stop: DataFrame, history_path: str, c
 def start_keyword_hourly(records: DataFrame, watch: DataFrame, out_path: str, checkpoint: str,
                          lateness_s: int = 600, trigger: dict | None = None) -> StreamingQuery:
     """Hourly watch-keyword counts, each hour written once when it closes (exactly-once file sink)."""
+    # Keyed on the event time too, so records behind the watermark are dropped here
+    # (Spark filters late records with the previous batch's watermark).
     deduped = (records.withWatermark("timestamp", f"{lateness_s} seconds")
-               .dropDuplicatesWithinWatermark(RECORD_ID))
+               .dropDuplicates([*RECORD_ID, "timestamp"]))
     hits = tr.keyword_terms(deduped, watch, distinct=False)
     # ``ts`` is the watermarked record time carried through the projection.
     counts = (hits.groupBy(F.window("ts", "1 hour"), F.col("key").alias("keyword"))
@@ -94,7 +101,7 @@ def start_window_stats(readings: DataFrame, out_path: str, checkpoint: str, late
                        sample_s: int = 30, samples: int = 2, trigger: dict | None = None) -> StreamingQuery:
     """Per-sensor sliding window statistics, each window written once when it closes."""
     deduped = (readings.withWatermark("ts", f"{lateness_s} seconds")
-               .dropDuplicatesWithinWatermark(["reading_id"]))
+               .dropDuplicates(["reading_id", "ts"]))
     rows = deduped.filter(F.col("value").isNotNull() & ~F.isnan("value"))
     length = f"{sample_s * samples} seconds"
     stats = (rows.groupBy("sensor", F.window("ts", length, f"{sample_s} seconds"))

@@ -70,3 +70,41 @@ def test_pane_boards_equal_batch_over_several_batches(spark, small_dir):
     got = spark.read.parquet(f"{base}/history").select(*sb.BOARD_COLUMNS)
     want = streams.stream_trend_boards(spark, small_dir)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_late_records_never_reopen_an_emitted_hour(spark, small_dir):
+    from feedtrends.session import scratch_path
+    from feedtrends.sources.topic import ENVELOPE_SCHEMA
+    from feedtrends.streaming import boards as sb
+    from feedtrends.operators import trends as tr
+
+    feed = read_table(spark, small_dir, "feed_records")
+    watch = tr.watch_list(read_table(spark, small_dir, "watch_terms"))
+    hits = tr.token_rows(feed).join(watch, F.col("token") == F.col("term"), "left_semi")
+    ids = hits.select("topic", "partition", "offset").distinct().limit(3)
+    # Made-up late copies of keyword posts: same text, new offsets, times one hour and two days back.
+    late = feed.join(ids, ["topic", "partition", "offset"], "left_semi")
+    late = (late.withColumn("offset", F.col("offset") + 10_000_000)
+            .withColumn("timestamp", F.col("timestamp") - F.expr("INTERVAL 1 HOUR"))
+            .unionByName(late.withColumn("offset", F.col("offset") + 20_000_000)
+                         .withColumn("timestamp", F.col("timestamp") - F.expr("INTERVAL 2 DAYS"))))
+    src = scratch_path(spark, "late-src")
+    feed.coalesce(1).write.parquet(f"{src}/a")
+    late.coalesce(1).write.parquet(f"{src}/b")
+    late.coalesce(1).write.parquet(f"{src}/c")
+    stream = (spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", True).parquet(src))
+    out = scratch_path(spark, "late-out")
+    sb.start_keyword_hourly(stream, watch, f"{out}/data", f"{out}/checkpoint").awaitTermination()
+    rows = [tuple(r) for r in spark.read.parquet(f"{out}/data").collect()]
+    assert len({r[:2] for r in rows}) == len(rows), "an hour was emitted twice"
+    # Every emitted hour equals the batch count over the records with or without the late copies
+    # (file c repeats file b whole, so it adds nothing).
+    everything = feed.unionByName(late)
+    with_late = {tuple(r) for r in tr.keyword_hourly(tr.keyword_terms(everything, watch)).collect()}
+    on_time = {tuple(r) for r in tr.keyword_hourly(tr.keyword_terms(feed, watch)).collect()}
+    partial = {}
+    for r in rows:
+        assert r in with_late or r in on_time or r[:2] not in {x[:2] for x in on_time}, r
+        partial[r[:2]] = r[2]
+    assert partial
