@@ -80,6 +80,20 @@ def test_live_posts_fold_equals_one_run(spark, small_dir):
     assert _rows(got) == _rows(posts.live_posts_after_deletes(spark, small_dir))
 
 
+def test_live_post_table_folds(spark, small_dir):
+    from feedtrends.plans import live_posts
+
+    path = scratch_path(spark, "live-table")
+    feed = read_table(spark, small_dir, "feed_records")
+    first, second = feed.filter(F.col("timestamp") < "2026-03-08"), feed.filter(F.col("timestamp") >= "2026-03-08")
+    live_posts.fold(spark, path, first)
+    after = live_posts.fold(spark, path, second)
+    again = live_posts.fold(spark, path, second)
+    cols = ["post_id", "user_id", "screen_name", "text", "arrived"]
+    want = _rows(posts.live_posts_after_deletes(spark, small_dir))
+    assert _rows(after.select(*cols)) == want and _rows(again.select(*cols)) == want
+
+
 def test_names_resolved_on_the_stream(spark, small_dir):
     got = streams.stream_resolve_screen_names(spark, small_dir)
     assert _rows(got) == _rows(social.resolve_screen_names(spark, small_dir))
