@@ -108,3 +108,46 @@ def test_late_records_never_reopen_an_emitted_hour(spark, small_dir):
         assert r in with_late or r in on_time or r[:2] not in {x[:2] for x in on_time}, r
         partial[r[:2]] = r[2]
     assert partial
+
+
+def test_board_stream_restart_emits_each_board_once(spark, small_dir):
+    import os
+
+    from pyspark.sql import Window
+
+    from feedtrends.session import scratch_path
+    from feedtrends.sources.lexicon import trend_stop_words
+    from feedtrends.sources.topic import ENVELOPE_SCHEMA
+    from feedtrends.streaming import boards as sb
+
+    feed = read_table(spark, small_dir, "feed_records")
+    stage, src, base = (scratch_path(spark, n) for n in ("restart-stage", "restart-src", "restart-out"))
+    ranked = feed.withColumn("_f", F.ntile(3).over(Window.orderBy("timestamp", "topic", "partition", "offset")))
+    for i in range(3):
+        ranked.filter(F.col("_f") == i + 1).drop("_f").coalesce(1).write.parquet(f"{stage}/f{i}")
+    local = [p[len("file:"):] if p.startswith("file:") else p for p in (stage, src, base)]
+    os.makedirs(local[1])
+    stop = trend_stop_words(read_table(spark, small_dir, "stop_lexicon"))
+
+    def run():
+        stream = (spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", True).parquet(src))
+        for q in sb.start_trend_boards(stream, stop, f"{base}/history", f"{base}/checkpoint"):
+            q.awaitTermination()
+
+    os.rename(f"{local[0]}/f0", f"{local[1]}/f0")
+    os.rename(f"{local[0]}/f1", f"{local[1]}/f1")
+    run()
+    # Forget the last commit of the short-board query, as if it died after writing its boards.
+    commits = f"{local[2]}/checkpoint/short/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    run()
+    os.rename(f"{local[0]}/f2", f"{local[1]}/f2")
+    run()
+    got = [tuple(r) for r in spark.read.parquet(f"{base}/history").select(*sb.BOARD_COLUMNS).collect()]
+    assert len({r[:3] for r in got}) == len(got), "a board entry was written twice"
+    want = streams.stream_trend_boards(spark, small_dir)
+    assert sorted(got) == sorted(map(tuple, want.collect()))
