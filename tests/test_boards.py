@@ -151,3 +151,17 @@ def test_board_stream_restart_emits_each_board_once(spark, small_dir):
     assert len({r[:3] for r in got}) == len(got), "a board entry was written twice"
     want = streams.stream_trend_boards(spark, small_dir)
     assert sorted(got) == sorted(map(tuple, want.collect()))
+
+
+def test_table_stream_reads_a_folder_of_parts(spark, small_dir):
+    from feedtrends.session import scratch_path
+    from feedtrends.sources.topic import ENVELOPE_SCHEMA
+    from feedtrends.streaming.sources import table_stream
+
+    folder = scratch_path(spark, "capture")
+    read_table(spark, small_dir, "feed_records").repartition(3).write.parquet(f"{folder}/feed_records.parquet")
+    stream = table_stream(spark, folder, "feed_records", ENVELOPE_SCHEMA)
+    out = scratch_path(spark, "capture-out")
+    (stream.writeStream.format("parquet").option("path", f"{out}/data")
+     .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    assert spark.read.parquet(f"{out}/data").count() == read_table(spark, small_dir, "feed_records").count()
