@@ -96,7 +96,11 @@ def is_json_object(text: Column, msg: Column) -> Column:
     The parser also stops after the first object, so text must end with its
     closing brace (JSON white space aside): nothing may follow the object.
     """
-    ends_with_object = F.rtrim(text, F.lit(" \t\n\r")).endswith("}")
+    blanks = F.lit(" \t\n\r")
+    # Look at the last 64 characters only; the whole text is trimmed only
+    # when those are all white space.
+    tail = F.rtrim(F.substring(text, -64, 64), blanks)
+    ends_with_object = tail.endswith("}") | ((F.length(tail) == 0) & F.rtrim(text, blanks).endswith("}"))
     return (msg.isNotNull() & ends_with_object
             & F.when(msg[CORRUPT_FIELD].isNull(), F.lit(True))
                .otherwise(F.json_object_keys(text).isNotNull()))
