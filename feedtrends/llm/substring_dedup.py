@@ -70,11 +70,11 @@ def repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
               .agg(F.collect_list("span").alias("spans")))
     windows = base.join(unsure, ["id", "version"], "left").mapInArrow(
         partial(_windows, window=window, text_col=text_col),
-        "id long, version long, first int, h1 long, h2 long")
+        "id long, version long, first int, n int, h1 long, h2 long")
     earliest = (windows.groupBy("h1", "h2").agg(F.min("id").alias("least"), F.max("id").alias("most"))
                 .filter("least < most").drop("most"))
     found = (windows.join(earliest, ["h1", "h2"]).filter("id > least")
-             .select("id", "version", F.struct("first", F.lit(1).alias("n")).alias("span")))
+             .select("id", "version", F.struct("first", "n").alias("span")))
     spans = (repeats.filter("alike").select("id", "version", "span").unionByName(found)
              .groupBy("id", "version").agg(F.collect_list("span").alias("spans")))
     out = T.StructType([T.StructField("row", base.schema["row"].dataType)])
@@ -168,10 +168,14 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int, text_col: str) -> I
             first = np.repeat(first, n) + np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n)
             at = first + (np.cumsum(counts) - counts)[doc]
             h1, h2 = (SpanHashes(y, b).of(at, at + window) for y, b in zip((x, mixed(x)), _BASES, strict=True))
+            # Equal windows in a row, as a repeated word gives them, are one row.
+            heads = np.flatnonzero(np.r_[True, (np.diff(at) != 1) | (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])][:len(at)])
+            runs = np.diff(np.r_[heads, len(at)])
+            doc, first, h1, h2 = doc[heads], first[heads], h1[heads], h2[heads]
             yield pa.RecordBatch.from_arrays([
                 rows.column("id").take(pa.array(doc)), rows.column("version").take(pa.array(doc)),
-                pa.array(first.astype(np.int32)), pa.array(h1.view(np.int64)), pa.array(h2.view(np.int64)),
-            ], names=["id", "version", "first", "h1", "h2"])
+                pa.array(first.astype(np.int32)), pa.array(runs.astype(np.int32)), pa.array(h1.view(np.int64)),
+                pa.array(h2.view(np.int64))], names=["id", "version", "first", "n", "h1", "h2"])
 
 
 def _without(text: bytes, covered: np.ndarray) -> bytes:
