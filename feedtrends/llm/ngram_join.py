@@ -5,7 +5,8 @@ are put in one order, frequent ones last. Two sets that overlap enough must
 share a shingle among the first of each, and must share *l* of them if both
 prefixes are *l - 1* longer. Documents whose prefix meets many others (the
 estimated cost of checking them all) get a longer prefix and must share
-correspondingly more of it before their sets are compared.
+correspondingly more of it before their sets are compared. The sizes of a pair
+raise its number further: sets of one size must share more than a tenth.
 
 Groups of many near copies would still give a pair for every two members.
 Hence members are first compared with one centre per shared shingle; after
@@ -20,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtrends.llm.graph import components
@@ -31,7 +32,9 @@ from feedtrends.llm.texts import hashed_words, mixed, stored, text_slices
 FREQUENT_KEPT = 200_000
 _SEEN_OFTEN = 4
 # An additional prefix token (and match) for each of these numbers of expected candidates.
-COST_STEPS = (32, 256, 2048)
+COST_STEPS = (0, 16, 256)
+# Up to so many wanted documents are sent to all tasks; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -71,21 +74,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75, words: int = 5, id_col:
     lengths = lists.groupBy("token").agg(F.count("*").alias("length")).filter("length > 1")
     lists = stored(lists.join(lengths, "token"), "shared-postings")
 
-    wanted = (lists.select(F.col("node").alias("row")).distinct().join(members.select("row", "key"), "row")
-              .groupBy("key").agg(F.min("row").alias("row")))
-    shingles = stored(base.select("key", "text").join(wanted, "key").mapInArrow(
-        partial(_sets, words=words), "node long, shingles array<long>").dropDuplicates(["node"]), "shingles")
-
     centres = lists.filter("extra = 0").groupBy("token").agg(F.min(F.struct("node", "n")).alias("centre"))
-    pairs = (lists.filter("extra = 0").join(centres, "token")
-             .select(F.col("node").alias("a"), F.col("n").alias("n_a"),
-                     F.col("centre.node").alias("b"), F.col("centre.n").alias("n_b"))
-             .filter("a != b").filter(_sizes_fit(percent)).distinct())
-    links = stored(_linked(pairs, shingles, percent), "centre-links")
+    pairs = stored(lists.filter("extra = 0").join(centres, "token").filter("node != centre.node")
+                   .groupBy(F.col("node").alias("a"), F.col("n").alias("n_a"),
+                            F.col("centre.node").alias("b"), F.col("centre.n").alias("n_b"))
+                   .agg(F.count("*").alias("c")).withColumns({"l_a": F.lit(1), "l_b": F.lit(1)})
+                   # A centre of half the tokens that a link needs is worth a comparison; the others come later.
+                   .filter(_sizes_fit(percent)).filter(2 * F.col("c") >= _least_shared(percent)).select("a", "b"), "centre-pairs")
+    links = stored(_linked(pairs, base, members, words, percent), "centre-links")
     groups = components(links)
 
-    rest = _open_pairs(lists, groups, percent)
-    links = links.unionByName(stored(_linked(rest, shingles, percent), "other-links"))
+    rest = stored(_open_pairs(lists, groups, percent), "other-pairs")
+    links = links.unionByName(stored(_linked(rest, base, members, words, percent), "other-links"))
     groups = components(links)
 
     joined = (members.join(groups.withColumnRenamed("root", "r"), "node", "left")
@@ -98,12 +98,34 @@ def _sizes_fit(percent: int) -> str:
     return f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
 
 
-def _linked(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+def _least_shared(percent: int) -> Column:
+    """Prefix tokens that sets of sizes n_a and n_b share at least if they are similar enough.
+
+    Of the overlap they need, what may lie behind the prefix of either is not counted.
+    """
+    overlap = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
+    return F.least(*(overlap - F.ceil(percent * F.col(f"n_{x}") / 100) + F.col(f"l_{x}") for x in "ab"))
+
+
+def _linked(pairs: DataFrame, base: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs whose whole sets are similar enough."""
+    nodes = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
+    repeats = members.groupBy("key").agg(F.count("*").alias("repeats"))
+    wanted = stored(nodes.join(members.select("row", "key"), "row").groupBy("key").agg(F.min("row").alias("row"))
+                    .join(repeats, "key"), "wanted")
+    few = wanted.count() <= BROADCAST_ROWS
+    found = base.select("key", "text").join(F.broadcast(wanted) if few else wanted, "key")
+
+    def sets(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(partial(_sets, words=words), "node long, shingles array<long>")
+
+    # Rows that repeat both id and text would give their set several times.
+    shingles = stored(sets(found.filter("repeats = 1"))
+                      .unionByName(sets(found.filter("repeats > 1")).dropDuplicates(["node"])), "shingles")
     left = shingles.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = shingles.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
-    return (pairs.select("a", "b").join(left, "a").join(right, "b")
+    return (pairs.join(left, "a").join(right, "b")
             .select("a", "b", common.alias("common"), (F.size("x") + F.size("y") - common).alias("all"))
             .filter(f"100 * common >= {percent} * all").select("a", "b"))
 
@@ -129,8 +151,8 @@ def _open_pairs(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
                     F.col("root").alias("r_b"), (F.col("root") == F.col("main")).alias("in_main"))
     return (a.join(b, "token").filter("r_a != r_b and (in_main or a < b)").filter(_sizes_fit(percent))
             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.count("*").alias("c"), F.first(F.least("l_a", "l_b")).alias("l"))
-            .filter("c >= l").select("a", "b"))
+            .agg(F.count("*").alias("c"), F.first(_least_shared(percent)).alias("least"))
+            .filter("c >= least").select("a", "b"))
 
 
 def shingle_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
