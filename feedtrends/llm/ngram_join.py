@@ -31,8 +31,11 @@ from feedtrends.llm.texts import hashed_words, mixed, stored, text_slices
 # order decides only how many candidates there are, never which links exist.
 FREQUENT_KEPT = 200_000
 _SEEN_OFTEN = 4
+_BITS = 256
 # An additional prefix token (and match) for each of these numbers of expected candidates.
 COST_STEPS = (0, 16, 256)
+# Members of a large group that its first centre did not link are compared with so many others.
+MORE_CENTRES = 8
 # Up to so many wanted documents are sent to all tasks; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -58,17 +61,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75, words: int = 5, id_col:
     order = base.sparkSession.sparkContext.broadcast(often["token"].to_numpy(np.int64).view(np.uint64))
     sets = stored(base.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
         partial(_prefixes, words=words, percent=percent, order=order),
-        "row long, id long, key long, n int, same long, base int, tokens array<long>"), "prefixes")
+        "row long, id long, key long, n int, same long, base int, tokens array<long>, bits array<long>"), "prefixes")
 
     # Documents with equal sets are one node: the smallest row among them.
     nodes = (sets.filter("n > 0").groupBy("same", "n").agg(F.min("row").alias("node"), F.count("*").alias("copies")))
-    members = stored(sets.select("row", "id", "key", "n", "same").join(nodes, ["same", "n"], "left")
-                     .select("row", "id", "key", "n", F.coalesce("node", "row").alias("node")), "members")
+    members = stored(sets.select("row", "id", "key", "n", "same", "bits").join(nodes, ["same", "n"], "left")
+                     .select("row", "id", "key", "n", "bits", F.coalesce("node", "row").alias("node")), "members")
     tokens = sets.select("row", "base", F.posexplode("tokens").alias("pos", "token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("c")).filter("c > 1").select("token")
     lists = (tokens.join(shared, "token")
-             .join(members.filter("row = node").select("row", "n"), "row")
-             .select("token", F.col("row").alias("node"), "n",
+             .join(members.filter("row = node").select("row", "n", "bits"), "row")
+             .select("token", F.col("row").alias("node"), "n", "pos", "bits",
                      F.greatest(F.lit(0), F.col("pos") - F.col("base") + 1).alias("extra")))
     lists = stored(lists, "postings")
     lengths = lists.groupBy("token").agg(F.count("*").alias("length")).filter("length > 1")
@@ -84,7 +87,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, words: int = 5, id_col:
     links = stored(_linked(pairs, base, members, words, percent), "centre-links")
     groups = components(links)
 
-    rest = stored(_open_pairs(lists, groups, percent), "other-pairs")
+    pairs = stored(_centre_pairs(_open_rows(lists, groups, percent), percent), "more-centre-pairs")
+    links = links.unionByName(stored(_linked(pairs, base, members, words, percent), "more-centre-links"))
+    groups = components(links)
+
+    rest = stored(_open_pairs(_open_rows(lists, groups, percent), percent), "other-pairs")
     links = links.unionByName(stored(_linked(rest, base, members, words, percent), "other-links"))
     groups = components(links)
 
@@ -98,6 +105,12 @@ def _sizes_fit(percent: int) -> str:
     return f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
 
 
+def _bits_fit(percent: int) -> str:
+    """A shingle that only one set has changes one bit at most, so different bits bound the overlap."""
+    differ = " + ".join(f"bit_count(b_a[{i}] ^ b_b[{i}])" for i in range(_BITS // 64))
+    return f"{100 + percent} * ({differ}) <= {100 - percent} * (n_a + n_b)"
+
+
 def _least_shared(percent: int) -> Column:
     """Prefix tokens that sets of sizes n_a and n_b share at least if they are similar enough.
 
@@ -130,8 +143,8 @@ def _linked(pairs: DataFrame, base: DataFrame, members: DataFrame, words: int, p
             .filter(f"100 * common >= {percent} * all").select("a", "b"))
 
 
-def _open_pairs(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs between different components that share enough prefix tokens."""
+def _open_rows(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Prefix tokens that documents of different components share, with each token's largest component."""
     cost = F.sum(F.when(F.col("extra") == 0, F.col("length") - 1))
     steps = sum((F.col("cost") > s).cast("int") for s in COST_STEPS)
     need = F.ceil(F.col("n") * percent / 100)
@@ -139,20 +152,43 @@ def _open_pairs(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
               .select("node", F.least(steps + 1, need).cast("int").alias("level")))
     rows = (lists.join(levels, "node").filter("extra < level")
             .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            .select("token", "node", "n", "level", "root"))
+            .select("token", "node", "n", "pos", "bits", "level", "root"))
     roots = rows.groupBy("token", "root").agg(F.count("*").alias("c"))
     main = (roots.groupBy("token").agg(F.max_by("root", F.struct("c", "root")).alias("main"), F.count("*").alias("k"))
             .filter("k > 1").drop("k"))
-    rows = stored(rows.join(main, "token"), "open-postings")
+    return stored(rows.join(main, "token"), "open-postings")
+
+
+def _centre_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents outside a token's largest component with some of its members, the same for most tokens."""
+    picks = [F.min(F.struct(F.xxhash64("node", F.lit(i)).alias("hash"), "node", "n", "level")) for i in range(MORE_CENTRES)]
+    centres = (rows.filter("root = main").groupBy("token").agg(*(p.alias(f"c{i}") for i, p in enumerate(picks)))
+               .select("token", F.explode(F.array_distinct(F.array(*(f"c{i}" for i in range(MORE_CENTRES))))).alias("c")))
+    return (rows.filter("root != main").join(centres, "token")
+            .groupBy(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("level").alias("l_a"),
+                     F.col("c.node").alias("b"), F.col("c.n").alias("n_b"), F.col("c.level").alias("l_b"))
+            .agg(F.count("*").alias("c")).filter(_sizes_fit(percent))
+            .filter(2 * F.col("c") >= _least_shared(percent)).select("a", "b"))
+
+
+def _open_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs between different components that share enough prefix tokens."""
+    return (_meetings(rows, percent).groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .agg(F.count("*").alias("c"), F.first(_least_shared(percent)).alias("least"))
+            .filter("c >= least").select("a", "b"))
+
+
+def _meetings(rows: DataFrame, percent: int) -> DataFrame:
+    """Shared tokens of documents in different components, where they can belong to a large enough overlap."""
     # Each pair between components has a member outside the token's main component.
-    a = rows.filter("root != main").select("token", F.col("node").alias("a"), F.col("n").alias("n_a"),
+    a = rows.filter("root != main").select("token", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("pos").alias("p_a"), F.col("bits").alias("b_a"),
                                            F.col("level").alias("l_a"), F.col("root").alias("r_a"))
-    b = rows.select("token", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("level").alias("l_b"),
-                    F.col("root").alias("r_b"), (F.col("root") == F.col("main")).alias("in_main"))
+    b = rows.select("token", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("pos").alias("p_b"), F.col("bits").alias("b_b"),
+                    F.col("level").alias("l_b"), F.col("root").alias("r_b"), (F.col("root") == F.col("main")).alias("in_main"))
+    # All sets have one order: what both share lies before the token in both, or behind it in both.
+    most = "least(p_a, p_b) + 1 + least(n_a - p_a, n_b - p_b) - 1"
     return (a.join(b, "token").filter("r_a != r_b and (in_main or a < b)").filter(_sizes_fit(percent))
-            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.count("*").alias("c"), F.first(_least_shared(percent)).alias("least"))
-            .filter("c >= least").select("a", "b"))
+            .filter(f"{100 + percent} * ({most}) >= {percent} * (n_a + n_b)").filter(_bits_fit(percent)))
 
 
 def shingle_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -191,13 +227,16 @@ def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, order
             same = np.zeros(len(texts), np.uint64)
             np.add.at(same, doc, mixed(tokens))
             tokens = _frequent_last(tokens, doc, starts, values, by_value)
+            ones = np.bincount(doc * _BITS + (tokens >> np.uint64(9)).astype(np.int64) % _BITS, minlength=len(texts) * _BITS)
+            bits = np.packbits((ones & 1).astype(np.uint8)).view(np.int64)
             base = n + (-n * percent // 100) + 1  # n less the shingles that a similar set shares at least, and 1
             length = np.minimum(n, base + len(COST_STEPS)) * (n > 0)
             use = np.arange(len(tokens)) - starts[doc] < length[doc]
             yield pa.RecordBatch.from_arrays([
                 rows.column("row"), rows.column("id"), rows.column("key"), pa.array(n.astype(np.int32)),
                 pa.array(same.view(np.int64)), pa.array(base.astype(np.int32)), _lists(tokens[use], length),
-            ], names=["row", "id", "key", "n", "same", "base", "tokens"])
+                _lists(bits, np.full(len(texts), _BITS // 64)),
+            ], names=["row", "id", "key", "n", "same", "base", "tokens", "bits"])
 
 
 def _frequent_last(tokens: np.ndarray, doc: np.ndarray, starts: np.ndarray, values: np.ndarray,
