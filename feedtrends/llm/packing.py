@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -28,7 +29,7 @@ SEPARATOR = 0
 GROUP_SIZE = 50_000
 MAX_EXCHANGES = 6
 # Words whose ids a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 2_000_000
 # A space after other white space, and before more of it or the end, may be inside a token.
 _INNER_SPACE = re.compile(r" (?:(?=\s)|\Z)(?<=\s )")
 
@@ -154,7 +155,7 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
