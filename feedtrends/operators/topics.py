@@ -16,8 +16,8 @@ from feedtrends.sources.topic import (RECORD_ID, committed_positions, distinct_r
 RECORD_OVERHEAD_BYTES = 34
 MAX_RECORD_BYTES = 1_048_576
 
-# Consumer groups a lag report covers at most.
-MAX_GROUPS = 10_000
+# Blocks of partitions that the consumer groups are joined to side by side.
+LAG_BLOCKS = 64
 
 # Time bucket for splitting one partition's silence scan into bounded tasks.
 SILENCE_CHUNK_S = 86_400
@@ -34,13 +34,11 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     A group without a (non-reset) commit on a partition counts from 0.
     """
     ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    # The consumer groups are a short list of names (checked below); every
-    # partition row is repeated once per group by a generator, not a join.
-    groups = [r["group_id"] for r in commits.select("group_id").distinct().limit(MAX_GROUPS + 1).collect()]
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} consumer groups")
-    names = F.array(*[F.lit(g) for g in sorted(groups)]) if groups else F.array().cast("array<string>")
-    grid = ends.select(F.explode(names).alias("group_id"), "topic", "partition", "end_offset")
+    # The report has a row for every group and partition; each block of partitions meets all groups.
+    groups = (commits.select("group_id").filter(F.col("group_id").isNotNull()).distinct()
+              .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(LAG_BLOCKS - 1)))))
+    grid = (ends.withColumn("_block", F.pmod(F.hash("topic", "partition"), F.lit(LAG_BLOCKS)))
+            .join(groups, "_block").drop("_block"))
     pos = committed_positions(commits)
     lag = (grid.join(pos, ["group_id", "topic", "partition"], "left")
            .withColumn("committed", F.coalesce(F.col("committed"), F.lit(0).cast("bigint")))

@@ -8,6 +8,7 @@ field. They are parsed with Python's own syntax tree, never evaluated.
 from __future__ import annotations
 
 import ast
+import time
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -122,21 +123,18 @@ def snapshot_history(boards: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_history(history: DataFrame, path: str) -> None:
-    """Write boards partitioned by kind and day of ``window_end``, replacing the boards written again.
+    """Append boards, partitioned by kind and day of ``window_end``, under the number of this run.
 
-    Dynamic partition overwrite replaces exactly the (kind, day) partitions
-    present in ``history``, so a rerun never duplicates a board.
+    Readers take each board from the newest run that wrote it, so a board
+    written again replaces its former rows and no others.
     """
-    spark = history.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (history.withColumn("day", utc_date(F.col("window_end")))
-         .repartition("kind", "day")
-         .write.mode("overwrite").partitionBy("kind", "day").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (history.withColumns({"day": utc_date(F.col("window_end")), "run": F.lit(time.time_ns())})
+     .repartition("kind", "day")
+     .write.mode("append").partitionBy("kind", "day").parquet(path))
 
 
 def read_history(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("kind", "window_end", "key", "cnt", "rank")
+    """The newest rows of every board."""
+    rows = spark.read.parquet(path)
+    newest = rows.groupBy("kind", "window_end").agg(F.max("run").alias("run"))
+    return rows.join(newest, ["kind", "window_end", "run"]).select("kind", "window_end", "key", "cnt", "rank")

@@ -12,14 +12,12 @@ from feedtrends.operators.topics import republish_rows
 from feedtrends.operators.trends import all_terms
 from feedtrends.sources.topic import RECORD_ID
 from feedtrends.streaming.sinks import write_batch
-from feedtrends.streaming.sources import without_repeats
 
 TERM_COLUMNS = ["kind", "key", "ts", "topic", "partition", "offset"]
 
 
 def start_term_ingest(records: DataFrame, stop: DataFrame, watch: DataFrame, table_path: str,
-                      reject_path: str, checkpoint: str, dedup_delay: str = "1 hour",
-                      trigger: dict | None = None) -> StreamingQuery:
+                      reject_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start the ingest of every hashtag, word, author and keyword occurrence.
 
     Each micro-batch writes its terms under ``kind=/date=/batch_id=`` and its
@@ -27,6 +25,8 @@ def start_term_ingest(records: DataFrame, stop: DataFrame, watch: DataFrame, tab
     Progress is kept in ``checkpoint``: after a stop the query resumes with
     the first batch not committed, and a batch run again replaces its own
     output, so the table ends up with the terms of one uninterrupted run.
+    Record ids are kept beside the table (``<table_path>-records``): a copy of
+    a record counts once however late it arrives, and no record is too late.
     """
     stop_words = stop.cache()
     watch_terms = watch.cache()
@@ -34,6 +34,7 @@ def start_term_ingest(records: DataFrame, stop: DataFrame, watch: DataFrame, tab
     def ingest(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        batch = _new_records(batch, f"{table_path}-records", batch_id)
         # Decode once; the terms and the rejects both read the decoded batch.
         dec = with_messages(batch.select(*RECORD_ID, "timestamp", "value")).drop("value").persist()
         terms = all_terms(dec, stop_words, watch_terms).withColumn("date", utc_date(F.col("ts")))
@@ -41,13 +42,24 @@ def start_term_ingest(records: DataFrame, stop: DataFrame, watch: DataFrame, tab
         write_batch(dec.filter(F.col("msg").isNull()).select(*RECORD_ID), reject_path, batch_id, [])
         dec.unpersist()
 
-    deduped = without_repeats(records, dedup_delay)
-    writer = (deduped.writeStream.foreachBatch(ingest)
+    writer = (records.writeStream.foreachBatch(ingest)
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"availableNow": True})))
     return writer.start()
 
 
+def _new_records(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The batch's records that no earlier batch had; their ids are added to ``path``."""
+    spark = batch.sparkSession
+    ids = batch.select(*RECORD_ID, utc_date(F.col("timestamp")).alias("date")).distinct()
+    write_batch(ids, path, batch_id, ["date"])
+    # Copies of a record have one timestamp, so only the batch's own days are read.
+    days = [r["date"] for r in ids.select("date").distinct().collect()]
+    earlier = (spark.read.parquet(path).filter(F.col("date").isin(days) & (F.col("batch_id") < batch_id))
+               .select(*RECORD_ID))
+    return batch.dropDuplicates(RECORD_ID).join(earlier, RECORD_ID, "left_anti")
+
+
 def read_terms(spark, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*TERM_COLUMNS)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -167,3 +168,43 @@ def test_stream_republish_equals_batch(spark, small_dir):
     got = spark.read.parquet(f"{base}/topic").select("key", "value")
     want = topics.feed_republish(spark, small_dir, out_path=scratch_path(spark, "republish-batch"))
     assert _rows(got) == _rows(want.select(F.col("msg_key").alias("key"), "value"))
+
+
+def test_ingest_keeps_late_records_and_counts_copies_once(spark, small_dir):
+    from feedtrends.operators import trends as tr
+    from feedtrends.sources.lexicon import trend_stop_words
+    from feedtrends.sources.tables import read_table
+    from feedtrends.sources.topic import ENVELOPE_SCHEMA
+    from feedtrends.streaming import ingest
+
+    base = scratch_path(spark, "late-test")
+    stop = trend_stop_words(read_table(spark, small_dir, "stop_lexicon"))
+    watch = tr.watch_list(read_table(spark, small_dir, "watch_terms"))
+
+    def run() -> None:
+        stream = (spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", True).parquet(f"{base}/in"))
+        ingest.start_term_ingest(stream, stop, watch, f"{base}/terms", f"{base}/rejects", f"{base}/cp").awaitTermination()
+
+    # Made-up posts: the fourth is seven hours older than the one before it, the fifth a copy of the first.
+    for i, (offset, hour, word) in enumerate([(0, 10, "alpha"), (1, 11, "beta"), (2, 12, "gamma"), (3, 5, "delta"),
+                                              (0, 10, "alpha")]):
+        row = (None, bytearray(f'{{"id": {offset}, "text": "{word}"}}'.encode()), "feed.sample", 0, offset,
+               datetime(2026, 3, 2, hour), 0)
+        spark.createDataFrame([row], ENVELOPE_SCHEMA).write.mode("append").parquet(f"{base}/in")
+        if i in (2, 4):
+            run()
+    words = ingest.read_terms(spark, f"{base}/terms").filter("kind = 'word'")
+    assert sorted(r["key"] for r in words.collect()) == ["alpha", "beta", "delta", "gamma"]
+
+
+def test_history_keeps_the_other_boards_of_a_day(spark):
+    from feedtrends.plans import boards as plans
+
+    path = scratch_path(spark, "history-days")
+    schema = "kind string, window_end timestamp, key string, cnt bigint, rank int"
+    for hour, count in ((10, 1), (11, 2), (11, 3)):
+        row = ("words", datetime(2026, 3, 2, hour), "w", count, 1)
+        plans.write_history(spark.createDataFrame([row], schema), path)
+    got = plans.read_history(spark, path).select("window_end", "cnt").collect()
+    assert sorted((r[0].hour, r[1]) for r in got) == [(10, 1), (11, 3)]
