@@ -85,7 +85,8 @@ def value_text(value: Column) -> Column:
 def parse_message(text: Column) -> Column:
     """Parse JSON text into the ``MESSAGE_SCHEMA`` struct (permissive)."""
     return F.from_json(text, MESSAGE_SCHEMA,
-                       {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"})
+                       {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE",
+                                              "allowSingleQuotes": "false"})
 
 
 def is_json_object(text: Column, msg: Column) -> Column:
@@ -95,15 +96,19 @@ def is_json_object(text: Column, msg: Column) -> Column:
     only for those rare rows is the text checked again for being an object.
     The parser also stops after the first object, so text must end with its
     closing brace (JSON white space aside): nothing may follow the object.
+    Where braces meet as they do between two objects, or as one too many
+    would, the text is read once more as the only element of a list.
     """
     blanks = F.lit(" \t\n\r")
     # Look at the last 64 characters only; the whole text is trimmed only
     # when those are all white space.
     tail = F.rtrim(F.substring(text, -64, 64), blanks)
     ends_with_object = tail.endswith("}") | ((F.length(tail) == 0) & F.rtrim(text, blanks).endswith("}"))
-    return (msg.isNotNull() & ends_with_object
+    doubtful = text.contains("}{") | tail.endswith("}}") | text.rlike(r"\}\s+[{}]")
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    return (msg.isNotNull() & ends_with_object & F.when(doubtful, alone).otherwise(True)
             & F.when(msg[CORRUPT_FIELD].isNull(), F.lit(True))
-               .otherwise(F.json_object_keys(text).isNotNull()))
+               .otherwise(F.json_object_keys(text).isNotNull() & F.try_parse_json(text).isNotNull()))
 
 
 def with_messages(records: DataFrame, value_col: str = "value") -> DataFrame:
@@ -118,8 +123,13 @@ def with_messages(records: DataFrame, value_col: str = "value") -> DataFrame:
     text = value_text(F.col(value_col))
     parsed = F.inline(F.array(F.struct(text.alias("_json"), parse_message(text).alias("_msg"))))
     staged = records.select("*", parsed)
+    # The parser also gives numbers, truth values, lists and objects as text; those that look so are read again.
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("_json"), "$.text", "variant"))
+    other = F.col("_msg.text").rlike(r"^(-?[0-9]|true$|false$|[\[{])") & (F.coalesce(kind, F.lit("")) != "STRING")
+    msg = F.when(F.coalesce(other, F.lit(False)), F.col("_msg").withField("text", F.lit(None).cast("string"))
+                 ).otherwise(F.col("_msg"))
     return (staged
-            .withColumn("msg", F.when(is_json_object(F.col("_json"), F.col("_msg")), F.col("_msg")))
+            .withColumn("msg", F.when(is_json_object(F.col("_json"), F.col("_msg")), msg))
             .drop("_json", "_msg"))
 
 

@@ -118,46 +118,40 @@ def canonical_text(msg: Column) -> Column:
     return escape_line_breaks(F.when(rt.isNotNull(), rebuilt).otherwise(msg["text"]))
 
 
-def split_parts(text: str, limit: int = 140) -> list[str]:
-    """Cut ``text`` at spaces into parts of at most ``limit`` characters.
+def split_parts(text: Column, limit: int = 140) -> Column:
+    """``text`` cut at spaces into an array of parts of at most ``limit`` characters.
 
-    The leading ``@name`` addressees form a prefix repeated on every part.
-    A prefix of ``limit`` characters or more becomes the body instead.
-    Words longer than the room of a part are cut into pieces that fill it.
+    Every part begins with the leading addressees and a space. If they leave
+    no room for a character, the text is cut without repeating them. A word
+    longer than the room is cut into pieces that fill it.
     """
-    import re
-
-    names = []
-    rest = text
-    pattern = re.compile(r"@\w+", re.S)
-    while rest:
-        m = pattern.match(rest)
-        if not m:
-            break
-        names.append(m.group(0))
-        rest = rest[m.end() + 1:]
-    prefix = " ".join(names)
-    if len(prefix) >= limit:
-        rest, prefix = prefix, ""
-    room = limit - len(prefix) - (1 if prefix else 0)
-    lead = prefix + " " if prefix else ""
-    parts: list[str] = []
-    current = ""
-    for word in (w for w in rest.split(" ") if w):
-        candidate = f"{current} {word}" if current else word
-        if len(candidate) <= room:
-            current = candidate
-            continue
-        if current:
-            parts.append(lead + current)
-            current = ""
-        while len(word) > room:
-            parts.append(lead + word[:room])
-            word = word[room:]
-        current = word
-    if current:
-        parts.append(lead + current)
-    return parts
+    joined = F.array_join(leading_addressees(text), " ")
+    fits = joined.startswith("@") & (F.length(joined) + 1 < limit)
+    lead = F.when(fits, F.concat(joined, F.lit(" "))).otherwise("")
+    # Each addressee is followed by one character that belongs to neither side.
+    body = F.when(fits, F.substring(text, F.length(joined) + 2, F.length(text))).otherwise(text)
+    # Within the transform both are values, not expressions that every word evaluates again.
+    return F.transform(F.array(F.struct(lead.alias("lead"), body.alias("body"))),
+                       lambda s: _filled_parts(s["lead"], s["body"], limit))[0]
+
+
+def _filled_parts(lead: Column, body: Column, limit: int) -> Column:
+    room = F.lit(limit) - F.length(lead)
+
+    def cut(word: Column) -> Column:
+        last = F.floor((F.length(word) - 1) / room).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(word, i * room + 1, room))
+
+    def add(parts: Column, word: Column) -> Column:
+        last = F.try_element_at(parts, F.lit(-1))
+        joins = F.coalesce(F.length(last) + 1 + F.length(word) <= room, F.lit(False))
+        return F.when(joins, F.concat(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))),
+                                      F.array(F.concat(last, F.lit(" "), word)))
+                      ).otherwise(F.concat(parts, F.array(word)))
+
+    words = F.flatten(F.transform(F.filter(F.split(body, " "), lambda w: w != ""), cut))
+    parts = F.aggregate(words, F.array().cast("array<string>"), add)
+    return F.transform(parts, lambda p: F.concat(lead, p))
 
 
 def url_host(url: Column) -> Column:

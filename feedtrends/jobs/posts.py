@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedtrends.functions import text as tx
 from feedtrends.functions import time as tm
@@ -93,16 +92,11 @@ def search_posts(spark: SparkSession, data_dir: str,
     return rows.filter(F.size(F.array_except(wanted, F.col("toks"))) == 0).select(*ID_COLS, "post_id")
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _split_parts(texts):
-    return texts.map(tx.split_parts)
-
-
 def split_long_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post text cut at spaces into parts of at most 140 characters, addressees repeated."""
     rows = po.post_columns(_feed(spark, data_dir), {"post_id": F.col("msg.id"), "text": F.col("msg.text")})
     rows = rows.filter(F.length("text") > 0)
-    parts = rows.select("post_id", *ID_COLS, F.posexplode(_split_parts(F.col("text"))).alias("i", "part"))
+    parts = rows.select("post_id", *ID_COLS, F.posexplode(tx.split_parts(F.col("text"))).alias("i", "part"))
     return parts.select("post_id", *ID_COLS, (F.col("i") + 1).alias("part_no"), "part")
 
 

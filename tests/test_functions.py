@@ -44,15 +44,36 @@ def test_leading_addressees(spark):
     assert _one(spark, tx.leading_addressees(F.col("s")), "hi @ann") == []
 
 
-def test_split_parts_keeps_prefix_and_limit():
+def test_split_parts_keeps_prefix_and_limit(spark):
     text = "@ann @bob " + " ".join(["word"] * 60) + " " + "x" * 300
-    parts = tx.split_parts(text)
+    parts = _one(spark, tx.split_parts(F.col("s")), text)
     assert all(len(p) <= 140 for p in parts)
     assert all(p.startswith("@ann @bob ") for p in parts)
     body = " ".join(p[len("@ann @bob "):] for p in parts)
     assert body.replace(" ", "") == ("word" * 60 + "x" * 300)
 
 
+def test_split_parts_never_loses_text_to_a_long_prefix(spark):
+    for length in (137, 138, 139, 140, 200):
+        prefix = "@" + "n" * (length - 1)
+        parts = _one(spark, tx.split_parts(F.col("s")), prefix + " some words  follow")
+        assert all(len(p) <= 140 for p in parts)
+        lead = prefix + " " if length < 139 else ""
+        assert all(p.startswith(lead) for p in parts)
+        body = "".join(p[len(lead):] for p in parts).replace(" ", "")
+        assert body == ("" if lead else prefix) + "somewordsfollow"
+    assert _one(spark, tx.split_parts(F.col("s")), "@ann") == []
+
+
+def test_values_that_are_not_one_json_object_with_a_string_text(spark):
+    # Made up for the test: quotes of the wrong kind, two objects, a brace too many, a number as text.
+    values = ["{'text': 'a'}", '{"text":"a"}{"text":"b"}', '{"text":"x"} }', '{"text":"x"}}', '{"text":5}',
+              '{"text":"5"}', '{"a":{"b":1},"text":"[x"} ']
+    df = spark.createDataFrame([(v,) for v in values], "value string").select(F.col("value").cast("binary"))
+    got = [r[0] for r in with_messages(df).select(message_type()).collect()]
+    assert got == ["malformed"] * 4 + ["other", "post", "post"]
+
+
 def test_parse_created_at_layouts(spark):
     want = dt.datetime(2026, 3, 2, 13, 1, 8)
     for text in ["Mon Mar 02 14:01:08 +0100 2026", "Mon, 02 MAR 2026 14:01:08 +0100"]:
