@@ -9,6 +9,7 @@ their exact inner products.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
@@ -35,7 +36,7 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, candidates
     of each block of at most about ``BLOCK`` are ranked exactly.
 
     Rows without id take no part, nor do vectors that are null, empty, zero,
-    of another length than the pivots, or hold null or non-finite components.
+    of another length than most pivots, or hold null or non-finite components.
     A repeated id counts once, with its smallest vector. Only the id and
     vector columns are read.
     """
@@ -45,7 +46,7 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, candidates
               .groupBy("id").agg(F.min("vector").alias("vector")))
     pivots = [r[0] for r in usable.groupBy("vector").agg(F.min("id").alias("id"))
               .orderBy(F.xxhash64("vector"), "id").limit(PIVOTS).select("vector").collect()]
-    width = len(pivots[0]) if pivots else 0
+    width = Counter(map(len, pivots)).most_common(1)[0][0] if pivots else 1
     pivots = np.array([p for p in pivots if len(p) == width]).reshape(-1, width)
     number = len(pivots)
     index = stored(usable.filter(F.size("vector") == width)

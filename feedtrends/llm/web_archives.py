@@ -18,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedtrends.llm.texts import stored
+
 END = "\r\n\r\n"
-# An archive is read by one task as a whole.
+# About the size of an archive; one is read by one task as a whole.
 ARCHIVE_BYTES = 32_000_000
 
 _START = re.compile(rb"\x1f\x8b\x08|^WARC/1\.[01]\r\n", re.MULTILINE)
@@ -47,7 +49,9 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), html.alias("html"),
                         F.octet_length(html).alias("size"), payload_digest(html).alias("digest"))
-    first = rows.groupBy("digest", "size").agg(F.min("id").alias("first"))
+    # Only payloads of several pages: stored, so that Spark knows whether the table is small enough to broadcast.
+    first = stored(rows.groupBy("digest", "size").agg(F.min("id").alias("first"), F.count("*").alias("pages"))
+                   .filter("pages > 1").drop("pages"), "shared-payloads")
     revisit = F.coalesce(F.col("id") != F.col("first"), F.col("first").isNotNull())
     body = F.when(revisit, "").otherwise(F.col("html"))
 
@@ -59,13 +63,13 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
     record = F.concat(
         F.lit("WARC/1.0\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        F.coalesce(line("WARC-Record-ID", page(F.col("id")))), line("WARC-Refers-To", F.when(revisit, page(F.col("first")))),
+        line("WARC-Record-ID", page(F.col("id"))), line("WARC-Refers-To", F.when(revisit, page(F.col("first")))),
         line("WARC-Target-URI", F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")), line("X-Payload-Length", F.col("size").cast("string")),
         F.lit("Content-Type: text/html\r\n"), line("Content-Length", F.octet_length(body).cast("string")), F.lit("\r\n"), body)
-    total = rows.agg(F.coalesce(F.sum(F.col("size") + 512), F.lit(0))).first()[0]
-    (rows.join(first, ["digest", "size"]).select(record.alias("value"))
-     .repartition(max(1, -(-total // ARCHIVE_BYTES))).write.option("lineSep", END).text(path))
+    mean = rows.agg(F.avg(F.col("size") + 512)).first()[0] or ARCHIVE_BYTES
+    (rows.join(first, ["digest", "size"], "left").select(record.alias("value"))
+     .write.option("lineSep", END).option("maxRecordsPerFile", max(1, int(ARCHIVE_BYTES / mean))).text(path))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
