@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtrends.llm.graph import components
-from feedtrends.llm.texts import hashed_words, mixed, stored, text_slices
+from feedtrends.llm.texts import hashed_words, mixed, result_of, stored, text_slices
 
 # Shingles that are ordered by frequency; the others follow their hash. The
 # order decides only how many candidates there are, never which links exist.
@@ -53,6 +53,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75, words: int = 5, id_col:
     Rows without id take part and can get the id of their group. Rows may
     repeat an id or a text. Only the id and text columns are read.
     """
+    return result_of(docs.sparkSession, "near-duplicates", lambda: _grouped(docs, percent, words, id_col, text_col))
+
+
+def _grouped(docs: DataFrame, percent: int, words: int, id_col: str, text_col: str) -> DataFrame:
     base = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("key"),
                        F.col(text_col).alias("text"))
     often = (base.mapInArrow(partial(_often, words=words), "token long, n long")
@@ -70,8 +74,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, words: int = 5, id_col:
     tokens = sets.select("row", "base", F.posexplode("tokens").alias("pos", "token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("c")).filter("c > 1").select("token")
     lists = (tokens.join(shared, "token")
-             .join(members.filter("row = node").select("row", "n", "bits"), "row")
-             .select("token", F.col("row").alias("node"), "n", "pos", "bits",
+             .join(members.filter("row = node").select("row", "n"), "row")
+             .select("token", F.col("row").alias("node"), "n", "pos",
                      F.greatest(F.lit(0), F.col("pos") - F.col("base") + 1).alias("extra")))
     lists = stored(lists, "postings")
     lengths = lists.groupBy("token").agg(F.count("*").alias("length")).filter("length > 1")
@@ -87,11 +91,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, words: int = 5, id_col:
     links = stored(_linked(pairs, base, members, words, percent), "centre-links")
     groups = components(links)
 
-    pairs = stored(_centre_pairs(_open_rows(lists, groups, percent), percent), "more-centre-pairs")
+    pairs = stored(_centre_pairs(_open_rows(lists, groups, members, percent), percent), "more-centre-pairs")
     links = links.unionByName(stored(_linked(pairs, base, members, words, percent), "more-centre-links"))
     groups = components(links)
 
-    rest = stored(_open_pairs(_open_rows(lists, groups, percent), percent), "other-pairs")
+    rest = stored(_open_pairs(_open_rows(lists, groups, members, percent), percent), "other-pairs")
     links = links.unionByName(stored(_linked(rest, base, members, words, percent), "other-links"))
     groups = components(links)
 
@@ -143,7 +147,7 @@ def _linked(pairs: DataFrame, base: DataFrame, members: DataFrame, words: int, p
             .filter(f"100 * common >= {percent} * all").select("a", "b"))
 
 
-def _open_rows(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _open_rows(lists: DataFrame, groups: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Prefix tokens that documents of different components share, with each token's largest component."""
     cost = F.sum(F.when(F.col("extra") == 0, F.col("length") - 1))
     steps = sum((F.col("cost") > s).cast("int") for s in COST_STEPS)
@@ -152,11 +156,12 @@ def _open_rows(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
               .select("node", F.least(steps + 1, need).cast("int").alias("level")))
     rows = (lists.join(levels, "node").filter("extra < level")
             .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            .select("token", "node", "n", "pos", "bits", "level", "root"))
+            .select("token", "node", "n", "pos", "level", "root"))
     roots = rows.groupBy("token", "root").agg(F.count("*").alias("c"))
     main = (roots.groupBy("token").agg(F.max_by("root", F.struct("c", "root")).alias("main"), F.count("*").alias("k"))
             .filter("k > 1").drop("k"))
-    return stored(rows.join(main, "token"), "open-postings")
+    bits = members.select(F.col("row").alias("node"), "bits")
+    return stored(rows.join(main, "token").join(bits, "node"), "open-postings")
 
 
 def _centre_pairs(rows: DataFrame, percent: int) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feedtrends.session import scratch_path
 
@@ -16,6 +17,23 @@ from feedtrends.session import scratch_path
 SLICE_BYTES = 4_000_000
 
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+def result_of(spark: SparkSession, purpose: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, then empty the tables that it stored on the way."""
+    token = _temporary.set([])
+    try:
+        result = build()
+        paths = _temporary.get()
+    finally:
+        _temporary.reset(token)
+    result = stored(result, purpose)
+    for path in paths:
+        spark.range(0).write.mode("overwrite").parquet(path)
+    return result
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 
@@ -23,6 +41,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     until the checkpoint folder is cleared.
     """
     path = scratch_path(df.sparkSession, purpose)
+    if (temporary := _temporary.get()) is not None:
+        temporary.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
