@@ -30,6 +30,9 @@ GROUP_SIZE = 50_000
 MAX_EXCHANGES = 6
 # Words whose ids a worker remembers.
 REMEMBERED = 2_000_000
+# New words encoded in one call, and how the vocabulary writes a space.
+_TOGETHER = 1000
+_SPACE = "\u0120"
 # A space after other white space, and before more of it or the end, may be inside a token.
 _INNER_SPACE = re.compile(r" (?:(?=\s)|\Z)(?<=\s )")
 
@@ -152,18 +155,33 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(model)
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)  # the token starts with a space
+        self.begins[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of words, each with the space before it but for those marked as first ones."""
+        # Words without white space at their ends can be encoded together: each begins with a space's token.
+        plain = [w for w in words if w and w[0] != "\0" and not w[0].isspace() and not w[-1].isspace()]
+        for start in range(0, len(plain), _TOGETHER):
+            some = plain[start:start + _TOGETHER]
+            ids = self._ids([" " + " ".join(some)])[0]
+            at = (4 * np.flatnonzero(self.begins[np.frombuffer(ids, "<u4")])).tolist()
+            if len(at) == len(some):
+                self.known.update(zip(some, map(ids.__getitem__, map(slice, at, [*at[1:], len(ids)])), strict=True))
+        rest = [w for w in words if w not in self.known]
+        self.known.update(zip(rest, self._ids([w[1:] if w[:1] == "\0" else " " + w for w in rest]), strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         cut = [None if "\0" in t or _INNER_SPACE.search(t) else ("\0" + t).split(" ") for t in texts]
-        new = list(set().union(*filter(None, cut)) - self.known.keys())
         # The first word of a text, marked by a zero character, has no space before it.
-        self.known.update(zip(new, self._ids([w[1:] if w[:1] == "\0" else " " + w for w in new]), strict=True))
+        self._learn(set().union(*filter(None, cut)) - self.known.keys())
         known = self.known
         return [b"".join([known[w] for w in words]) if words else self._ids([text])[0]
                 for words, text in zip(cut, texts, strict=True)]
