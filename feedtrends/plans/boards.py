@@ -44,6 +44,20 @@ def _int(node: ast.AST) -> int:
     raise ValueError("not an integer")
 
 
+def _count(node: ast.AST) -> int:
+    n = _int(node)
+    if not -(1 << 63) <= n < 1 << 63:
+        raise ValueError("over 64 bits")
+    return n
+
+
+def _text(node: ast.AST) -> str:
+    """A string with each surrogate pair as the one character it stands for; a lone surrogate is an error."""
+    if not (isinstance(node, ast.Constant) and isinstance(node.value, str)):
+        raise ValueError("not a string")
+    return node.value.encode("utf-16-le", "surrogatepass").decode("utf-16-le")
+
+
 def _timestamp_us(node: ast.AST) -> int:
     if not (isinstance(node, ast.Call) and not node.keywords
             and isinstance(node.func, ast.Attribute) and node.func.attr == "datetime"
@@ -74,12 +88,9 @@ def parse_board_line(line: str) -> tuple[bool, list[tuple[int, str, int, int]]]:
             keys = [f for f in KEY_FIELDS if f in fields]
             if set(fields) != {"timestamp", "count", *keys} or len(keys) != 1:
                 raise ValueError("unexpected fields")
-            key_node = fields[keys[0]]
-            if not (isinstance(key_node, ast.Constant) and isinstance(key_node.value, str)):
-                raise ValueError("key is not a string")
-            entries.append((pos, key_node.value, _timestamp_us(fields["timestamp"]), _int(fields["count"])))
+            entries.append((pos, _text(fields[keys[0]]), _timestamp_us(fields["timestamp"]), _count(fields["count"])))
         return True, entries
-    except (SyntaxError, ValueError, TypeError, OverflowError, RecursionError):
+    except (SyntaxError, ValueError, TypeError, OverflowError, RecursionError, MemoryError):
         return False, []
 
 
