@@ -84,7 +84,7 @@ def parse_created_at(text: Column) -> Column:
             .when(text.rlike(_MAIL_LAYOUT), mail))
 
 
-def _utc_wall_clock(ts: Column) -> Column:
+def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall-clock time of an instant as ``TIMESTAMP_NTZ``, whatever the session zone."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts),
                            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
@@ -92,7 +92,7 @@ def _utc_wall_clock(ts: Column) -> Column:
 
 def local_time_parts(ts: Column, zone: str) -> dict[str, Column]:
     """ISO 8601 text with offset, date and time of ``ts`` in ``zone``."""
-    utc = _utc_wall_clock(ts)
+    utc = utc_wall_clock(ts)
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
     offset_min = F.timestamp_diff("MINUTE", utc, local)
     sign = F.when(offset_min < 0, "-").otherwise("+")

@@ -9,6 +9,7 @@ from feedtrends.functions import text as tx
 from feedtrends.functions import time as tm
 from feedtrends.operators import feed_reports as fr
 from feedtrends.operators import posts as po
+from feedtrends.plans import live_posts
 from feedtrends.session import scratch_path
 from feedtrends.sources.tables import read_feed
 
@@ -110,9 +111,12 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return fr.duplicate_deliveries(_feed(spark, data_dir))
 
 
-def live_posts_after_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One copy per post id, with posts retracted by delete notices removed."""
-    live = fr.live_posts_from(fr.post_and_delete_rows(_feed(spark, data_dir)))
+def live_posts_after_deletes(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the feed into the post table at ``table`` (default: a new one) and return its live posts.
+
+    The table keeps one copy per post id, and the ids that delete notices retracted.
+    """
+    live = live_posts.fold(spark, table or scratch_path(spark, "live-posts"), _feed(spark, data_dir))
     return live.select("post_id", "user_id", "screen_name", "text", "arrived")
 
 
@@ -147,8 +151,8 @@ def render_posts(spark: SparkSession, data_dir: str) -> DataFrame:
                             F.lit("\n"))).otherwise(F.lit(""))
     layouts = {
         "oneline": F.concat(name, F.lit(" "), text),
-        "verbose": F.format_string("-- %s (%s) on %s\n%s\n", name, F.col("msg.user.location"),
-                                   F.col("msg.created_at"), text),
+        "verbose": F.format_string("-- %s (%s) on %s\n%s\n", name, F.coalesce(F.col("msg.user.location"), F.lit("")),
+                                   F.coalesce(F.col("msg.created_at"), F.lit("")), text),
         "json": F.to_json(F.struct(
             F.col("msg.created_at").alias("created_at"), F.col("msg.id").alias("id"), text.alias("text"),
             F.col("msg.user").alias("user"), F.col("msg.entities").alias("entities"))),

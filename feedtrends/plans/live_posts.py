@@ -40,14 +40,8 @@ def current(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, int]:
 
 def _replace_version(df: DataFrame, path: str, version: int) -> None:
     """Write one version partition, replacing what a failed earlier attempt left there."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.withColumn("version", F.lit(version).cast("bigint"))
-         .write.mode("overwrite").partitionBy("version").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.withColumn("version", F.lit(version).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(path))
 
 
 def fold(spark: SparkSession, path: str, records: DataFrame) -> DataFrame:

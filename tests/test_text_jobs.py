@@ -71,3 +71,35 @@ def test_trend_series_regroups_entries(spark, small_dir):
     got = {(r["kind"], r["key"]): [(p["ts"], p["cnt"]) for p in r["points"]]
            for r in boards.trend_series(spark, small_dir).collect()}
     assert got == {k: sorted(v) for k, v in want.items()}
+
+
+def test_history_lines_join_surrogate_pairs_and_refuse_what_does_not_fit():
+    from feedtrends.plans.boards import parse_board_line
+
+    def line(key: str, count: int) -> str:  # a board of one entry, made up for the test
+        return f"[{{'timestamp': datetime.datetime(2026, 1, 1, 0, 0), 'count': {count}, 'hashtag': '{key}'}}]"
+
+    assert parse_board_line(line(r"\ud83d\ude00", 2)) == (True, [(0, chr(0x1F600), 1767225600000000, 2)])
+    assert parse_board_line(line(r"\ud83d", 2)) == (False, [])
+    assert parse_board_line(line("a", 1 << 63)) == (False, [])
+
+
+def test_archive_keeps_old_text_when_the_new_post_has_none(spark):
+    from feedtrends.operators.archive import archive_upsert
+
+    old = spark.createDataFrame([("ann", 1, "old"), ("ann", 2, "old")], "owner string, post_id long, text string")
+    new = spark.createDataFrame([("ann", 1, None), ("ann", 2, "new")], old.schema)
+    assert sorted(map(tuple, archive_upsert(old, new).collect())) == [("ann", 1, "old", False), ("ann", 2, "new", False)]
+
+
+def test_verbose_lines_leave_missing_fields_empty(spark, tmp_path):
+    from feedtrends.jobs.posts import render_posts
+
+    value = '{"id": 7, "text": "hi", "user": {"id": 1, "screen_name": "ann"}}'  # a made-up post without location
+    (spark.sql("SELECT CAST('1' AS BINARY) key, 'feed' topic, 0 partition, 0L offset, "
+               "TIMESTAMP '2026-01-01 00:00:00' timestamp, 0 timestampType")
+     .selectExpr("key", f"CAST('{value}' AS BINARY) value", "topic", "partition", "offset", "timestamp", "timestampType")
+     .write.parquet(str(tmp_path / "feed_records.parquet")))
+    lines = {r["layout"]: r["line"] for r in render_posts(spark, str(tmp_path)).collect()}
+    assert lines["oneline"] == "ann hi"
+    assert lines["verbose"] == "-- ann () on \nhi\n"
