@@ -46,6 +46,15 @@ def feed_ingest_terms(spark: SparkSession, data_dir: str, base: str | None = Non
     return si.read_terms(spark, f"{base}/terms")
 
 
+def stream_feed_republish(spark: SparkSession, data_dir: str, target_topic: str = "feed.republished",
+                          base: str | None = None) -> DataFrame:
+    """Republish the feed continuously, keyed by author; returns the target topic's records."""
+    base = base or scratch_path(spark, "republish-stream")
+    _run([si.start_republish(_feed_stream(spark, data_dir), target_topic, f"{base}/topic", f"{base}/rejects",
+                             f"{base}/checkpoint")])
+    return spark.read.parquet(f"{base}/topic").select("topic", "key", "value")
+
+
 def stream_trend_boards(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Hashtag, word and participant boards emitted by the stream as their windows close."""
     base = base or scratch_path(spark, "trend-boards")
@@ -99,7 +108,8 @@ def stream_running_total(spark: SparkSession, data_dir: str, readings: DataFrame
     """Per-sensor running totals over the reading stream, each total kept as streaming state."""
     base = base or scratch_path(spark, "total-stream")
     source = readings if readings is not None else table_stream(spark, data_dir, "sensor_readings", READING_SCHEMA)
-    deduped = source.withWatermark("ts", "1 hour").dropDuplicatesWithinWatermark(["reading_id"])
+    # The state keeps all reading ids, so no reading is too late to count.
+    deduped = source.dropDuplicates(["reading_id"])
     return _run_to_parquet(running_total_stream(deduped, 0.0), base)
 
 

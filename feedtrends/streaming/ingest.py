@@ -89,10 +89,11 @@ def start_republish(records: DataFrame, target_topic: str, out_path: str, reject
     Oversize and malformed records go to ``reject_path`` with their reason.
     With ``fmt="kafka"`` the options name the brokers; otherwise the target
     topic is a captured-topic dataset under ``out_path``. A retried batch
-    replaces its own output.
+    replaces its own output. Record ids are kept in ``<out_path>-records``, so
+    a record that arrives again in a later batch is not published again.
     """
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = republish_rows(batch).persist()
+        rows = republish_rows(_new_records(batch, f"{out_path}-records", batch_id)).persist()
         good = rows.filter(F.col("reason").isNull())
         out = good.select(F.col("msg_key").alias("key"), "value", F.lit(target_topic).alias("topic"))
         if fmt == "kafka":
