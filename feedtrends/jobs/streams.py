@@ -23,7 +23,10 @@ from feedtrends.sources.topic import ENVELOPE_SCHEMA
 from feedtrends.streaming import boards as sb
 from feedtrends.streaming import ingest as si
 from feedtrends.streaming.sources import READING_SCHEMA, table_stream
-from feedtrends.streaming.stateful import new_since_cursor_stream, running_total_stream, silences_stream
+from feedtrends.streaming.stateful import start_new_since_cursor, start_running_total, start_silences
+
+
+SILENCE_SCHEMA = "topic string, partition int, silent_from timestamp, resumed_at timestamp, gap_seconds double"
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +93,7 @@ def _run_to_parquet(df: DataFrame, base: str) -> DataFrame:
 
 def stream_new_since_cursor(spark: SparkSession, data_dir: str, cursor: str = "2026-03-01 00:00:00",
                             records: DataFrame | None = None, base: str | None = None) -> DataFrame:
-    """The cursor filter over the feed stream, the cursor kept per partition as streaming state."""
+    """The cursor filter over the feed stream, the cursor carried per partition from batch to batch."""
     base = base or scratch_path(spark, "cursor-stream")
     # A repeated record carries the same creation time, which is never
     # strictly later than itself, so repeats need no de-duplication state.
@@ -99,18 +102,19 @@ def stream_new_since_cursor(spark: SparkSession, data_dir: str, cursor: str = "2
                                   "created": parse_created_at(F.col("msg.created_at"))}, distinct=False)
     posts = posts.filter(F.col("created").isNotNull())
     at = datetime.fromisoformat(cursor).replace(tzinfo=timezone.utc)
-    cursor_us = int(at.timestamp()) * 1_000_000
-    return _run_to_parquet(new_since_cursor_stream(posts, cursor_us), base)
+    _run([start_new_since_cursor(posts, F.lit(at), base)])
+    return spark.read.parquet(f"{base}/out").drop("batch_id")
 
 
 def stream_running_total(spark: SparkSession, data_dir: str, readings: DataFrame | None = None,
                          base: str | None = None) -> DataFrame:
-    """Per-sensor running totals over the reading stream, each total kept as streaming state."""
+    """Per-sensor running totals over the reading stream, each total carried from batch to batch."""
     base = base or scratch_path(spark, "total-stream")
     source = readings if readings is not None else table_stream(spark, data_dir, "sensor_readings", READING_SCHEMA)
     # The state keeps all reading ids, so no reading is too late to count.
     deduped = source.dropDuplicates(["reading_id"])
-    return _run_to_parquet(running_total_stream(deduped, 0.0), base)
+    _run([start_running_total(deduped, base)])
+    return spark.read.parquet(f"{base}/out").drop("batch_id")
 
 
 def stream_idle_feeds(spark: SparkSession, data_dir: str, timeout_s: int = 300,
@@ -119,8 +123,8 @@ def stream_idle_feeds(spark: SparkSession, data_dir: str, timeout_s: int = 300,
     base = base or scratch_path(spark, "silence-stream")
     # A repeated record repeats its time: a gap of zero, never reported.
     source = records if records is not None else _feed_stream(spark, data_dir)
-    return _run_to_parquet(silences_stream(source.select("topic", "partition", "offset", "timestamp"),
-                                           timeout_s), base)
+    _run([start_silences(source, timeout_s, base)])
+    return spark.read.schema(SILENCE_SCHEMA).parquet(f"{base}/out").drop("batch_id")
 
 
 def stream_resolve_screen_names(spark: SparkSession, data_dir: str, records: DataFrame | None = None,

@@ -124,7 +124,11 @@ def new_since_cursor(records: DataFrame, cursor: Column) -> DataFrame:
                                    "created": parse_created_at(F.col("msg.created_at"))})
     # The scan reads its input twice (chunk summaries, then rows); a reliable
     # checkpoint of the narrow decoded posts keeps the JSON parse to one pass.
-    posts = posts.filter(F.col("created").isNotNull()).checkpoint()
+    return newer_than_seen(posts.filter(F.col("created").isNotNull()).checkpoint(), cursor)
+
+
+def newer_than_seen(posts: DataFrame, cursor: Column) -> DataFrame:
+    """Of decoded posts, those created after the cursor and after every earlier post of their partition."""
     scanned = chunked_running(posts, ["topic", "partition"],
                               F.floor(F.col("offset") / OFFSET_CHUNK), [F.col("offset")],
                               F.col("created"), "max", "seen_max", exclusive=True)

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtrends.functions.time import MICROS, floor_to
-from feedtrends.operators.joins import broadcast_bounded
 from feedtrends.operators.scans import chunked_running
 
 # Time bucket for splitting one sensor's ordered scan into bounded tasks.
@@ -27,6 +26,11 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     return readings.distinct()
 
 
+def usable_value() -> Column:
+    """The reading's value, null if it is not a number."""
+    return F.when(~F.isnan("value"), F.col("value"))
+
+
 def usable(readings: DataFrame) -> DataFrame:
     """Distinct readings with a usable value."""
     return distinct_readings(readings).filter(F.col("value").isNotNull() & ~F.isnan("value"))
@@ -137,10 +141,10 @@ def quota_violations(readings: DataFrame, bounds: DataFrame, sample_s: int = 30,
     by_name = (rows.select(F.col("sensor").alias("name"), "ts", "value")
                .unionByName(rows.filter(F.col("parent").isNotNull())
                             .select(F.col("parent").alias("name"), "ts", "value")))
-    names = broadcast_bounded(bounds.select(F.col("sensor").alias("name")).distinct())
+    names = bounds.select(F.col("sensor").alias("name")).distinct()
     wanted = by_name.join(names, "name", "left_semi")
     stats = windowed(wanted, "name", sample_s, samples)
-    joined = stats.join(broadcast_bounded(bounds), stats["name"] == bounds["sensor"])
+    joined = stats.join(bounds, stats["name"] == bounds["sensor"])
     broken = F.when(F.col("is_upper"), F.col("mean") > F.col("bound")).otherwise(F.col("mean") < F.col("bound"))
     return joined.filter(broken).select("sensor", "is_upper", "bound", "window_start",
                                         F.col("mean").alias("value"))
@@ -149,9 +153,8 @@ def quota_violations(readings: DataFrame, bounds: DataFrame, sample_s: int = 30,
 def running_total(readings: DataFrame, initial: float = 0.0, chunk_s: int = SENSOR_CHUNK_S) -> DataFrame:
     """Cumulative sum of usable values per sensor in (ts, reading_id) order, from ``initial``."""
     rows = distinct_readings(readings)
-    value = F.when(F.col("value").isNotNull() & ~F.isnan("value"), F.col("value"))
     scanned = chunked_running(rows, ["sensor"], floor_to(F.col("ts"), chunk_s),
-                              [F.col("ts"), F.col("reading_id")], value, "sum", "_sum")
+                              [F.col("ts"), F.col("reading_id")], usable_value(), "sum", "_sum")
     return scanned.select("reading_id", "sensor", "ts", (F.lit(initial) + F.col("_sum")).alias("running_total"))
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from feedtrends.functions.messages import first_hashtag, hashtag_texts
 from feedtrends.functions.text import lower_tokens
 from feedtrends.functions.time import MICROS, ceil_to, floor_to, utc_date
-from feedtrends.operators.joins import broadcast_bounded
 from feedtrends.operators.posts import post_columns
 
 
@@ -99,14 +98,14 @@ def token_rows(records: DataFrame, distinct: bool = True) -> DataFrame:
 def word_terms(records: DataFrame, stop: DataFrame, distinct: bool = True) -> DataFrame:
     """``ts, key``: tokens that are not stop words (``stop`` has one column ``word``)."""
     toks = token_rows(records, distinct)
-    kept = toks.join(broadcast_bounded(stop), toks["token"] == stop["word"], "left_anti")
+    kept = toks.join(stop, toks["token"] == stop["word"], "left_anti")
     return kept.select("ts", F.col("token").alias("key"))
 
 
 def keyword_terms(records: DataFrame, watch: DataFrame, distinct: bool = True) -> DataFrame:
     """``ts, key``: tokens equal to a watch term (``watch`` has one column ``term``)."""
     toks = token_rows(records, distinct)
-    terms = broadcast_bounded(watch.select("term").distinct())
+    terms = watch.select("term").distinct()
     hits = toks.join(terms, toks["token"] == terms["term"], "left_semi")
     return hits.select("ts", F.col("token").alias("key"))
 
@@ -143,7 +142,6 @@ def all_terms(records: DataFrame, stop: DataFrame, watch: DataFrame, distinct: b
               .unionByName(watch.select(F.col("term").alias("word"), F.lit(False).alias("is_stop"),
                                         F.lit(True).alias("is_watch")))
               .groupBy("word").agg(F.max("is_stop").alias("is_stop"), F.max("is_watch").alias("is_watch")))
-    lookup = broadcast_bounded(lookup)
     flagged = terms.join(lookup, (terms["kind"] == "token") & (terms["key"] == lookup["word"]), "left")
     token_kinds = F.filter(F.array(
         F.when(~F.coalesce(F.col("is_stop"), F.lit(False)), F.lit("word")),

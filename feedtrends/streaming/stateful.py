@@ -1,110 +1,85 @@
-"""Keyed state across micro-batches: cursors, running totals and silences.
+"""Ordered scans over a stream: cursors, running totals and silences.
 
-Each operator keeps one small state row per key (a topic partition or a
-sensor) with ``applyInPandasWithState``; a micro-batch's rows of one key
-are processed in order and the state carries over to the next batch and,
-through the checkpoint, across restarts. Rows of a key are taken in
-arrival order: batch by batch, and in the key's order within a batch.
+Every micro-batch runs the same chunked scan as the batch job and starts each
+key (a topic partition or a sensor) from one small row that the batch before
+left. These rows form a table per batch, so a batch that runs again after a
+failure starts from the same values. No task holds all rows of a key. Rows are
+taken in arrival order: batch by batch, and in the key's order within a batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from feedtrends.functions.time import MICROS
-
-CURSOR_OUT = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("post_id", T.LongType()),
-    T.StructField("created_us", T.LongType()),
-])
-TOTAL_OUT = T.StructType([
-    T.StructField("reading_id", T.LongType()), T.StructField("sensor", T.StringType()),
-    T.StructField("ts_us", T.LongType()), T.StructField("running_total", T.DoubleType()),
-])
-SILENCE_OUT = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("from_us", T.LongType()), T.StructField("to_us", T.LongType()),
-])
-
-
-def new_since_cursor_stream(posts: DataFrame, cursor_us: int) -> DataFrame:
+from pyspark.sql.streaming import StreamingQuery
+
+from feedtrends.operators.feed_reports import newer_than_seen
+from feedtrends.operators.metrics import running_total, usable_value
+from feedtrends.operators.topics import silences
+from feedtrends.streaming.sinks import write_batch
+
+PARTITION = ["topic", "partition"]
+
+
+def _start(rows: DataFrame, keys: list[str], carried: Column, merge: Callable[[str], Column],
+           scan: Callable[[DataFrame, DataFrame], DataFrame], base: str) -> StreamingQuery:
+    """Write ``scan(batch, values before it)`` of every batch to ``base/out``.
+
+    ``carried`` is what a batch adds to a key's value, ``merge`` joins it with the value before.
+    """
+    kinds = rows.groupBy(*keys).agg(carried.alias("carried")).schema
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.checkpoint()
+        # Batch numbers have no gaps: the values before this batch are those that the last one wrote.
+        before = (spark.read.schema(kinds).parquet(f"{base}/carried/{batch_id - 1}") if batch_id
+                  else spark.createDataFrame([], kinds))
+        write_batch(scan(batch, before), f"{base}/out", batch_id, [])
+        added = batch.groupBy(*keys).agg(carried.alias("carried"))
+        (before.unionByName(added).groupBy(*keys).agg(merge("carried").alias("carried"))
+         .write.mode("overwrite").parquet(f"{base}/carried/{batch_id}"))
+
+    return (rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/checkpoint")
+            .trigger(availableNow=True).start())
+
+
+def start_new_since_cursor(posts: DataFrame, cursor: Column, base: str) -> StreamingQuery:
     """Posts (``topic, partition, offset, post_id, created``) newer than the cursor and every earlier post.
 
-    State per topic partition: the largest creation time seen so far.
+    Carried per topic partition: the largest creation time so far.
     """
-    def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = state.get[0] if state.exists else cursor_us
-        batch = pd.concat(list(frames)).sort_values("offset")
-        keep = []
-        for created in batch["created_us"]:
-            keep.append(created > seen)
-            seen = max(seen, created)
-        state.update((int(seen),))
-        yield batch[keep][["topic", "partition", "offset", "post_id", "created_us"]]
-
-    rows = posts.select("topic", "partition", "offset", "post_id",
-                        F.unix_micros("created").alias("created_us"))
-    out = rows.groupBy("topic", "partition").applyInPandasWithState(
-        step, CURSOR_OUT, T.StructType([T.StructField("seen_us", T.LongType())]), "append",
-        GroupStateTimeout.NoTimeout)
-    return out.select("topic", "partition", "offset", "post_id",
-                      F.timestamp_micros("created_us").alias("created"))
-
-
-def running_total_stream(readings: DataFrame, initial: float = 0.0) -> DataFrame:
-    """Each reading with its sensor's running total of usable values (state: the total)."""
-    def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total = state.get[0] if state.exists else initial
-        batch = pd.concat(list(frames)).sort_values(["ts_us", "reading_id"])
-        values = batch["value"].where(batch["value"].notna(), 0.0).fillna(0.0)
-        totals = total + values.cumsum()
-        if len(totals):
-            total = float(totals.iloc[-1])
-        state.update((total,))
-        batch = batch.assign(running_total=totals.to_numpy())
-        yield batch[["reading_id", "sensor", "ts_us", "running_total"]]
-
-    rows = readings.select("reading_id", "sensor", F.unix_micros("ts").alias("ts_us"),
-                           F.when(~F.isnan("value"), F.col("value")).alias("value"))
-    out = rows.groupBy("sensor").applyInPandasWithState(
-        step, TOTAL_OUT, T.StructType([T.StructField("total", T.DoubleType())]), "append",
-        GroupStateTimeout.NoTimeout)
-    return out.select("reading_id", "sensor", F.timestamp_micros("ts_us").alias("ts"), "running_total")
-
-
-def silences_stream(records: DataFrame, timeout_s: int) -> DataFrame:
+    def scan(batch: DataFrame, before: DataFrame) -> DataFrame:
+        bar = F.greatest(cursor, F.col("carried"))
+        return newer_than_seen(batch.join(before, PARTITION, "left"), bar)
+
+    rows = posts.select(*PARTITION, "offset", "post_id", "created")
+    return _start(rows, PARTITION, F.max("created"), F.max, scan, base)
+
+
+def start_running_total(readings: DataFrame, base: str, initial: float = 0.0) -> StreamingQuery:
+    """Each reading with its sensor's running total of usable values (carried: the total)."""
+    def scan(batch: DataFrame, before: DataFrame) -> DataFrame:
+        total = F.col("running_total") + F.coalesce("carried", F.lit(0.0))
+        return (running_total(batch, initial).join(before.withColumnRenamed("sensor", "_sensor"),
+                                                   F.col("sensor").eqNullSafe(F.col("_sensor")), "left")
+                .select("reading_id", "sensor", "ts", total.alias("running_total")))
+
+    return _start(readings, ["sensor"], F.sum(usable_value()), F.sum, scan, base)
+
+
+def start_silences(records: DataFrame, timeout_s: int, base: str) -> StreamingQuery:
     """Gaps longer than ``timeout_s`` between a partition's consecutive record times, once they end.
 
-    State per topic partition: the latest record time seen. A record older
-    than that time closes no gap.
+    Carried per topic partition: the latest record time. An older record closes no gap.
     """
-    limit = timeout_s * MICROS
-
-    def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last = state.get[0] if state.exists else None
-        times = sorted(pd.concat(list(frames))["ts_us"].tolist())
-        gaps = []
-        for t in times:
-            if last is not None and t > last:
-                if t - last > limit:
-                    gaps.append((key[0], key[1], last, t))
-                last = t
-            elif last is None:
-                last = t
-        state.update((int(last),))
-        yield pd.DataFrame(gaps, columns=["topic", "partition", "from_us", "to_us"])
-
-    rows = records.select("topic", "partition", F.unix_micros("timestamp").alias("ts_us"))
-    out = rows.groupBy("topic", "partition").applyInPandasWithState(
-        step, SILENCE_OUT, T.StructType([T.StructField("last_us", T.LongType())]), "append",
-        GroupStateTimeout.NoTimeout)
-    return out.select("topic", "partition", F.timestamp_micros("from_us").alias("silent_from"),
-                      F.timestamp_micros("to_us").alias("resumed_at"),
-                      ((F.col("to_us") - F.col("from_us")) / float(MICROS)).alias("gap_seconds"))
+    def scan(batch: DataFrame, before: DataFrame) -> DataFrame:
+        newer = (batch.join(before, PARTITION, "left")
+                 .filter(F.col("carried").isNull() | (F.col("timestamp") > F.col("carried"))).select(batch.columns))
+        last = before.filter("carried is not null").select(*PARTITION, F.lit(-1).cast("long").alias("offset"), F.col("carried").alias("timestamp"))
+        return silences(newer.unionByName(last), timeout_s)
+
+    rows = records.select(*PARTITION, "offset", "timestamp")
+    return _start(rows, PARTITION, F.max("timestamp"), F.max, scan, base)
