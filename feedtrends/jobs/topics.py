@@ -58,16 +58,18 @@ def feed_republish(spark: SparkSession, data_dir: str, target_topic: str = "feed
     Without a Kafka cluster the target topic is a captured-topic dataset
     under the checkpoint root.
     """
-    rows = tp.republish_rows(_feed(spark, data_dir)).cache()
     base = out_path or scratch_path(spark, "republish")
+    # Encoded once into files; topic, rejects and result all come from these.
+    encoded = scratch_path(spark, "republish-encoded")
+    refused = F.when(F.col("reason").isNotNull(), F.col("raw_value"))
+    tp.republish_rows(_feed(spark, data_dir)).withColumn("raw_value", refused).write.parquet(encoded)
+    rows = spark.read.parquet(encoded)
     ok = rows.filter(F.col("reason").isNull())
     tp.publish(ok, target_topic, fmt="parquet", path=f"{base}/topic")
     (rows.filter(F.col("reason").isNotNull())
      .select("src_topic", "src_partition", "src_offset", "reason", F.col("raw_value").alias("value"))
      .write.mode("overwrite").parquet(f"{base}/rejects"))
-    published = ok.select("src_topic", "src_partition", "src_offset", "msg_key", "value")
-    rows.unpersist()
-    return published
+    return ok.select("src_topic", "src_partition", "src_offset", "msg_key", "value")
 
 
 def custom_serde(spark: SparkSession, data_dir: str) -> DataFrame:

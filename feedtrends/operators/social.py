@@ -138,22 +138,18 @@ def follow_redirects(urls: DataFrame, redirects: DataFrame, allowed_hosts: list[
     target was not visited before. Each round joins only the unfinished URLs.
     """
     allowed = [h.lower() for h in allowed_hosts]
-    moves = (redirects.filter(F.col("target").isNotNull())
-             .select(F.col("url").alias("_at"), F.col("target").alias("_next")))
-    state = urls.select("url", F.col("url").alias("current"), F.lit(0).alias("hops"),
-                        F.array(F.col("url")).alias("visited"), F.lit(False).alias("done"))
-    for _ in range(max_hops):
-        # Every round is one join of all chains; finished chains simply stay put.
-        stepped = state.join(moves, state["current"] == moves["_at"], "left")
-        can_move = (~F.col("done") & _host(F.col("current")).isin(allowed) & F.col("_next").isNotNull()
-                    & ~F.array_contains(F.col("visited"), F.col("_next")))
-        state = stepped.select(
-            "url",
-            F.when(can_move, F.col("_next")).otherwise(F.col("current")).alias("current"),
-            F.when(can_move, F.col("hops") + 1).otherwise(F.col("hops")).alias("hops"),
-            F.when(can_move, F.array_append("visited", F.col("_next"))).otherwise(F.col("visited")).alias("visited"),
-            (~can_move).alias("done"))
-    return state.select("url", F.col("current").alias("final_url"), F.col("hops").cast("int"))
+    moves = (redirects.filter(F.col("target").isNotNull() & _host(F.col("url")).isin(allowed))
+             .select(F.col("url").alias("at"), F.col("target").alias("next")))
+    moving = urls.select("url", F.col("url").alias("at"), F.array("url").alias("visited"))
+    reached = moving.select("url", "at", F.lit(0).alias("hops"))
+    for hop in range(1, max_hops + 1):
+        moving = (moving.join(moves, "at").filter(~F.array_contains("visited", F.col("next")))
+                  .select("url", F.col("next").alias("at"), F.array_append("visited", F.col("next")).alias("visited"))
+                  .checkpoint())
+        if moving.isEmpty():
+            break
+        reached = reached.unionByName(moving.select("url", "at", F.lit(hop).alias("hops")))
+    return reached.groupBy("url").agg(F.max_by("at", "hops").alias("final_url"), F.max("hops").alias("hops"))
 
 
 def link_rows(records: DataFrame) -> DataFrame:

@@ -104,9 +104,14 @@ def republish_rows(records: DataFrame) -> DataFrame:
 
 
 def publish(rows: DataFrame, topic: str, fmt: str = "kafka", options: dict[str, str] | None = None,
-            path: str | None = None) -> None:
-    """Write ``msg_key``/``value`` rows to a topic (Kafka) or to a captured-topic dataset."""
-    out = rows.select(F.col("msg_key").alias("key"), "value", F.lit(topic).alias("topic"))
+            path: str | None = None, partition: Column | None = None) -> None:
+    """Write ``msg_key``/``value`` rows to a topic (Kafka) or to a captured-topic dataset.
+
+    ``partition`` names the target partition of each row; without it (or
+    where it is null) the sink's own partitioner decides.
+    """
+    out = rows.select(F.col("msg_key").alias("key"), "value", F.lit(topic).alias("topic"),
+                      *([] if partition is None else [partition.cast("int").alias("partition")]))
     writer = out.write.format(fmt).options(**(options or {}))
     if fmt == "kafka":
         writer.save()

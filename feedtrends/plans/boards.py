@@ -95,7 +95,7 @@ def parse_board_line(line: str) -> tuple[bool, list[tuple[int, str, int, int]]]:
 
 
 @F.pandas_udf(PARSED_TYPE)
-def _parse_lines(lines):
+def _parsed(lines):
     import pandas as pd
     parsed = [parse_board_line(x) if x is not None else (False, []) for x in lines]
     return pd.DataFrame({
@@ -105,6 +105,10 @@ def _parse_lines(lines):
     })
 
 
+# The optimizer copies deterministic functions into filters, which would parse every line twice.
+_parse_lines = _parsed.asNondeterministic()
+
+
 def parse_board_log(board_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Board entries ``file, line_no, position, kind, key, ts, cnt`` and the lines that do not parse."""
     kind = F.regexp_extract(F.col("file"), r"(hashtags|texts|screennames|keywords)\.txt$", 1)

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedtrends.session import scratch_path
+
 RECORD_ID = ["topic", "partition", "offset"]
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
@@ -108,9 +110,11 @@ def replay(records: DataFrame, commits: DataFrame | None = None, whence: str = "
         start = F.coalesce(F.col("committed"), F.col("_first")) + delta
     else:
         raise ValueError(f"unknown whence {whence!r}")
-    starts = bounds.select("topic", "partition", start.alias("_start"))
-    # One row per partition: small next to the records, and joined on the
-    # partition columns the records are already grouped by.
+    # One row per partition. Read back from files, it has a known size, so
+    # Spark sends it to the records and does not shuffle their values.
+    path = scratch_path(records.sparkSession, "replay-starts")
+    bounds.select("topic", "partition", start.alias("_start")).write.parquet(path)
+    starts = records.sparkSession.read.parquet(path)
     joined = records.join(starts, ["topic", "partition"])
     return distinct_records(joined.filter(F.col("offset") >= F.col("_start")).drop("_start"))
 
