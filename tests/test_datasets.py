@@ -57,3 +57,33 @@ def test_latest_child_ties_go_to_smaller_name(spark, small_dir):
             for f in files:
                 os.utime(os.path.join(dirpath, f), (1_700_000_000, 1_700_000_000 if name != "c" else 1_600_000_000))
     assert ds.latest_child(spark, root).endswith("/a")
+
+
+def test_json_lines_to_avro_and_back_keep_bytes(spark):
+    base = scratch_path(spark, "convert-test")
+    every_byte = bytes(range(256))
+    rows = spark.createDataFrame([(1, every_byte), (2, b""), (3, None)], "id long, raw binary")
+    ds.write_avro(rows, f"{base}/avro", "null")
+    ds.avro_to_jsonl(spark, f"{base}/avro", f"{base}/lines")
+    lines = {r["id"]: r["raw"] for r in spark.read.schema("id long, raw string").json(f"{base}/lines").collect()}
+    assert lines == {1: every_byte.decode("latin-1"), 2: "", 3: None}
+    ds.jsonl_to_avro(spark, f"{base}/lines", f"{base}/again")
+    again, _ = ds.read_avro(spark, f"{base}/again")
+    assert {r["id"]: r["raw"] for r in again.collect()} == lines
+
+
+def test_inventory_checksums_follow_content(spark):
+    def inventory(changed: str) -> dict:
+        root = scratch_path(spark, "inventory-test")
+        local = root.removeprefix("file:")
+        for name, text in {"a/x.txt": "one", "a/y.txt": changed, "b/x.txt": "one"}.items():
+            os.makedirs(os.path.dirname(f"{local}/{name}"), exist_ok=True)
+            with open(f"{local}/{name}", "w") as fh:
+                fh.write(text)
+        rows = ds.file_inventory(spark, root, depth=1, checksums=True).collect()
+        return {r["directory"]: (r["files"], r["bytes"], r["checksum"]) for r in rows}
+
+    first, same, other = inventory("two"), inventory("two"), inventory("tow")
+    assert first == same
+    assert {k: v[:2] for k, v in first.items()} == {".": (3, 9), "a": (2, 6), "b": (1, 3)}
+    assert [k for k in sorted(first) if first[k] != other[k]] == [".", "a"]

@@ -103,3 +103,18 @@ def test_verbose_lines_leave_missing_fields_empty(spark, tmp_path):
     lines = {r["layout"]: r["line"] for r in render_posts(spark, str(tmp_path)).collect()}
     assert lines["oneline"] == "ann hi"
     assert lines["verbose"] == "-- ann () on \nhi\n"
+
+
+def test_render_posts_layouts(spark, capture):
+    lines = {}
+    for r in posts.render_posts(spark, capture).collect():
+        lines.setdefault((r["topic"], r["partition"], r["offset"]), {})[r["layout"]] = r["line"]
+    want = _posts(spark, capture)
+    assert lines.keys() == want.keys()
+    for k, post in want.items():
+        user = post.get("user") or {}
+        name, text = user.get("screen_name") or "", _unescape(post["text"])
+        assert lines[k]["oneline"] == f"{name} {text}"
+        assert lines[k]["verbose"] == (f"-- {name} ({user.get('location') or ''}) on {post.get('created_at') or ''}\n"
+                                       f"{text}\n")
+        assert json.loads(lines[k]["json"])["text"] == text
