@@ -70,7 +70,8 @@ def merge_live_posts(live: DataFrame, deleted: DataFrame, records: DataFrame
     pair. Folding batches one by one gives the same table as one run over
     all records, because deleted ids are kept and remove later copies too.
     """
-    rows = post_and_delete_rows(records)
+    # Both results read these rows; the checkpoint keeps it to one decode.
+    rows = post_and_delete_rows(records).checkpoint()
     old_posts = live.select("post_id", F.lit(False).alias("is_delete"), "user_id", "screen_name", "text",
                             "arrived", "topic", "partition", "offset")
     old_deletes = deleted.select("post_id", F.lit(True).alias("is_delete"), *[
