@@ -38,6 +38,8 @@ _SENSITIVE = re.compile("|".join(SENSITIVE), re.ASCII | re.IGNORECASE)
 _SENSITIVE_BYTES = tuple(w.encode() for w in SENSITIVE)
 _REACH = 48
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{12,}")
+# The rest of a name, "=", and the value written directly after it.
+_VALUE = re.compile(r"[A-Za-z0-9+/_.-]{0,%d}=+([A-Za-z0-9+/_.-][A-Za-z0-9+/_.=-]{11,})" % _REACH)
 _AROUND = 256
 
 # Identifiers that are common in source code and configuration.
@@ -48,6 +50,15 @@ IDENTIFIERS = (
     "default public private protected static const string integer boolean container service_account repository "
     "session_id request response timestamp created_at updated_at content-type application/json https://www. .properties "
     "0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+# Long words of prose and their usual parts: letters alone are no sign of a key.
+LONG_WORDS = (
+    "infrastructure responsibility characteristics recommendation administrator organization international "
+    "communication understanding particularly requirements approximately nevertheless relationship established "
+    "opportunities professional immediately significant performance independent circumstances user-friendly "
+    "Zusammenarbeit Geschwindigkeit Verantwortung Einstellungen Benutzerverwaltung Wiederherstellung "
+    "Sicherheitseinstellungen selbstverständlich unterschiedlich Straßenverkehr wissenschaftlichen "
+    "fonctionnement développement établissement renseignements particulièrement gouvernement utilisateurs "
+    "funcionamiento establecimiento responsabilidad administración conocimiento aproximadamente características ")
 
 
 def secret_spans(docs: DataFrame, novelty: float = 0.45, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -55,9 +66,10 @@ def secret_spans(docs: DataFrame, novelty: float = 0.45, id_col: str = "doc_id",
 
     Kinds: ``assign`` (a credential word, ``:`` or ``=`` and a value of 12 or
     more characters), ``access`` (access key ids), ``hex`` (16 or more hex
-    digits) and ``novel``: a token of 12 or more characters with a digit,
-    after a sensitive word and outside the other spans, that adds
-    ``novelty`` or more compressed bytes per character.
+    digits) and ``novel``: a token of 12 or more characters after a
+    sensitive word and outside the other spans that adds ``novelty`` or more
+    compressed bytes per character. A value directly after its name and ``=``
+    is measured without the name.
 
     One row per row of ``docs``, repeated rows included; a null or empty text
     has no spans. Only the id and text columns are read.
@@ -81,7 +93,7 @@ class Novelty:
     """Compressed bytes per character that a part of a text adds to its surroundings."""
 
     def __init__(self) -> None:
-        primed = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        primed = zstandard.ZstdCompressionDict((LONG_WORDS + IDENTIFIERS).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.pack = zstandard.ZstdCompressor(level=9, dict_data=primed, write_content_size=False).compress
 
     def of(self, text: str, start: int, end: int) -> float:
@@ -92,14 +104,25 @@ class Novelty:
 
 def _novel(text: str, known: list[tuple[str, int, int]], least: float, novelty: Novelty) -> list[tuple[str, int, int]]:
     found, done = [], 0
+
+    def measure(*spans: tuple[int, int]) -> None:
+        for start, end in spans:
+            if not any(s < end and start < e for _, s, e in known) and novelty.of(text, start, end) >= least:
+                found.append(("novel", start, end))
+                break
+
     for word in _SENSITIVE.finditer(text):
+        value = _VALUE.match(text, word.end()) if word.end() >= done else None
+        if value:
+            done = value.end()
+            measure(value.span(1))
         for m in _CANDIDATE.finditer(text, max(done, word.end())):
-            if m.start() > word.end() + _REACH:
+            # A sensitive name with its own value gets its turn as the next word.
+            if m.start() > word.end() + _REACH or any(_VALUE.match(text, w.end(), m.end()) for w in _SENSITIVE.finditer(text, *m.span())):
                 break
             done = m.end()
-            if (re.search("[0-9]", m[0]) and not any(s < m.end() and m.start() < e for _, s, e in known)
-                    and novelty.of(text, *m.span()) >= least):
-                found.append(("novel", *m.span()))
+            value = _VALUE.match(text, *m.span())
+            measure(m.span(), *([value.span(1)] if value else []))
     return found
 
 

@@ -134,6 +134,19 @@ def test_random_strings_are_novel_and_names_are_not(spark):
     assert [s["kind"] for s in found[1]] == ["novel"] and found[2] == []
 
 
+def test_values_directly_after_their_names_are_measured(spark):
+    # Made-up credentials.
+    keys = ["hR7xQ2mZk9LpW4sTq8Yv", "hRqxQbmZkvLpWdsTqgYv", "qxvkzjwpyhgbfdqmzrtc"]
+    forms = ["pwd={}", "SECRET_KEY={}", "export AWS_SECRET_ACCESS_KEY={}", "private_key={} # old", "secrets:\nDB_PASSPHRASE={}",
+             "secret_key:{}", "the passphrase is {} for now", "the credential DATABASE_ADMINISTRATION_KEY={}"]
+    rows = [(i, form.format(key), key) for i, (form, key) in enumerate((f, k) for f in forms for k in keys)]
+    rows += [(100 + i, f"the password {word} is here", "") for i, word in enumerate(("infrastructure", "Zusammenarbeit"))]
+    found = {r["id"]: r["spans"] for r in secret_scan.secret_spans(spark.createDataFrame(rows, "doc_id int, text string, key string")).collect()}
+    for i, text, key in rows:
+        assert [s["kind"] for s in found[i]] == ["novel"] * bool(key), text
+        assert all(text[s["start"]:s["end"]].endswith(key) for s in found[i])
+
+
 def test_contexts_reveal_unknown_identifiers(spark):
     # Made-up members; the last number has no known form.
     rows = [(i, f"as agreed member contact user{i}@mail.example for more") for i in range(40)]
