@@ -202,7 +202,7 @@ def shingle_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray
     doc = np.repeat(np.arange(len(texts)), counts)
     hashes = np.zeros(len(x), np.uint64)
     for i in range(words):  # only texts shorter than a shingle use what stands past their end
-        inside = np.zeros(len(x), np.uint64)
+        inside = np.full(len(x), i, np.uint64)
         inside[:len(x[i:])] = np.where(doc[i:] == doc[:len(x[i:])], x[i:], np.uint64(i))
         hashes = hashes * _BASE + inside
     hashes = mixed(hashes)

@@ -81,6 +81,13 @@ def test_near_duplicates_equal_all_comparisons(docs):
           [(i, len(s), least[g]) for (i, _), s, g in zip(rows, sets, group, strict=True)])
 
 
+def test_short_texts_are_linked_wherever_they_stand(spark):
+    rows = [(1, "one two"), (2, " ".join(_words(6, 30))), (3, "four"), (4, "One TWO"), (5, "four"), (6, "one two")]
+    placed = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)  # row 6 is the last of its partition
+    groups = {r["id"]: r["component_id"] for r in ngram_join.near_duplicates(placed).collect()}
+    assert groups == {1: 1, 2: 2, 3: 3, 4: 1, 5: 3, 6: 1}
+
+
 def test_packing_is_gapless_and_near_its_bound(docs):
     rows = packing.packed_sequences(docs).toPandas()
     assert (rows.groupby("sequence_id").length.sum() <= 2048).all()
