@@ -4,13 +4,15 @@ Known forms (addresses, card and phone numbers) are the seeds of a
 bootstrapped extraction. The words around a seed form a lexical pattern.
 Spark scores patterns and the instances that they hold in turns: a pattern is
 as reliable as its instances, an instance as its patterns. Identifiers within
-reliable patterns are reported although they have no known form.
+reliable patterns are reported although they have no known form, and are
+seeds for further patterns until no more become reliable.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,7 +49,7 @@ def personal_spans(docs: DataFrame, confidence: float = 0.8, support: int = 5, i
     Kinds: ``email``, ``ip``, ``card`` (13 to 19 digits with a right check
     digit), ``phone`` and ``context``: identifiers after two words that
     precede known data with ``confidence`` or more, in ``support`` or more
-    different instances.
+    different instances. Identifiers found so count as known data elsewhere.
 
     One row per row of ``docs``, repeated rows included; a null or empty text
     has no spans. ``version`` is the hash of the text, which tells rows with
@@ -69,9 +71,25 @@ def personal_spans(docs: DataFrame, confidence: float = 0.8, support: int = 5, i
 
 
 def _reliable(candidates: DataFrame, confidence: float, support: int) -> DataFrame:
-    """Patterns whose instances are mostly known or found by other reliable patterns."""
+    """Patterns whose instances are mostly known or found by other reliable patterns.
+
+    What reliable patterns hold is known to all others, as long as this makes more of them reliable.
+    """
     edges = stored(candidates.groupBy("pattern", "instance").agg(F.max(F.col("seed").cast("double")).alias("seed")),
                    "patterns")
+    reliable = []
+    while True:
+        reliable.append(stored(_scored(edges, confidence, support), "reliable-patterns"))
+        found = edges.join(reliable[-1], "pattern").select("instance", F.lit(True).alias("found")).distinct()
+        edges = stored(edges.join(reliable[-1], "pattern", "left_anti").join(found, "instance", "left")
+                       .select("pattern", "instance", F.when(F.col("found"), 1.0).otherwise(F.col("seed")).alias("seed"),
+                               (F.col("found").isNotNull() & (F.col("seed") == 0)).alias("new")), "patterns")
+        if edges.filter("new").isEmpty():
+            return reduce(DataFrame.unionByName, reliable)
+
+
+def _scored(edges: DataFrame, confidence: float, support: int) -> DataFrame:
+    """Patterns that the present seeds make reliable."""
     # Only patterns with enough different seeds can become reliable.
     seeded = edges.groupBy("pattern").agg(F.sum("seed").alias("seeds")).filter(F.col("seeds") >= support)
     edges = edges.join(seeded.select("pattern"), "pattern")

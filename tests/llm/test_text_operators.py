@@ -163,6 +163,17 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert found[99] == ["context"] and found[100] == [] and found[101] == [] and found[5] == ["email"]
 
 
+def test_found_identifiers_reveal_further_contexts(spark):
+    # Made-up members; no address ever stands after "badge holder".
+    rows = [f"as agreed member contact user{i}@mail.example for more" for i in range(60)]
+    rows += [f"as agreed member contact M-7733-10{i} for more" for i in range(8)]
+    rows += [f"the badge holder M-7733-10{i} came in" for i in range(8)] + ["the badge holder M-9911-2244 came in"]
+    rows += [f"in invoice number 2026-55{i} we wrote" for i in range(10, 20)]
+    found = {r["id"]: [s["kind"] for s in r["spans"]] for r in personal_data.personal_spans(
+        spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")).collect()}
+    assert found[76] == ["context"] and all(found[i] == [] for i in range(77, 87))
+
+
 def test_quality_counts_equal_plain_counts(docs):
     for r in quality_rules.quality_verdicts(docs).collect():
         text = r["row"]["text"] or ""
