@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +33,7 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 # A token with four digits or more, and the word before it.
-_IDENTIFIER = re.compile(r"(?<![^\x20\x09-\x0D(\"'<])(?=(?:[^\x20\x09-\x0D0-9]*[0-9]){4})[^\x20\x09-\x0D,;)\"'<>]{6,64}")
+_IDENTIFIER = re.compile(r"(?<![^\x20\x09-\x0D(\"'<])(?=(?:[^\x20\x09-\x0D0-9]*[0-9]){4})[^\x20\x09-\x0D,;)\"'<>]{6,}")
 _BEFORE = re.compile(r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+([^\x20\x09-\x0D]+)[\x20\x09-\x0D(\"'<]*\Z")
 
 _CANDIDATES = T.ArrayType(T.StructType([
@@ -157,7 +158,7 @@ def _candidates(text: str, known: list[tuple[str, int, int]]) -> list[dict]:
             i += 1
         if i == len(taken) or taken[i][0] >= end:
             free.append((start, end))
-    return [{"start": s, "end": e, "pattern": p, "instance": text[s:e], "seed": seed}
+    return [{"start": s, "end": e, "pattern": p, "instance": xxhash.xxh3_128_hexdigest(text[s:e]), "seed": seed}
             for spans, seed in ((taken, True), (free, False)) for s, e in spans if (p := _pattern(text, s))]
 
 

@@ -174,6 +174,14 @@ def test_found_identifiers_reveal_further_contexts(spark):
     assert found[76] == ["context"] and all(found[i] == [] for i in range(77, 87))
 
 
+def test_long_identifiers_are_found_to_their_end(spark):
+    # Made-up members and a made-up session token.
+    token = "s-" + "7391ab" * 50
+    rows = [f"as agreed member contact user{i}@mail.example for more" for i in range(40)] + [f"our member contact {token}, he said"]
+    found = personal_data.personal_spans(spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string"))
+    assert [tuple(s) for s in found.filter("id = 40").first()["spans"]] == [("context", 19, 19 + len(token))]
+
+
 def test_quality_counts_equal_plain_counts(docs):
     for r in quality_rules.quality_verdicts(docs).collect():
         text = r["row"]["text"] or ""
