@@ -14,19 +14,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedtrends.llm.texts import hashed_words, mixed, stored, text_slices
+from feedtrends.llm.texts import hashed_words, mixed, text_slices
 
 # Documents of fewer words have no steady distribution and are not compared.
 MIN_WORDS = 50
 COMMON_WORDS = 64
-# A word counts in a slice of text if it makes up at least this share of it.
-_REPORTED_SHARE = 1 / 5000
-MAX_LANGUAGES = 512
 
 _SYMBOLS = b"#*$%&|<>"
 _CLASSES = ("white space", "lower case", "upper case", "digits", "end and pause marks", "symbols", "other marks",
@@ -72,21 +68,16 @@ def quality_verdicts(docs: DataFrame, max_characters: float = 0.09, max_words: f
 
 
 def language_references(docs: DataFrame, text_col: str, lang_col: str) -> dict[str, tuple[np.ndarray, ...]]:
-    """For each language its character-class shares, its common words (sorted hashes) and their shares.
-
-    At most ``MAX_LANGUAGES`` languages with the most words are references.
-    """
-    counts = stored(docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"), F.col(text_col).alias("text"))
+    """For each language its character-class shares, its common words (sorted hashes) and their shares."""
+    counts = (docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"), F.col(text_col).alias("text"))
               .mapInArrow(_histograms, "lang string, kind int, item long, n long")
-              .groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")), "language-counts")
-    languages = (counts.filter("kind = 2").orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
-                 .select(F.col("lang").alias("l"), F.col("n").alias("total")))
+              .groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")))
+    # The other kinds have fewer items than there are common words.
     place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item"))
-    rows = (counts.join(F.broadcast(languages), F.col("lang") == F.col("l")).withColumn("place", place)
-            .filter((F.col("kind") != 1) | (F.col("place") <= COMMON_WORDS)).toPandas())
+    rows = counts.withColumn("place", place).filter(F.col("place") <= COMMON_WORDS).toPandas()
     references = {}
     for lang, own in rows.groupby("lang"):
-        total = max(own["total"].iloc[0], 1)
+        total = max(own[own.kind == 2]["n"].iloc[0], 1)
         classes = np.zeros(len(_CLASSES))
         part = own[own.kind == 0]
         classes[part["item"].to_numpy()] = part["n"]
@@ -98,24 +89,21 @@ def language_references(docs: DataFrame, text_col: str, lang_col: str) -> dict[s
 
 
 def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per language of each slice: counts of character classes (kind 0), of common words (1) and of all words (2)."""
+    """Per language of each slice: counts of character classes (kind 0), of each word (1) and of all words (2)."""
     for batch in batches:
         for rows, texts in text_slices(batch, batch.column("text")):
-            langs = rows.column("lang")
-            out: list[tuple] = []
-            for lang in pc.unique(langs).to_pylist():
-                own = [t for t, l in zip(texts, langs.to_pylist(), strict=True) if l == lang]
-                classes = np.bincount(_CLASS_OF[np.frombuffer(b"".join(own), np.uint8)], minlength=len(_CLASSES))
-                x, counts = hashed_words(own)
+            own: dict[str, list[bytes]] = {}
+            for lang, text in zip(rows.column("lang").to_pylist(), texts, strict=True):
+                own.setdefault(lang, []).append(text)
+            for lang, part in own.items():
+                classes = np.bincount(_CLASS_OF[np.frombuffer(b"".join(part), np.uint8)], minlength=len(_CLASSES))
+                x, _ = hashed_words(part)
                 items, n = np.unique(x, return_counts=True)
-                use = n >= max(2, len(x) * _REPORTED_SHARE)
-                out += [(lang, 0, i, int(c)) for i, c in enumerate(classes)]
-                out += [(lang, 1, int(i), int(c)) for i, c in zip(items[use].view(np.int64), n[use], strict=True)]
-                out.append((lang, 2, 0, int(counts.sum())))
-            columns = list(zip(*out, strict=True))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.int64(), pa.int64()), strict=True)],
-                names=["lang", "kind", "item", "n"])
+                kinds = np.repeat(np.array([0, 1, 2], np.int32), [len(classes), len(items), 1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(kinds), pa.string()), pa.array(kinds),
+                     pa.array(np.r_[np.arange(len(classes)), items.view(np.int64), 0]), pa.array(np.r_[classes, n, len(x)])],
+                    names=["lang", "kind", "item", "n"])
 
 
 def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -201,9 +189,17 @@ def _nearest(langs: pa.Array, known: dict[str, tuple[np.ndarray, ...]], limit: n
     for lang in set(langs.tolist()) & known.keys():
         own = np.flatnonzero(langs == lang)
         far[:, own] = _distances(own, *texts, known[lang])
+    # From here on only the texts in doubt are read, however many languages there are.
+    unsure = np.flatnonzero((texts[-1] >= MIN_WORDS) & (far > limit).any(0))
+    classes, x, doc, counts = texts
+    texts = (classes[unsure], x[np.isin(doc, unsure)], np.repeat(np.arange(len(unsure)), counts[unsure]), counts[unsure])
+    nearest = far[:, unsure]
     for reference in known.values():
-        doubted = np.flatnonzero((texts[-1] >= MIN_WORDS) & (far > limit).any(0))
+        doubted = np.flatnonzero((nearest > limit).any(0))
+        if not len(doubted):
+            break
         other = _distances(doubted, *texts, reference)
-        nearer = (other / limit).max(0) < (far[:, doubted] / limit).max(0)
-        far[:, doubted[nearer]] = other[:, nearer]
+        nearer = (other / limit).max(0) < (nearest[:, doubted] / limit).max(0)
+        nearest[:, doubted[nearer]] = other[:, nearer]
+    far[:, unsure] = nearest
     return far

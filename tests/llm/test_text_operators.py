@@ -192,6 +192,18 @@ def test_quality_counts_equal_plain_counts(docs):
         assert r["base_failed"] == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
 
 
+def test_every_language_is_compared_with_all_of_its_words(spark):
+    # 600 made-up languages of one short document each, whose words occur once.
+    rows = [(i, " ".join(f"{w}{i}" for w in dict.fromkeys(_words(i, 90))), f"l{i}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    references = quality_rules.language_references(docs, "text", "lang")
+    assert len(references) == 600
+    for _, text, lang in rows[::50]:
+        n = len(text.split())
+        assert np.allclose(references[lang][2], np.full(min(n, quality_rules.COMMON_WORDS), 1 / n))
+    assert quality_rules.quality_verdicts(docs).filter("kept").count() == 600
+
+
 def test_only_the_new_shard_gains_rows(spark):
     rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"), F.lit(1).alias("shard"))
     placed = sharding.sharded(rows, sharding.even_tree(18), sharding.even_tree(19)).toPandas()
