@@ -21,10 +21,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    extra = (ngram_join.near_duplicates(docs).filter("id != component_id")
-             .select(F.col("id").alias("doc_id")).distinct())
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """The first document of each group of near duplicates, whether or not ids are null or repeated."""
+    # Texts without words belong to no group and stay.
+    versions = (ngram_join.near_duplicates(docs, with_first=True).filter("n_shingles > 0")
+                .groupBy(F.col("version").alias("_version")).agg(F.first("first").alias("first"), F.count("*").alias("n")))
+    several = stored(versions.filter("not first or n > 1"), "several-copies")
+    rows = docs.withColumn("_version", F.xxhash64("doc_id", "text"))
+    # Rows that repeat both id and text share a version, of which one row stays.
+    repeated = rows.join(several.filter("first"), "_version", "left_semi").dropDuplicates(["_version"])
+    return rows.join(several, "_version", "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +43,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     found = (personal_data.personal_spans(docs).filter(F.size("spans") > 0)
              .select("id", "version", "spans").dropDuplicates(["id", "version"]))
     rows = docs.withColumns({"_version": F.xxhash64("text")})
-    joined = rows.join(found, (F.col("doc_id") == F.col("id")) & (F.col("_version") == F.col("version")), "left")
+    joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("_version") == F.col("version")), "left")
     # The part before each span, its mask, and the rest after the last one; overlapping spans count as one.
     spans = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))

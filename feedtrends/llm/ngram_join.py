@@ -42,7 +42,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, words: int = 5, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+                    text_col: str = "text", with_first: bool = False) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Returns one row per row of ``docs``: ``id``, ``n_shingles`` and
@@ -52,11 +52,15 @@ def near_duplicates(docs: DataFrame, percent: int = 75, words: int = 5, id_col:
     shingle; without words (or null) its set is empty and it has no links.
     Rows without id take part and can get the id of their group. Rows may
     repeat an id or a text. Only the id and text columns are read.
+
+    ``with_first`` adds ``version``, the hash of id and text, and ``first``:
+    whether they are those of the group's first row (smallest id, null last).
     """
-    return result_of(docs.sparkSession, "near-duplicates", lambda: _grouped(docs, percent, words, id_col, text_col))
+    return result_of(docs.sparkSession, "near-duplicates",
+                     lambda: _grouped(docs, percent, words, id_col, text_col, with_first))
 
 
-def _grouped(docs: DataFrame, percent: int, words: int, id_col: str, text_col: str) -> DataFrame:
+def _grouped(docs: DataFrame, percent: int, words: int, id_col: str, text_col: str, with_first: bool) -> DataFrame:
     base = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("key"),
                        F.col(text_col).alias("text"))
     often = (base.mapInArrow(partial(_often, words=words), "token long, n long")
@@ -100,9 +104,11 @@ def _grouped(docs: DataFrame, percent: int, words: int, id_col: str, text_col: s
     groups = components(links)
 
     joined = (members.join(groups.withColumnRenamed("root", "r"), "node", "left")
-              .select("id", "n", F.coalesce("r", "node").alias("root")))
-    least = joined.groupBy("root").agg(F.min("id").alias("component_id"))
-    return joined.join(least, "root").select("id", F.col("n").cast("long").alias("n_shingles"), "component_id")
+              .select("id", "key", "n", F.coalesce("r", "node").alias("root")))
+    least = joined.groupBy("root").agg(F.min("id").alias("component_id"),
+                                       F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("least"))
+    first = [F.col("key").alias("version"), (F.col("key") == F.col("least.key")).alias("first")] if with_first else []
+    return joined.join(least, "root").select("id", F.col("n").cast("long").alias("n_shingles"), "component_id", *first)
 
 
 def _sizes_fit(percent: int) -> str:
