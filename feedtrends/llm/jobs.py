@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtrends.llm import (ngram_join, packing, personal_data, piece_encoding, quality_rules, secret_scan, sharding,
-                            substring_dedup, vector_search, web_archives)
+from feedtrends.llm import (lexical_search, ngram_join, packing, personal_data, piece_encoding, quality_rules, secret_scan,
+                            sharding, substring_dedup, vector_search, web_archives)
 from feedtrends.session import scratch_path
 from feedtrends.sources.tables import read_table
 
@@ -105,3 +105,8 @@ def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of each document's SentencePiece ids, and a digest of the text decoded from them."""
     return (piece_encoding.encoded_texts(read_table(spark, data_dir, "documents"), with_ids=False).drop("ids")
             .withColumnRenamed("id", "doc_id"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
