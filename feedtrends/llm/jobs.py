@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtrends.llm import (lexical_search, ngram_join, packing, personal_data, piece_encoding, quality_rules, secret_scan,
-                            sharding, substring_dedup, vector_search, web_archives)
+from feedtrends.llm import (lexical_search, ngram_join, packing, personal_data, piece_encoding, quality_rules, quality_votes,
+                            secret_scan, sharding, substring_dedup, vector_search, web_archives)
 from feedtrends.session import scratch_path
 from feedtrends.sources.tables import read_table
 
@@ -110,3 +110,12 @@ def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 documents that match each benchmark item best."""
     return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def voted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document, learned from three quarters of the labels; the rest is held out for measuring."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = read_table(spark, data_dir, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scores = quality_votes.quality_scores(docs, quality_votes.fit(docs, labels))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
