@@ -109,3 +109,20 @@ SELECT * FROM s WHERE window_end <= (SELECT max(ts) FROM sensor_readings) - INTE
 """
 
 AVRO_IMPORT_SQL = "SELECT reading_id, sensor, parent, ts, value FROM sensor_readings"
+
+SENSOR_EXPIRY_SQL = """
+WITH r AS (SELECT DISTINCT ON (reading_id) sensor, parent, ts FROM sensor_readings),
+each AS (
+    SELECT sensor, ts FROM r WHERE sensor IS NOT NULL
+    UNION ALL SELECT parent, ts FROM r WHERE parent IS NOT NULL AND parent IS DISTINCT FROM sensor
+), marked AS (
+    SELECT *, ts - lag(ts) OVER (PARTITION BY sensor ORDER BY ts) <= INTERVAL 5 MINUTE AS goes_on FROM each
+), spells AS (
+    SELECT sensor, ts, sum(CASE WHEN goes_on THEN 0 ELSE 1 END) OVER (PARTITION BY sensor ORDER BY ts ROWS UNBOUNDED PRECEDING) AS spell
+    FROM marked
+), ended AS (
+    SELECT sensor, min(ts) AS active_from, max(ts) AS last_ts, count(*) AS readings, max(ts) + INTERVAL 5 MINUTE AS expired_at
+    FROM spells GROUP BY sensor, spell
+)
+SELECT * FROM ended WHERE expired_at <= (SELECT max(ts) FROM sensor_readings) - INTERVAL 15 MINUTE
+"""

@@ -74,21 +74,24 @@ FROM posts WHERE json_type(j, '$.id') IN ('UBIGINT', 'BIGINT')
 GROUP BY 1 HAVING count(*) >= 2
 """
 
-LIVE_POSTS_AFTER_DELETES_SQL = _MSG + """
+LIVE_POSTS_CTE = _MSG + """
 , posts AS (
     SELECT json_extract(j, '$.id')::BIGINT AS post_id, json_extract(j, '$.user.id')::BIGINT AS user_id,
-           json_extract_string(j, '$.user.screen_name') AS screen_name,
-           json_extract_string(j, '$.text') AS text, ts AS arrived, topic, "partition", "offset"
+           json_extract_string(j, '$.user.screen_name') AS screen_name, json_extract_string(j, '$.text') AS text,
+           json_extract(j, '$.in_reply_to_status_id')::BIGINT AS reply_to,
+           json_extract(j, '$.retweeted_status.id')::BIGINT AS retweet_of, ts AS arrived, topic, "partition", "offset"
     FROM typed WHERE message_type = 'post' AND json_type(j, '$.id') IN ('UBIGINT', 'BIGINT')
 ), deleted AS (
     SELECT DISTINCT TRY_CAST(json_extract(j, '$.delete.status.id') AS BIGINT) AS post_id
     FROM typed WHERE message_type <> 'malformed'
+), live AS (
+    SELECT * FROM posts WHERE post_id NOT IN (SELECT post_id FROM deleted WHERE post_id IS NOT NULL)
+    QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY arrived, topic, "partition", "offset") = 1
 )
-SELECT post_id, arg_min(user_id, (arrived, topic, "partition", "offset")) AS user_id,
-       arg_min(screen_name, (arrived, topic, "partition", "offset")) AS screen_name,
-       arg_min(text, (arrived, topic, "partition", "offset")) AS text, min(arrived) AS arrived
-FROM posts WHERE post_id NOT IN (SELECT post_id FROM deleted WHERE post_id IS NOT NULL)
-GROUP BY post_id
+"""
+
+LIVE_POSTS_AFTER_DELETES_SQL = LIVE_POSTS_CTE + """
+SELECT post_id, user_id, screen_name, text, arrived FROM live
 """
 
 MENTION_TRENDS_SQL = POSTS_CTE + r"""

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from feedtrends.functions.text import url_host
 from feedtrends.functions.time import utc_date
 from feedtrends.operators import archive as ar
+from feedtrends.operators import graphs
 from feedtrends.operators import social as so
+from feedtrends.operators.feed_reports import live_post_links
 from feedtrends.operators.posts import post_columns
 from feedtrends.operators.trends import top_k
 from feedtrends.session import scratch_path
@@ -116,3 +118,24 @@ def archive_refresh(spark: SparkSession, data_dir: str, out_path: str | None = N
     ar.archive_totals(merged).write.mode("overwrite").parquet(f"{base}/totals")
     rejects.write.mode("overwrite").parquet(f"{base}/rejects")
     return lines
+
+
+def account_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts of each author, and the retweets, replies and favourites they earned."""
+    # Posts are read as reactions and as their targets: one decode for both.
+    posts = live_post_links(_t(spark, data_dir, "feed_records")).checkpoint()
+    return so.account_engagement(posts, _t(spark, data_dir, "favorites"), _t(spark, data_dir, "accounts"))
+
+
+def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversation that each post belongs to, its depth there and the conversation's size."""
+    posts = live_post_links(_t(spark, data_dir, "feed_records")).select("post_id", "reply_to").checkpoint()
+    return graphs.reply_threads(posts)
+
+
+def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts by the influence of those who retweet them."""
+    posts = post_columns(_t(spark, data_dir, "feed_records"), {
+        "post_id": F.col("msg.id"), "user_id": F.col("msg.user.id"), "rt_user_id": F.col("msg.retweeted_status.user.id")})
+    accounts, retweets = graphs.retweet_links(posts.select("post_id", "user_id", "rt_user_id").checkpoint())
+    return graphs.influence(accounts, retweets)

@@ -1,5 +1,6 @@
 """DuckDB SQL stating the results of the account, follower and archive jobs, used to test them."""
 
+from feedtrends.jobs.posts_sql import LIVE_POSTS_CTE
 from feedtrends.jobs.trends_sql import POSTS_CTE
 
 FOLLOW_TOTALS_SQL = """
@@ -160,3 +161,35 @@ SELECT owner, row_number() OVER (PARTITION BY owner ORDER BY post_id)::BIGINT AS
        post_id::VARCHAR || ' ' || text AS line
 FROM m
 """
+
+ACCOUNT_ENGAGEMENT_SQL = LIVE_POSTS_CTE + """
+, favs AS (SELECT DISTINCT user_id, post_id FROM favorites),
+earned AS (
+    SELECT p.user_id, p.post_id, (SELECT count(*) FROM live r WHERE r.retweet_of = p.post_id) AS retweets,
+           (SELECT count(*) FROM live r WHERE r.reply_to = p.post_id) AS replies,
+           (SELECT count(*) FROM favs f WHERE f.post_id = p.post_id) AS favorites
+    FROM live p WHERE p.user_id IS NOT NULL
+), totals AS (
+    SELECT user_id, count(*) AS posts, sum(retweets)::BIGINT AS retweets, sum(replies)::BIGINT AS replies,
+           sum(favorites)::BIGINT AS favorites FROM earned GROUP BY user_id
+)
+SELECT t.user_id, a.screen_name, t.posts, t.retweets, t.replies, t.favorites
+FROM totals t LEFT JOIN accounts a USING (user_id)
+"""
+
+# Every way up is listed until it ends or would repeat an id.
+REPLY_THREADS_SQL = LIVE_POSTS_CTE.replace("WITH ", "WITH RECURSIVE ", 1) + """
+, up AS (
+    SELECT post_id, [post_id] AS way FROM live
+    UNION ALL
+    SELECT u.post_id, list_append(u.way, p.reply_to) FROM up u JOIN live p ON p.post_id = u.way[-1]
+    WHERE p.reply_to IS NOT NULL AND NOT list_contains(u.way, p.reply_to)
+), whole AS (SELECT post_id, arg_max(way, len(way)) AS way FROM up GROUP BY post_id
+), rooted AS (
+    SELECT w.post_id, w.way, CASE WHEN p.reply_to IS NULL THEN w.way[-1]
+           ELSE list_min(w.way[list_position(w.way, p.reply_to):]) END AS root_id
+    FROM whole w LEFT JOIN live p ON p.post_id = w.way[-1]
+)
+SELECT post_id, root_id, (list_position(way, root_id) - 1)::INTEGER AS depth, count(*) OVER (PARTITION BY root_id) AS thread_posts
+FROM rooted
+"""

@@ -22,6 +22,7 @@ from feedtrends.sources.tables import read_table
 from feedtrends.sources.topic import ENVELOPE_SCHEMA
 from feedtrends.streaming import boards as sb
 from feedtrends.streaming import ingest as si
+from feedtrends.streaming.expiry import expired_spells
 from feedtrends.streaming.sources import READING_SCHEMA, table_stream
 from feedtrends.streaming.stateful import start_new_since_cursor, start_running_total, start_silences
 
@@ -51,11 +52,12 @@ def feed_ingest_terms(spark: SparkSession, data_dir: str, base: str | None = Non
 
 def stream_feed_republish(spark: SparkSession, data_dir: str, target_topic: str = "feed.republished",
                           base: str | None = None) -> DataFrame:
-    """Republish the feed continuously, keyed by author; returns the target topic's records."""
+    """Republish the feed continuously, keyed by author; returns the target topic's records with their sources."""
     base = base or scratch_path(spark, "republish-stream")
     _run([si.start_republish(_feed_stream(spark, data_dir), target_topic, f"{base}/topic", f"{base}/rejects",
                              f"{base}/checkpoint")])
-    return spark.read.parquet(f"{base}/topic").select("topic", "key", "value")
+    return spark.read.parquet(f"{base}/topic").select("src_topic", "src_partition", "src_offset", F.col("key").alias("msg_key"), "value",
+                                                      "partition", "timestamp")
 
 
 def stream_trend_boards(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -127,6 +129,13 @@ def stream_idle_feeds(spark: SparkSession, data_dir: str, timeout_s: int = 300,
     return spark.read.schema(SILENCE_SCHEMA).parquet(f"{base}/out").drop("batch_id")
 
 
+def stream_sensor_expiry(spark: SparkSession, data_dir: str, readings: DataFrame | None = None,
+                         base: str | None = None) -> DataFrame:
+    """Sensors and sensor groups that have been silent for five minutes, whether or not they resume."""
+    source = readings if readings is not None else table_stream(spark, data_dir, "sensor_readings", READING_SCHEMA)
+    return _run_to_parquet(expired_spells(source), base or scratch_path(spark, "expiry-stream"))
+
+
 def stream_resolve_screen_names(spark: SparkSession, data_dir: str, records: DataFrame | None = None,
                                 base: str | None = None) -> DataFrame:
     """Author names filled from the static account directory as posts stream in (stream-static joins)."""

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from feedtrends.functions.time import utc_instant
 from feedtrends.operators import trends as tr
+from feedtrends.plans import term_tables
+from feedtrends.session import scratch_path
 from feedtrends.sources.lexicon import trend_stop_words
 from feedtrends.sources.tables import read_feed, read_table
 
@@ -77,3 +79,30 @@ def feed_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time occurrence counts of every term."""
     return tr.term_totals(feed_terms(spark, data_dir))
+
+
+def hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a hashtag is used over three times as often as in the day before."""
+    feed = _feed(spark, data_dir)
+    first = read_table(spark, data_dir, "feed_records").agg(F.unix_micros(F.min("timestamp"))).first()[0]
+    return tr.hashtag_bursts(tr.hashtag_terms(feed), F.timestamp_micros(F.lit(first).cast("long")))
+
+
+def keyword_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 words most strongly tied to each watch-list keyword."""
+    return tr.keyword_companions(_feed(spark, data_dir), _stop(spark, data_dir), _watch(spark, data_dir))
+
+
+def term_table_sql(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Load the feed week by week into named tables and count each day's terms by SQL over them.
+
+    Without ``database`` the run gets one of its own below the checkpoint root.
+    """
+    own = scratch_path(spark, "terms").rsplit("/", 1)
+    database, location = (database, None) if database else (own[1].replace("-", "_"), "/".join(own))
+    term_tables.create_term_tables(spark, database, location)
+    feed = read_table(spark, data_dir, "feed_records")
+    week = F.date_trunc("week", "timestamp").cast("date").cast("string")
+    for start in sorted(r[0] for r in feed.select(week).distinct().collect()):
+        term_tables.load_terms(database, start, _feed(spark, data_dir).filter(week == start), _stop(spark, data_dir), _watch(spark, data_dir))
+    return term_tables.daily_counts(spark, database)

@@ -121,6 +121,47 @@ SELECT kind, key, count(*) AS cnt, min(ts) AS first_ts, max(ts) AS last_ts
 FROM terms WHERE key IS NOT NULL GROUP BY ALL
 """
 
+TERM_TABLES_SQL = POSTS_CTE + _TERMS + """
+SELECT CASE kind WHEN 'hashtag' THEN 'hashtags' WHEN 'word' THEN 'text' WHEN 'author' THEN 'screennames' ELSE 'keywords' END AS table_name,
+       DATE '1970-01-01' + (epoch_us(ts) // 86400000000)::INTEGER AS day, key AS term, count(*) AS cnt
+FROM terms WHERE key IS NOT NULL GROUP BY ALL
+"""
+
+HASHTAG_BURSTS_SQL = POSTS_CTE + """
+, uses AS (
+    SELECT lower(json_extract_string(j, '$.entities.hashtags[0].text')) AS hashtag, epoch_us(ts) // 3600000000 AS h FROM posts
+), counts AS (SELECT hashtag, h, count(*) AS cnt FROM uses WHERE hashtag IS NOT NULL GROUP BY ALL
+), judged AS (
+    SELECT c.h, c.hashtag, c.cnt, coalesce((SELECT sum(b.cnt) FROM counts b WHERE b.hashtag = c.hashtag AND b.h BETWEEN c.h - 24 AND c.h - 1),
+                                           0)::BIGINT AS prior_cnt
+    FROM counts c WHERE c.cnt >= 5
+)
+SELECT to_timestamp(h * 3600) AS hour_start, hashtag, cnt, prior_cnt FROM judged
+WHERE cnt > 3 * prior_cnt / 24 AND h * 3600000000 >= (SELECT epoch_us(min("timestamp")) FROM feed_records) + 86400000000
+"""
+
+KEYWORD_COMPANIONS_SQL = POSTS_CTE + """
+, seen AS (SELECT DISTINCT topic, "partition", "offset", token FROM toks),
+words AS (SELECT * FROM seen WHERE token NOT IN (SELECT word FROM stop)),
+keywords AS (SELECT * FROM seen WHERE token IN (SELECT term FROM watch)),
+pairs AS (
+    SELECT k.token AS keyword, w.token AS word, count(*) AS cnt
+    FROM keywords k JOIN words w USING (topic, "partition", "offset") WHERE k.token <> w.token GROUP BY ALL
+), sizes AS (
+    SELECT keyword, word, cnt, (SELECT count(*) FROM posts)::DOUBLE AS n, cnt::DOUBLE AS ab,
+           (SELECT count(*) FROM keywords k WHERE k.token = keyword)::DOUBLE AS a,
+           (SELECT count(*) FROM words w WHERE w.token = word)::DOUBLE AS b
+    FROM pairs
+), parts AS (
+    SELECT *, unnest([ab, a - ab, b - ab, n - a - b + ab]) AS o, unnest([a * b, a * (n - b), (n - a) * b, (n - a) * (n - b)]) / n AS e
+    FROM sizes WHERE ab * n > a * b
+), scores AS (
+    SELECT keyword, word, cnt, 2 * sum(CASE WHEN o > 0 THEN o * ln(o / e) ELSE 0 END) AS score FROM parts GROUP BY ALL
+)
+SELECT keyword, word, cnt, score, (row_number() OVER (PARTITION BY keyword ORDER BY round(score, 9) DESC, word))::INTEGER AS rank
+FROM scores QUALIFY rank <= 10
+"""
+
 STOP_WORD_LEXICON_SQL = r"""
 SELECT DISTINCT lang, w AS word FROM (
     SELECT lang, lower(regexp_replace(replace(word, chr(65279), ''),

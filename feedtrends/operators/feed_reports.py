@@ -32,35 +32,44 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
             .filter(F.col("deliveries") >= 2))
 
 
-def post_and_delete_rows(records: DataFrame) -> DataFrame:
-    """One row per distinct record that is a post with an id or a delete notice naming an id.
+def post_and_delete_rows(records: DataFrame, fields: dict[str, Column] | None = None) -> DataFrame:
+    """One row per distinct record and post id that it brings (``is_delete`` false) or deletes (true).
 
-    Columns: ``post_id`` (the post's id, or the id a notice deletes),
-    ``is_delete``, and for posts ``user_id, screen_name, text, arrived,
-    topic, partition, offset``.
+    A record that is a post and also carries a delete notice gives both rows.
+    Besides ``post_id``, rows have the record's id and time (``arrived``), and
+    posts the given ``fields`` of ``msg``: author and text by default.
     """
-    dec = decoded(records)
-    deleted = deleted_post_id()
-    rows = dec.select(
-        *RECORD_ID, F.col("timestamp").alias("arrived"),
-        F.when(is_post(), F.col("msg.id")).otherwise(deleted).alias("post_id"),
-        (~is_post() & deleted.isNotNull()).alias("is_delete"),
-        F.when(is_post(), F.col("msg.user.id")).alias("user_id"),
-        F.when(is_post(), F.col("msg.user.screen_name")).alias("screen_name"),
-        F.when(is_post(), F.col("msg.text")).alias("text"))
-    return distinct_records(rows.filter(F.col("post_id").isNotNull()))
+    fields = fields or {"user_id": F.col("msg.user.id"), "screen_name": F.col("msg.user.screen_name"), "text": F.col("msg.text")}
+
+    def entry(applies: Column, post_id: Column, is_delete: bool) -> Column:
+        return F.when(applies & post_id.isNotNull(), F.struct(post_id.alias("post_id"), F.lit(is_delete).alias("is_delete")))
+
+    brings = F.array_compact(F.array(entry(is_post(), F.col("msg.id"), False),
+                                     entry(F.col("msg").isNotNull(), deleted_post_id(), True)))
+    rows = decoded(records).select(*RECORD_ID, F.col("timestamp").alias("arrived"), F.inline(brings),
+                                   *[value.alias(name) for name, value in fields.items()])
+    own = [F.when(~F.col("is_delete"), F.col(name)).alias(name) for name in fields]
+    return distinct_records(rows.select(*RECORD_ID, "arrived", "post_id", "is_delete", *own))
 
 
 def live_posts_from(rows: DataFrame) -> DataFrame:
     """Fold post and delete rows into live posts: first copy of each id, ids with a delete removed."""
     order = F.struct("arrived", "topic", "partition", "offset")
-    post = F.struct("user_id", "screen_name", "text", "arrived", "topic", "partition", "offset")
+    fields = [c for c in rows.columns if c not in ("post_id", "is_delete", "arrived", *RECORD_ID)]
+    post = F.struct(*fields, "arrived", *RECORD_ID)
     folded = rows.groupBy("post_id").agg(
         F.min_by(F.when(~F.col("is_delete"), post), F.when(~F.col("is_delete"), order)).alias("p"),
         F.max("is_delete").alias("deleted"))
     return folded.filter(~F.col("deleted") & F.col("p").isNotNull()).select("post_id", "p.*")
 
 
+def live_post_links(records: DataFrame) -> DataFrame:
+    """Live posts with their author and the posts that they answer or repeat: ``post_id, user_id, reply_to, retweet_of``."""
+    fields = {"user_id": F.col("msg.user.id"), "reply_to": F.col("msg.in_reply_to_status_id"),
+              "retweet_of": F.col("msg.retweeted_status.id")}
+    return live_posts_from(post_and_delete_rows(records, fields)).select("post_id", *fields)
+
+
 def merge_live_posts(live: DataFrame, deleted: DataFrame, records: DataFrame
                      ) -> tuple[DataFrame, DataFrame]:
     """Fold new records into a live-post table and its set of deleted ids.

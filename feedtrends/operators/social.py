@@ -169,3 +169,24 @@ def expand_links(records: DataFrame, redirects: DataFrame, allowed_hosts: list[s
     resolved = follow_redirects(links.select("url").distinct(), redirects, allowed_hosts)
     return links.join(resolved, "url", "left").select(
         "topic", "partition", "offset", "timestamp", F.col("position").cast("int"), "url", "final_url", "hops")
+
+
+def account_engagement(posts: DataFrame, favorites: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Posts of each author and the retweets, replies and favourites that they earned.
+
+    ``posts`` has ``post_id, user_id, reply_to, retweet_of``, one row per post.
+    Reactions are first counted for each target post, which takes much-liked
+    posts apart before the shuffle, and then credited to its author.
+    """
+    kinds = ["retweets", "replies", "favorites"]
+
+    def reactions(rows: DataFrame, target: str, kind: str) -> DataFrame:
+        return (rows.filter(F.col(target).isNotNull())
+                .select(F.col(target).alias("post_id"), *[F.lit(int(k == kind)).cast("long").alias(k) for k in kinds]))
+
+    earned = (reactions(posts, "retweet_of", "retweets").unionByName(reactions(posts, "reply_to", "replies"))
+              .unionByName(reactions(favorites.select("user_id", "post_id").distinct(), "post_id", "favorites"))
+              .groupBy("post_id").agg(*[F.sum(k).alias(k) for k in kinds]))
+    totals = (posts.filter("user_id is not null").select("post_id", "user_id").join(earned, "post_id", "left")
+              .groupBy("user_id").agg(F.count("*").alias("posts"), *[F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in kinds]))
+    return totals.join(accounts.select("user_id", "screen_name"), "user_id", "left").select("user_id", "screen_name", "posts", *kinds)

@@ -88,14 +88,18 @@ def republish_rows(records: DataFrame) -> DataFrame:
 
     The value is re-encoded as compact JSON of the same object (through a
     variant, so unknown fields survive); the key is the author id as ASCII.
+    Objects that a variant cannot hold, with a repeated name or a number
+    beyond 64-bit floats, keep their text.
     """
-    recs = distinct_records(records.select(*RECORD_ID, "value"))
+    recs = distinct_records(records.select(*RECORD_ID, "timestamp", "value"))
     dec = with_messages(recs)
-    variant = F.try_parse_json(value_text(F.col("value")))
-    compact = F.when(F.col("msg").isNotNull(), F.to_json(variant))
+    text = value_text(F.col("value"))
+    encoded = F.to_json(F.try_parse_json(text))
+    too_large = encoded.contains('Infinity"') & ~text.contains('Infinity"')
+    compact = F.when(F.col("msg").isNotNull(), F.when(too_large, text).otherwise(F.coalesce(encoded, text)))
     msg_key = F.col("msg.user.id").cast("string").cast("binary")
     staged = dec.select(F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
-                        F.col("offset").alias("src_offset"), msg_key.alias("msg_key"),
+                        F.col("offset").alias("src_offset"), "timestamp", msg_key.alias("msg_key"),
                         F.col("value").alias("raw_value"), compact.cast("binary").alias("value"))
     size = record_size(F.col("msg_key"), F.col("value")) + RECORD_OVERHEAD_BYTES
     reason = (F.when(F.col("value").isNull(), "malformed")
@@ -103,6 +107,13 @@ def republish_rows(records: DataFrame) -> DataFrame:
     return staged.withColumn("reason", reason)
 
 
+def target_partition(partitions: int) -> Column:
+    """The partition of a republished record: one for each key, spread by source position without a key."""
+    spread = F.when(F.col("msg_key").isNotNull(), F.xxhash64("msg_key")).otherwise(
+        F.xxhash64("src_topic", "src_partition", "src_offset"))
+    return F.pmod(spread, F.lit(partitions)).cast("int")
+
+
 def publish(rows: DataFrame, topic: str, fmt: str = "kafka", options: dict[str, str] | None = None,
             path: str | None = None, partition: Column | None = None) -> None:
     """Write ``msg_key``/``value`` rows to a topic (Kafka) or to a captured-topic dataset.

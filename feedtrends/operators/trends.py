@@ -156,6 +156,54 @@ def term_totals(terms: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("cnt"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
+def hashtag_bursts(uses: DataFrame, first_ts: Column, factor: int = 3, least: int = 5, baseline_h: int = 24) -> DataFrame:
+    """Hours in which a key occurs at least ``least`` times and over ``factor`` times its hourly mean before.
+
+    The mean covers the ``baseline_h`` hours before the hour, those without
+    any use included. Hours that start less than that after ``first_ts``, the
+    start of the feed, are not judged.
+    """
+    hour = F.floor(F.unix_micros("ts") / F.lit(3600 * MICROS)).cast("long")
+    counts = uses.groupBy(F.col("key").alias("hashtag"), hour.alias("hour")).agg(F.count(F.lit(1)).alias("cnt"))
+    before = Window.partitionBy("hashtag").orderBy("hour").rangeBetween(-baseline_h, -1)
+    start = F.col("hour") * (3600 * MICROS)
+    return (counts.withColumn("prior_cnt", F.coalesce(F.sum("cnt").over(before), F.lit(0)))
+            .filter((F.col("cnt") >= least) & (F.col("cnt") * baseline_h > F.col("prior_cnt") * factor)
+                    & (start >= F.unix_micros(first_ts) + baseline_h * 3600 * MICROS))
+            .select(F.timestamp_micros(start).alias("hour_start"), "hashtag", "cnt", "prior_cnt"))
+
+
+def keyword_companions(records: DataFrame, stop: DataFrame, watch: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words most strongly tied to each watch term by the log-likelihood ratio of sharing a post.
+
+    Only posts that hold a watch term pair it with their other words, so the
+    pairs grow with the length of those posts. Words count once per post.
+    """
+    tokens = F.array_distinct(lower_tokens(F.col("msg.text")))
+    # Three counts read the posts; the checkpoint keeps it to one decode.
+    posts = post_columns(records, {"tokens": tokens}).select("tokens").checkpoint()
+    n = posts.count()
+
+    def words(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("word", F.explode("tokens")).join(stop.select("word"), "word", "left_anti")
+
+    terms = watch.select(F.col("term").alias("keyword")).distinct()
+    with_keyword = posts.select("tokens", F.explode("tokens").alias("keyword")).join(terms, "keyword", "left_semi")
+    pairs = words(with_keyword).filter("word != keyword").groupBy("keyword", "word").agg(F.count("*").alias("cnt"))
+    totals = words(posts).groupBy("word").agg(F.count("*").alias("word_posts"))
+    keyword_totals = with_keyword.groupBy("keyword").agg(F.count("*").alias("keyword_posts"))
+    rows = pairs.join(totals, "word").join(keyword_totals, "keyword")
+
+    both, a, b = (F.col(c).cast("double") for c in ("cnt", "keyword_posts", "word_posts"))
+
+    def part(seen: Column, own: Column, other: Column) -> Column:
+        return F.when(seen > 0, seen * F.ln(seen * n / (own * other))).otherwise(0.0)
+
+    score = 2 * (part(both, a, b) + part(a - both, a, n - b) + part(b - both, n - a, b) + part(n - a - b + both, n - a, n - b))
+    scored = rows.filter(both * n > a * b).select("keyword", "word", "cnt", score.alias("score"))
+    return top_k(scored, ["keyword"], "word", k, cnt_col="score")
+
+
 # ---------------------------------------------------------------- keyword reports
 
 def keyword_daily_sample(keywords: DataFrame, k: int = 6) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedtrends.functions.messages import with_messages
 from feedtrends.functions.time import utc_date
-from feedtrends.operators.topics import republish_rows
+from feedtrends.operators.topics import republish_rows, target_partition
 from feedtrends.operators.trends import all_terms
 from feedtrends.sources.topic import RECORD_ID
 from feedtrends.streaming.sinks import write_batch
@@ -83,21 +83,29 @@ def register_term_views(spark, table_path: str, name: str = "terms") -> None:
 
 def start_republish(records: DataFrame, target_topic: str, out_path: str, reject_path: str,
                     checkpoint: str, fmt: str = "parquet", options: dict[str, str] | None = None,
-                    trigger: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, partitions: int = 64) -> StreamingQuery:
     """Continuously re-encode a feed stream and publish it keyed by author.
 
+    All records of an author go to one of the target topic's ``partitions``
+    and keep their source position and timestamp: as columns of a captured
+    topic, as headers on Kafka, whose sink sets times of its own.
+
     Oversize and malformed records go to ``reject_path`` with their reason.
     With ``fmt="kafka"`` the options name the brokers; otherwise the target
     topic is a captured-topic dataset under ``out_path``. A retried batch
     replaces its own output. Record ids are kept in ``<out_path>-records``, so
-    a record that arrives again in a later batch is not published again.
+    a record that arrives again in a later batch is not published again. Kafka
+    takes what a failed batch had sent before its retry a second time.
     """
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         rows = republish_rows(_new_records(batch, f"{out_path}-records", batch_id)).persist()
         good = rows.filter(F.col("reason").isNull())
-        out = good.select(F.col("msg_key").alias("key"), "value", F.lit(target_topic).alias("topic"))
+        source = ["src_topic", "src_partition", "src_offset", "timestamp"]
+        out = good.select(F.col("msg_key").alias("key"), "value", F.lit(target_topic).alias("topic"),
+                          target_partition(partitions).alias("partition"), *source)
         if fmt == "kafka":
-            out.write.format("kafka").options(**(options or {})).save()
+            headers = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value")) for c in source])
+            out.withColumn("headers", headers).drop(*source).write.format("kafka").options(**(options or {})).save()
         else:
             write_batch(out, out_path, batch_id, ["topic"], fmt)
         write_batch(rows.filter(F.col("reason").isNotNull()).select(

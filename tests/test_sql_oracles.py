@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from feedtrends.jobs import (boards, datasets, metrics, metrics_sql, posts, posts_sql, social, social_sql, streams,
-                             topics, topics_sql, trends_sql)
+                             topics, topics_sql, trends, trends_sql)
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -65,6 +65,12 @@ CASES = [
     (streams.stream_running_total, metrics_sql.RUNNING_TOTAL_SQL),
     (streams.stream_resolve_screen_names, social_sql.RESOLVE_SCREEN_NAMES_SQL),
     (streams.feed_ingest_terms, trends_sql.FEED_INGEST_TERMS_SQL),
+    (streams.stream_sensor_expiry, metrics_sql.SENSOR_EXPIRY_SQL),
+    (trends.term_table_sql, trends_sql.TERM_TABLES_SQL),
+    (trends.hashtag_bursts, trends_sql.HASHTAG_BURSTS_SQL),
+    (trends.keyword_companions, trends_sql.KEYWORD_COMPANIONS_SQL),
+    (social.account_engagement, social_sql.ACCOUNT_ENGAGEMENT_SQL),
+    (social.reply_threads, social_sql.REPLY_THREADS_SQL),
     (datasets.avro_export, datasets.ACCOUNTS_ROUND_TRIP_SQL),
     (datasets.delimited_records, datasets.ARCHIVE_LINE_RECORDS_SQL),
 ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -51,3 +53,28 @@ def test_running_total_stream(spark, small_dir):
     w = {r["reading_id"]: r["running_total"] for r in want.collect()}
     assert g.keys() == w.keys()
     assert all(abs(g[k] - w[k]) <= 1e-9 * max(1.0, abs(w[k])) or g[k] == w[k] for k in w)
+
+
+def test_silent_sensors_are_reported_while_the_stream_goes_on(spark):
+    base = scratch_path(spark, "expiry-test")
+
+    def at(minutes, micros=0):
+        return datetime(2026, 3, 1) + timedelta(minutes=minutes, microseconds=micros)
+
+    # Sensor a rests twice and never comes back; b reports on and drives the clock; the copy of reading 2 comes late.
+    parts = [[(1, "a", "all", at(0), 1.0), (2, "a", "all", at(5), None), (3, "a", "all", at(10, 1), 1.0), (4, "b", None, at(12), 1.0)],
+             [(5, "b", None, at(33), 1.0), (2, "a", "all", at(5), None), (6, "a", "a", at(20), 2.0)],
+             [(7, "b", None, at(40), 1.0), (8, "b", None, at(45), 1.0)]]
+    got = []
+    for i, rows in enumerate(parts):
+        spark.createDataFrame(rows, READING_SCHEMA).coalesce(1).write.parquet(f"{base}/in/{i}")
+        stream = (spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", True).parquet(f"{base}/in"))
+        out = streams.stream_sensor_expiry(spark, "", readings=stream, base=base)
+        got.append({(r["sensor"], r["active_from"], r["last_ts"], r["readings"], r["expired_at"]) for r in out.collect()})
+        assert out.count() == len(got[-1])
+    first = {(s, at(0), at(5), 2, at(10)) for s in ("a", "all")} | {(s, at(10, 1), at(10, 1), 1, at(15, 1)) for s in ("a", "all")}
+    assert got[0] == set()
+    assert got[1] == first | {("b", at(12), at(12), 1, at(17))}
+    # The clock stands exactly at the end of the last spell of a, and that end counts.
+    assert got[2] == got[1] | {("a", at(20), at(20), 1, at(25))}
