@@ -32,8 +32,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-# A token with four digits or more, and the word before it.
-_IDENTIFIER = re.compile(r"(?<![^\x20\x09-\x0D(\"'<])(?=(?:[^\x20\x09-\x0D0-9]*[0-9]){4})[^\x20\x09-\x0D,;)\"'<>]{6,}")
+# A token that is an identifier if it has four digits or more, and the words before it.
+_TOKEN = re.compile(r"(?<![^\x20\x09-\x0D(\"'<])[^\x20\x09-\x0D,;)\"'<>]{6,}")
 _BEFORE = re.compile(r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+([^\x20\x09-\x0D]+)[\x20\x09-\x0D(\"'<]*\Z")
 
 _CANDIDATES = T.ArrayType(T.StructType([
@@ -151,7 +151,7 @@ def _pattern(text: str, start: int) -> str | None:
 
 def _candidates(text: str, known: list[tuple[str, int, int]]) -> list[dict]:
     taken = sorted((s, e) for _, s, e in known)
-    rest = [m.span() for m in _IDENTIFIER.finditer(text)] if _DIGIT.search(text) else []
+    rest = [m.span() for m in _TOKEN.finditer(text) if len(_DIGIT.findall(m[0])) >= 4] if _DIGIT.search(text) else []
     free, i = [], 0
     for start, end in rest:
         while i < len(taken) and taken[i][1] <= start:

@@ -9,8 +9,10 @@ words cost few bytes there, random keys cost nearly all of theirs.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -104,10 +106,14 @@ class Novelty:
 
 def _novel(text: str, known: list[tuple[str, int, int]], least: float, novelty: Novelty) -> list[tuple[str, int, int]]:
     found, done = [], 0
+    taken = sorted((s, e) for _, s, e in known)
+    starts, furthest = [s for s, _ in taken], list(accumulate((e for _, e in taken), max))
+    candidates, at = [m.span() for m in _CANDIDATE.finditer(text)], 0
 
     def measure(*spans: tuple[int, int]) -> None:
         for start, end in spans:
-            if not any(s < end and start < e for _, s, e in known) and novelty.of(text, start, end) >= least:
+            before = bisect_left(starts, end)
+            if not (before and furthest[before - 1] > start) and novelty.of(text, start, end) >= least:
                 found.append(("novel", start, end))
                 break
 
@@ -116,13 +122,15 @@ def _novel(text: str, known: list[tuple[str, int, int]], least: float, novelty:
         if value:
             done = value.end()
             measure(value.span(1))
-        for m in _CANDIDATE.finditer(text, max(done, word.end())):
-            # A sensitive name with its own value gets its turn as the next word.
-            if m.start() > word.end() + _REACH or any(_VALUE.match(text, w.end(), m.end()) for w in _SENSITIVE.finditer(text, *m.span())):
-                break
-            done = m.end()
-            value = _VALUE.match(text, *m.span())
-            measure(m.span(), *([value.span(1)] if value else []))
+        while at < len(candidates) and candidates[at][0] < max(done, word.end()):
+            at += 1
+        # A sensitive name with its own value gets its turn as the next word.
+        while at < len(candidates) and candidates[at][0] <= word.end() + _REACH and not any(
+                _VALUE.match(text, w.end(), candidates[at][1]) for w in _SENSITIVE.finditer(text, *candidates[at])):
+            done = candidates[at][1]
+            value = _VALUE.match(text, *candidates[at])
+            measure(candidates[at], *([value.span(1)] if value else []))
+            at += 1
     return found
 
 
