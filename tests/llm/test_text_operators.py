@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -218,3 +219,13 @@ def test_empty_tables_give_empty_results(docs):
                    quality_rules.quality_verdicts(none), secret_scan.secret_spans(none), personal_data.personal_spans(none),
                    piece_encoding.encoded_texts(none), sharding.sharded(none, sharding.even_tree(4), sharding.even_tree(5))):
         assert result.count() == 0
+
+
+def test_long_texts_take_time_in_proportion():
+    # Made-up texts in which every place could start a search to the end.
+    began = time.monotonic()
+    for text in ("the token was " * 70_000, "token=" * 170_000, "password: Zx9q8w7e6r5t4y3u " * 37_000):
+        secret_scan._novel(text, secret_scan.known_forms(text, text.lower().encode()), 0.45, secret_scan.Novelty())
+    for text in ("1" + '"' * 1_000_000, "(1" * 500_000, "@a" * 500_000):
+        personal_data._candidates(text, personal_data.known_forms(text))
+    assert time.monotonic() - began < 30
