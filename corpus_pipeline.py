@@ -24,12 +24,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """The first document of each group of near duplicates, whether or not ids are null or repeated."""
     # Texts without words belong to no group and stay.
     versions = (ngram_join.near_duplicates(docs, with_first=True).filter("n_shingles > 0")
-                .groupBy(F.col("version").alias("_version")).agg(F.first("first").alias("first"), F.count("*").alias("n")))
+                .groupBy("version").agg(F.first("first").alias("first"), F.count("*").alias("n")))
     several = stored(versions.filter("not first or n > 1"), "several-copies")
-    rows = docs.withColumn("_version", F.xxhash64("doc_id", "text"))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("version"))
     # Rows that repeat both id and text share a version, of which one row stays.
-    repeated = rows.join(several.filter("first"), "_version", "left_semi").dropDuplicates(["_version"])
-    return rows.join(several, "_version", "left_anti").unionByName(repeated).select(docs.columns)
+    repeated = rows.join(several.filter("first"), "version", "left_semi").dropDuplicates(["version"])
+    return rows.join(several, "version", "left_anti").unionByName(repeated).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +42,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Documents with ``<kind>`` in place of personal data."""
     found = (personal_data.personal_spans(docs).filter(F.size("spans") > 0)
              .select("id", "version", "spans").dropDuplicates(["id", "version"]))
-    rows = docs.withColumns({"_version": F.xxhash64("text")})
-    joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("_version") == F.col("version")), "left")
+    # Rows travel whole, so their columns may have any names.
+    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"), F.xxhash64("text").alias("row_version"))
+    joined = rows.join(found, F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("row_version") == F.col("version")), "left")
     # The part before each span, its mask, and the rest after the last one; overlapping spans count as one.
     spans = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
@@ -56,8 +57,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     masked = F.aggregate(spans, start, mask, lambda d: F.concat(
         d["text"], F.substring("text", (d["at"] + 1).cast("int"), F.length("text"))))
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(masked)
-    return (joined.withColumn("text", text)
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    return joined.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
