@@ -30,14 +30,8 @@ def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_snapshot_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """All four standing boards written to one history table and read back."""
-    boards = {
-        "hashtags": tj.trending_hashtags(spark, data_dir).withColumnRenamed("hashtag", "key"),
-        "words": tj.trending_words(spark, data_dir).withColumnRenamed("word", "key"),
-        "participants": tj.top_participants(spark, data_dir).withColumnRenamed("screen_name", "key"),
-        "keywords": tj.keyword_daily_sample(spark, data_dir).withColumnRenamed("keyword", "key"),
-    }
     target = path or scratch_path(spark, "board-history")
-    bp.write_history(bp.snapshot_history(boards), target)
+    bp.write_history(bp.snapshot_history(tj.standing_boards(spark, data_dir)), target)
     return bp.read_history(spark, target)
 
 

@@ -10,11 +10,13 @@ from feedtrends.functions.time import utc_date
 from feedtrends.operators import archive as ar
 from feedtrends.operators import graphs
 from feedtrends.operators import social as so
-from feedtrends.operators.feed_reports import live_post_links
+from feedtrends.operators.feed_reports import live_post_links, post_and_delete_rows
 from feedtrends.operators.posts import post_columns
-from feedtrends.operators.trends import top_k
+from feedtrends.operators.trends import all_terms, top_k, watch_list
+from feedtrends.plans import name_history, purge
 from feedtrends.session import scratch_path
-from feedtrends.sources.tables import read_feed, read_table
+from feedtrends.sources.lexicon import trend_stop_words
+from feedtrends.sources.tables import read_feed, read_table, weekly_loads
 
 ACCOUNT = "Feedwire_Relay"
 # Link shorteners whose redirects are followed.
@@ -139,3 +141,22 @@ def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
         "post_id": F.col("msg.id"), "user_id": F.col("msg.user.id"), "rt_user_id": F.col("msg.retweeted_status.user.id")})
     accounts, retweets = graphs.retweet_links(posts.select("post_id", "user_id", "rt_user_id").checkpoint())
     return graphs.influence(accounts, retweets)
+
+
+def account_name_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every account's screen names with the time in which each was used, loaded week by week."""
+    path = path or scratch_path(spark, "name-history")
+    for week, records in weekly_loads(spark, data_dir):
+        name_history.add_sightings(records, path, week)
+    return name_history.name_history(spark, path)
+
+
+def purge_deleted_posts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Remove deleted posts from stored terms, archives and favourites, and report what was removed."""
+    feed = _t(spark, data_dir, "feed_records")
+    stop, watch = trend_stop_words(_t(spark, data_dir, "stop_lexicon")), watch_list(_t(spark, data_dir, "watch_terms"))
+    stores = {"terms": all_terms(feed, stop, watch, extra={"post_id": F.col("msg.id")}).checkpoint(),
+              "archived": ar.archive_import(_t(spark, data_dir, "archive_lines"))[0],
+              "favorites": _t(spark, data_dir, "favorites")}
+    deleted = post_and_delete_rows(feed).filter("is_delete").select("post_id")
+    return purge.purge(stores, deleted, path or scratch_path(spark, "purged"))

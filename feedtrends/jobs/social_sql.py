@@ -1,7 +1,7 @@
 """DuckDB SQL stating the results of the account, follower and archive jobs, used to test them."""
 
 from feedtrends.jobs.posts_sql import LIVE_POSTS_CTE
-from feedtrends.jobs.trends_sql import POSTS_CTE
+from feedtrends.jobs.trends_sql import FEED_INGEST_TERMS_SQL, POSTS_CTE
 
 FOLLOW_TOTALS_SQL = """
 WITH ids AS (SELECT DISTINCT account_id, direction, unnest(ids) AS id FROM follow_pages)
@@ -193,3 +193,27 @@ REPLY_THREADS_SQL = LIVE_POSTS_CTE.replace("WITH ", "WITH RECURSIVE ", 1) + """
 SELECT post_id, root_id, (list_position(way, root_id) - 1)::INTEGER AS depth, count(*) OVER (PARTITION BY root_id) AS thread_posts
 FROM rooted
 """
+
+ACCOUNT_NAME_HISTORY_SQL = POSTS_CTE + """
+, seen AS (
+    SELECT json_extract(j, '$.user.id')::BIGINT AS user_id, json_extract_string(j, '$.user.screen_name') AS screen_name, ts,
+           topic, "partition", "offset"
+    FROM posts WHERE json_type(j, '$.user.id') IN ('UBIGINT', 'BIGINT') AND json_extract_string(j, '$.user.screen_name') <> ''
+), single AS (
+    SELECT * FROM seen QUALIFY row_number() OVER (PARTITION BY user_id, ts ORDER BY topic DESC, "partition" DESC, "offset" DESC) = 1
+), changes AS (
+    SELECT * FROM single QUALIFY lag(screen_name) OVER (PARTITION BY user_id ORDER BY ts) IS DISTINCT FROM screen_name
+)
+SELECT user_id, screen_name, ts AS valid_from, lead(ts) OVER (PARTITION BY user_id ORDER BY ts) AS valid_to FROM changes
+"""
+
+PURGE_DELETED_POSTS_SQL = LIVE_POSTS_CTE + f"""
+, terms AS (
+    SELECT json_extract(p.j, '$.id') AS id, count(*) AS n FROM ({FEED_INGEST_TERMS_SQL}) t
+    JOIN typed p USING (topic, "partition", "offset") GROUP BY ALL
+), archived AS (SELECT post_id, count(*) AS n FROM ({ARCHIVE_IMPORT_SQL}) GROUP BY ALL
+), favs AS (SELECT post_id, count(*) AS n FROM favorites GROUP BY ALL)
+SELECT d.post_id, coalesce((SELECT sum(n) FROM terms WHERE TRY_CAST(id AS BIGINT) = d.post_id), 0)::BIGINT AS terms,
+       coalesce(a.n, 0) AS archived, coalesce(f.n, 0) AS favorites
+FROM deleted d LEFT JOIN archived a USING (post_id) LEFT JOIN favs f USING (post_id) WHERE d.post_id IS NOT NULL
+"""

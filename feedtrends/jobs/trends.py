@@ -14,7 +14,7 @@ from feedtrends.operators import trends as tr
 from feedtrends.plans import term_tables
 from feedtrends.session import scratch_path
 from feedtrends.sources.lexicon import trend_stop_words
-from feedtrends.sources.tables import read_feed, read_table
+from feedtrends.sources.tables import read_feed, read_table, weekly_loads
 
 HOUR = 3600
 TEN_MINUTES = 600
@@ -101,8 +101,18 @@ def term_table_sql(spark: SparkSession, data_dir: str, database: str | None = No
     own = scratch_path(spark, "terms").rsplit("/", 1)
     database, location = (database, None) if database else (own[1].replace("-", "_"), "/".join(own))
     term_tables.create_term_tables(spark, database, location)
-    feed = read_table(spark, data_dir, "feed_records")
-    week = F.date_trunc("week", "timestamp").cast("date").cast("string")
-    for start in sorted(r[0] for r in feed.select(week).distinct().collect()):
-        term_tables.load_terms(database, start, _feed(spark, data_dir).filter(week == start), _stop(spark, data_dir), _watch(spark, data_dir))
+    for week, records in weekly_loads(spark, data_dir):
+        term_tables.load_terms(database, week, records, _stop(spark, data_dir), _watch(spark, data_dir))
     return term_tables.daily_counts(spark, database)
+
+
+def standing_boards(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four standing boards by kind, all from one pass over the feed."""
+    terms = tr.all_terms(_feed(spark, data_dir), _stop(spark, data_dir), _watch(spark, data_dir)).select("kind", "key", "ts").checkpoint()
+
+    def of(kind: str) -> DataFrame:
+        return terms.filter(F.col("kind") == kind).select("ts", "key")
+
+    return {"hashtags": tr.trend_board(of("hashtag"), HOUR, TEN_MINUTES, 10), "words": tr.trend_board(of("word"), HOUR, TEN_MINUTES, 10),
+            "participants": tr.trend_board(of("author"), 12 * HOUR, HOUR, 10),
+            "keywords": tr.keyword_daily_sample(of("keyword")).withColumnRenamed("keyword", "key")}

@@ -114,19 +114,22 @@ def watch_list(watch_terms: DataFrame, list_name: str = "default") -> DataFrame:
     return watch_terms.filter(F.col("list_name") == list_name).select("term").distinct()
 
 
-def all_terms(records: DataFrame, stop: DataFrame, watch: DataFrame, distinct: bool = True) -> DataFrame:
+def all_terms(records: DataFrame, stop: DataFrame, watch: DataFrame, distinct: bool = True,
+              extra: dict[str, Column] | None = None) -> DataFrame:
     """Every term occurrence of every distinct post, in one pass over the records.
 
     Columns: ``kind`` (hashtag, word, author, keyword), ``key``, ``ts``,
     ``topic``, ``partition``, ``offset``. Each post becomes one array of
     candidate terms that is exploded once; tokens are then looked up in a
     small table that flags stop words and watch terms, so a token can yield
-    a word, a keyword, both or nothing.
+    a word, a keyword, both or nothing. ``extra`` adds columns over ``msg``.
     """
+    more = list(extra or {})
     posts = post_columns(records, {
         "hashtag": first_hashtag(),
         "author": F.col("msg.user.screen_name"),
         "tokens": lower_tokens(F.col("msg.text")),
+        **(extra or {}),
     }, distinct)
 
     def term(kind: str, key: Column) -> Column:
@@ -134,9 +137,9 @@ def all_terms(records: DataFrame, stop: DataFrame, watch: DataFrame, distinct: b
 
     candidates = F.concat(F.array(term("hashtag", F.col("hashtag")), term("author", F.col("author"))),
                           F.transform("tokens", lambda t: term("token", t)))
-    terms = (posts.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
+    terms = (posts.select("topic", "partition", "offset", F.col("timestamp").alias("ts"), *more,
                           F.explode(candidates).alias("t"))
-             .select("topic", "partition", "offset", "ts", "t.kind", "t.key")
+             .select("topic", "partition", "offset", "ts", "t.kind", "t.key", *more)
              .filter(F.col("key").isNotNull()))
     lookup = (stop.select(F.col("word"), F.lit(True).alias("is_stop"), F.lit(False).alias("is_watch"))
               .unionByName(watch.select(F.col("term").alias("word"), F.lit(False).alias("is_stop"),
@@ -147,7 +150,7 @@ def all_terms(records: DataFrame, stop: DataFrame, watch: DataFrame, distinct: b
         F.when(~F.coalesce(F.col("is_stop"), F.lit(False)), F.lit("word")),
         F.when(F.coalesce(F.col("is_watch"), F.lit(False)), F.lit("keyword"))), lambda x: x.isNotNull())
     kinds = F.when(F.col("kind") == "token", token_kinds).otherwise(F.array(F.col("kind")))
-    return flagged.select(F.explode(kinds).alias("kind"), "key", "ts", "topic", "partition", "offset")
+    return flagged.select(F.explode(kinds).alias("kind"), "key", "ts", "topic", "partition", "offset", *more)
 
 
 def term_totals(terms: DataFrame) -> DataFrame:

@@ -71,6 +71,8 @@ CASES = [
     (trends.keyword_companions, trends_sql.KEYWORD_COMPANIONS_SQL),
     (social.account_engagement, social_sql.ACCOUNT_ENGAGEMENT_SQL),
     (social.reply_threads, social_sql.REPLY_THREADS_SQL),
+    (social.account_name_history, social_sql.ACCOUNT_NAME_HISTORY_SQL),
+    (social.purge_deleted_posts, social_sql.PURGE_DELETED_POSTS_SQL),
     (datasets.avro_export, datasets.ACCOUNTS_ROUND_TRIP_SQL),
     (datasets.delimited_records, datasets.ARCHIVE_LINE_RECORDS_SQL),
 ]
