@@ -24,8 +24,11 @@ def resolve_screen_names(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     Works on a stream too (stream-static joins).
     """
     names = accounts.select("user_id", F.col("screen_name").alias("_dir_name"))
-    rt_names = accounts.select(F.col("user_id").alias("rt_user_id"), F.col("screen_name").alias("_rt_dir_name"))
-    joined = (posts.join(names, "user_id", "left").join(rt_names, "rt_user_id", "left"))
+    rt_names = accounts.select(F.col("user_id").alias("rt_user_id"), F.col("screen_name").alias("_rt_dir_name"), F.lit(0).cast("long").alias("_spread"))
+    # Most posts are no retweets; a second key keeps them from meeting in the task of the null id.
+    spread = F.when(F.col("rt_user_id").isNull(), F.xxhash64(*posts.columns)).otherwise(0)
+    joined = (posts.withColumn("_spread", spread).join(names, "user_id", "left")
+              .join(rt_names, ["rt_user_id", "_spread"], "left").drop("_spread"))
     return (joined
             .withColumn("screen_name", F.coalesce(_non_empty(F.col("screen_name")), F.col("_dir_name")))
             .withColumn("rt_screen_name", F.when(
