@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedtrends.functions.text import url_host
 from feedtrends.functions.time import utc_date
 from feedtrends.operators import archive as ar
+from feedtrends.operators import coordination
 from feedtrends.operators import graphs
 from feedtrends.operators import social as so
 from feedtrends.operators.feed_reports import live_post_links, post_and_delete_rows
@@ -143,6 +144,11 @@ def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.influence(accounts, retweets)
 
 
+def coordinated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of accounts that keep spreading the same posts and links, a sign of a campaign."""
+    return coordination.coordinated_accounts(coordination.spread_items(_t(spark, data_dir, "feed_records")))
+
+
 def account_name_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Every account's screen names with the time in which each was used, loaded week by week."""
     path = path or scratch_path(spark, "name-history")

@@ -217,3 +217,20 @@ SELECT d.post_id, coalesce((SELECT sum(n) FROM terms WHERE TRY_CAST(id AS BIGINT
        coalesce(a.n, 0) AS archived, coalesce(f.n, 0) AS favorites
 FROM deleted d LEFT JOIN archived a USING (post_id) LEFT JOIN favs f USING (post_id) WHERE d.post_id IS NOT NULL
 """
+
+COORDINATED_ACCOUNTS_SQL = POSTS_CTE + """
+, spread AS (
+    SELECT json_extract(j, '$.user.id')::BIGINT AS user_id, json_extract_string(j, '$.retweeted_status.id') AS item, 'post' AS kind
+    FROM posts WHERE json_type(j, '$.retweeted_status') = 'OBJECT'
+    UNION
+    SELECT json_extract(j, '$.user.id')::BIGINT, unnest(json_extract_string(j, '$.entities.urls[*].url')), 'link'
+    FROM posts WHERE coalesce(json_type(j, '$.retweeted_status'), 'NULL') = 'NULL'
+), items AS (SELECT * FROM spread WHERE user_id IS NOT NULL AND item <> ''
+), sizes AS (SELECT user_id, count(*) AS n FROM items GROUP BY user_id
+), pairs AS (
+    SELECT a.user_id AS account_a, b.user_id AS account_b, count(*) AS shared
+    FROM items a JOIN items b ON a.item = b.item AND a.kind = b.kind AND a.user_id < b.user_id GROUP BY ALL HAVING count(*) > 1
+)
+SELECT account_a, account_b, shared, shared / (a.n + b.n - shared) AS similarity
+FROM pairs JOIN sizes a ON a.user_id = account_a JOIN sizes b ON b.user_id = account_b
+"""

@@ -71,6 +71,7 @@ CASES = [
     (trends.keyword_companions, trends_sql.KEYWORD_COMPANIONS_SQL),
     (social.account_engagement, social_sql.ACCOUNT_ENGAGEMENT_SQL),
     (social.reply_threads, social_sql.REPLY_THREADS_SQL),
+    (social.coordinated_accounts, social_sql.COORDINATED_ACCOUNTS_SQL),
     (social.account_name_history, social_sql.ACCOUNT_NAME_HISTORY_SQL),
     (social.purge_deleted_posts, social_sql.PURGE_DELETED_POSTS_SQL),
     (datasets.avro_export, datasets.ACCOUNTS_ROUND_TRIP_SQL),
