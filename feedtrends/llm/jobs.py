@@ -82,7 +82,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of each document among 16 shards, and its shard if a seventeenth joins them."""
-    placed = sharding.sharded(read_table(spark, data_dir, "documents"), sharding.even_tree(16), sharding.even_tree(17))
+    tree = sharding.even_tree(16)
+    placed = sharding.sharded(read_table(spark, data_dir, "documents"), tree, sharding.with_new_region(tree, 16))
     return placed.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
                          "grown_shard")
 

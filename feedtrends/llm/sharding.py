@@ -1,11 +1,11 @@
 """Assign documents to shards by descending a weighted tree of regions, racks and shards.
 
-Each shard draws a waiting time from the hash of the key and its own number,
-shorter on average the heavier it is. A rack's time is the shortest below it,
-a region's that of its racks; a row descends to the child that comes first.
-The shortest of several such times behaves like one draw with their total
-weight, so every subtree gets its share. A change of weights moves only rows
-that a grown shard wins or a shrunk one loses; all other subtrees keep theirs.
+At each level a row draws a waiting time for every child from the hash of its
+key and the child's place, shorter on average the heavier the child's whole
+subtree is, and descends to the child that comes first. A change of weights
+therefore moves rows only into subtrees that gained weight or out of those
+that lost some; within a subtree whose weights stay, no row changes its place.
+A shard that starts a region of its own takes rows only into itself.
 """
 
 from __future__ import annotations
@@ -28,17 +28,32 @@ def even_tree(shards: int, per_rack: int = 4, racks: int = 2) -> Tree:
     return [full[i:i + racks] for i in range(0, len(full), racks)]
 
 
-def chosen_shard(key: Column, tree: Tree) -> Column:
-    """The shard at which ``key`` arrives."""
-    def draw(shard: int, weight: float) -> Column:
-        chance = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11) + 1) / F.lit(float(1 << 53))
-        return F.struct((-F.log(chance) / weight).alias("time"), F.lit(shard).alias("shard"))
+def with_new_region(tree: Tree, shard: int, weight: float = 1.0) -> Tree:
+    """The tree with one more shard in a region of its own, so that only this shard gains rows."""
+    return [*tree, [{shard: weight}]]
 
-    def first(times: list[Column]) -> Column:
-        return F.least(*times) if len(times) > 1 else times[0]
 
-    regions = [[[draw(s, w) for s, w in rack.items() if w > 0] for rack in region] for region in tree]
-    return first([first([first(rack) for rack in region if rack]) for region in regions if any(region)])["shard"]
+def chosen_shard(key: Column, tree: Tree) -> Column:
+    """The shard at which ``key`` arrives. Children without weight get no rows."""
+    def first(path: tuple[int, ...], weights: list[float], below: list[Column]) -> Column:
+        def time(child: int, weight: float) -> Column:
+            draw = F.xxhash64(key, *map(F.lit, (*path, child)))
+            return -F.log((F.shiftrightunsigned(draw, 11) + 1) / F.lit(float(1 << 53))) / weight
+
+        draws = [F.struct(time(i, w).alias("time"), b.alias("shard"))
+                 for i, (w, b) in enumerate(zip(weights, below, strict=True)) if w > 0]
+        return (F.least(*draws) if len(draws) > 1 else draws[0])["shard"] if draws else F.lit(None).cast("int")
+
+    def in_rack(path: tuple[int, ...], rack: dict[int, float]) -> Column:
+        # A shard is known by its number, wherever in the rack it is listed.
+        weights = [rack.get(i, 0.0) for i in range(max(rack, default=-1) + 1)]
+        return first(path, weights, [F.lit(i) for i in range(len(weights))])
+
+    def in_region(path: tuple[int, ...], region: list[dict[int, float]]) -> Column:
+        return first(path, [sum(rack.values()) for rack in region], [in_rack((*path, i), rack) for i, rack in enumerate(region)])
+
+    weights = [sum(sum(rack.values()) for rack in region) for region in tree]
+    return first((), weights, [in_region((i,), region) for i, region in enumerate(tree)])
 
 
 def sharded(docs: DataFrame, tree: Tree, grown: Tree, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
