@@ -24,6 +24,9 @@ END = "\r\n\r\n"
 # About the size of an archive; one is read by one task as a whole.
 ARCHIVE_BYTES = 32_000_000
 
+# Declares that a revisit's payload has the digest of the page it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
+
 _START = re.compile(rb"\x1f\x8b\x08|^WARC/1\.[01]\r\n", re.MULTILINE)
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _CHUNK = 1 << 16
@@ -44,7 +47,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     ``response``, the others are ``revisit`` records that refer to it. Rows
     that repeat this id are responses too, as is a page without id whose
     payload no other has. A null payload is empty; a null address is left
-    out, and line ends in one are escaped.
+    out, and line ends in one are escaped. Records are dated by the time of
+    writing.
     """
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), html.alias("html"),
@@ -61,9 +65,11 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     def page(number: Column) -> Column:
         return F.concat(F.lit("<urn:page:"), number.cast("string"), F.lit(">"))
 
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     record = F.concat(
         F.lit("WARC/1.0\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", page(F.col("id"))), line("WARC-Refers-To", F.when(revisit, page(F.col("first")))),
+        line("WARC-Record-ID", page(F.col("id"))), line("WARC-Date", now), line("WARC-Profile", F.when(revisit, SAME_PAYLOAD)),
+        line("WARC-Refers-To", F.when(revisit, page(F.col("first")))),
         line("WARC-Target-URI", F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")), line("X-Payload-Length", F.col("size").cast("string")),
         F.lit("Content-Type: text/html\r\n"), line("Content-Length", F.octet_length(body).cast("string")), F.lit("\r\n"), body)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import math
+from datetime import datetime
 
 import numpy as np
 
@@ -38,6 +39,16 @@ def test_pages_survive_the_round_trip(spark):
            web_archives.read_archives(spark, path).collect()}
     assert got == {(1, "response", None, 11), (3, "revisit", 1, 11), (None, "revisit", 1, 11), (2, "response", None, 0),
                    (5, "revisit", 2, 0), (6, "response", None, 33), (7, "response", None, 10000)}
+    for file in spark.read.format("binaryFile").load(path).collect():
+        for _, _, fields, _ in web_archives.salvage(file["content"]):
+            assert datetime.strptime(fields["warc-date"], "%Y-%m-%dT%H:%M:%SZ")
+            assert ("warc-profile" in fields) == (fields["warc-type"] == "revisit")
+
+
+def test_no_pages_give_no_records(spark):
+    path = scratch_path(spark, "archive-test")
+    web_archives.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert web_archives.read_archives(spark, path).count() == 0
 
 
 def test_nearest_vectors_find_what_brute_force_finds(spark):
