@@ -27,7 +27,6 @@ from feedtrends.llm.texts import stored, text_slices
 SEPARATOR = 0
 # Pieces that one task packs.
 GROUP_SIZE = 50_000
-MAX_EXCHANGES = 6
 # Words whose ids a worker remembers.
 REMEMBERED = 2_000_000
 # New words encoded in one call, and how the vocabulary writes a space.
@@ -66,22 +65,31 @@ def packed_sequences(docs: DataFrame, length: int = 2048, tokenizer: str | None
 
 
 def best_fit(items: DataFrame, capacity: int) -> DataFrame:
-    """Place rows with a ``length`` into bins of ``capacity``: adds ``sequence_id`` and ``offset``."""
+    """Place rows with a ``length`` into bins of ``capacity``: adds ``sequence_id`` and ``offset``.
+
+    Groups of rows are packed side by side and exchange what lies in sequences
+    with room, until the lower bound is met or an exchange saves nothing.
+    """
     schema = T.StructType(items.schema.fields).add("sequence_id", "long").add("offset", "long").add("room", "long")
-    done = []
-    for turn in range(MAX_EXCHANGES):
+    done, opened, open_bins, turn = [], None, None, 0
+    while True:
         count, total = items.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
         groups = max(1, -(-count // GROUP_SIZE))
         placed = stored(
             items.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(turn)), F.lit(groups)))
             .groupBy("_group").applyInArrow(_packer(capacity, turn), schema), "packed")
         bins = placed.filter("offset = 0").count()
+        if opened is not None and bins >= open_bins:
+            # The exchange saved nothing: the sequences stay as they were before it.
+            return _all([*done, opened])
         if groups == 1 or bins == -(-total // capacity):
             return _all([*done, placed])
         # Full sequences stay; the others are opened for an exchange.
         done.append(placed.filter("room = 0"))
-        items = placed.filter("room > 0").drop("sequence_id", "offset", "room")
-    return _all([*done, placed.filter("room > 0")])
+        opened = placed.filter("room > 0")
+        open_bins = opened.filter("offset = 0").count()
+        items = opened.drop("sequence_id", "offset", "room")
+        turn += 1
 
 
 def _all(parts: list[DataFrame]) -> DataFrame:
@@ -138,7 +146,7 @@ def _packer(capacity: int, turn: int):
         if len(room) == bins_needed(lengths, capacity):
             # Certified: only the emptiest sequence can still save one elsewhere.
             left = np.where(bins == np.argmax(room), left, 0)
-        ids = (1 << 62) + (turn << 57) + (key[0].as_py() << 24) + bins
+        ids = (1 << 62) + (turn << 50) + (key[0].as_py() << 18) + bins
         return (items.drop(["_group"]).append_column("sequence_id", pa.array(ids))
                 .append_column("offset", pa.array(offsets)).append_column("room", pa.array(left)))
     return pack
