@@ -4,7 +4,9 @@ Each language's reference is gathered from all of its documents: how often
 each class of characters occurs, and how often each common word. A document is
 compared with its language by the Jensen-Shannon divergence (0: equal, 1:
 nothing in common). One that is too far away is compared with all others, and
-the nearest counts, so a wrong or missing label does no harm.
+the nearest counts, so a wrong or missing label does no harm. A document's own
+counts are taken out of its language's reference first, so none vouches for
+itself.
 """
 
 from __future__ import annotations
@@ -53,7 +55,9 @@ def quality_verdicts(docs: DataFrame, max_characters: float = 0.09, max_words: f
     from every language exceeds its limit.
 
     A null text is empty. Rows without language count towards a reference of
-    their own. With an empty corpus the result is empty. Rows are judged
+    their own. The only document of a language has no words to be compared
+    with, so its characters alone decide, by the nearest other language; if
+    there is none, its distances are 0. With an empty corpus the result is empty. Rows are judged
     singly, so repeated rows get the same verdict.
     """
     references = language_references(docs, text_col, lang_col)
@@ -68,7 +72,10 @@ def quality_verdicts(docs: DataFrame, max_characters: float = 0.09, max_words: f
 
 
 def language_references(docs: DataFrame, text_col: str, lang_col: str) -> dict[str, tuple[np.ndarray, ...]]:
-    """For each language its character-class shares, its common words (sorted hashes) and their shares."""
+    """For each language the counts of its character classes, its common words (sorted hashes) and their counts.
+
+    The last count is that of all other words.
+    """
     counts = (docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"), F.col(text_col).alias("text"))
               .mapInArrow(_histograms, "lang string, kind int, item long, n long")
               .groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")))
@@ -77,14 +84,15 @@ def language_references(docs: DataFrame, text_col: str, lang_col: str) -> dict[s
     rows = counts.withColumn("place", place).filter(F.col("place") <= COMMON_WORDS).toPandas()
     references = {}
     for lang, own in rows.groupby("lang"):
-        total = max(own[own.kind == 2]["n"].iloc[0], 1)
-        classes = np.zeros(len(_CLASSES))
+        total = own[own.kind == 2]["n"].iloc[0]
+        classes = np.zeros(len(_CLASSES), np.int64)
         part = own[own.kind == 0]
         classes[part["item"].to_numpy()] = part["n"]
         part = own[own.kind == 1]
         words = part["item"].to_numpy(np.int64).view(np.uint64)
         by = np.argsort(words)
-        references[lang] = (classes / max(classes.sum(), 1), words[by], part["n"].to_numpy()[by] / total)
+        n = part["n"].to_numpy(np.int64)[by]
+        references[lang] = (classes, words[by], np.append(n, total - n.sum()))
     return references
 
 
@@ -114,10 +122,17 @@ def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (part(p) + part(q)) / 2
 
 
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts / np.maximum(counts.sum(-1, keepdims=True), 1)
+
+
 def _distances(texts: np.ndarray, classes: np.ndarray, x: np.ndarray, doc: np.ndarray, counts: np.ndarray,
-               reference: tuple[np.ndarray, ...]) -> np.ndarray:
-    """Divergences of characters and common words (all others as one) of some texts from one language."""
-    characters, common, shares = reference
+               reference: tuple[np.ndarray, ...], members: bool) -> np.ndarray:
+    """Divergences of characters and common words (all others as one) of some texts from one language.
+
+    ``members`` count towards the reference and are taken out of it; where nothing is left, the result is infinite.
+    """
+    characters, common, known = reference
     width = len(common) + 1
     place = np.full(len(counts), -1)
     place[texts] = np.arange(len(texts))
@@ -126,9 +141,9 @@ def _distances(texts: np.ndarray, classes: np.ndarray, x: np.ndarray, doc: np.nd
     at = np.searchsorted(common, words)
     at = np.where(np.append(common, np.uint64(0))[at] == words, at, len(common))
     own = np.bincount(place * width + at, minlength=len(texts) * width).reshape(-1, width)
-    own = own / np.maximum(counts[texts], 1)[:, None]
-    return np.array([divergence(classes[texts], characters),
-                     divergence(own, np.append(shares, max(0.0, 1 - shares.sum())))])
+    characters, known = characters - members * classes[texts], known - members * own
+    far = np.array([divergence(_shares(classes[texts]), _shares(characters)), divergence(_shares(own), _shares(known))])
+    return np.where(known.sum(-1) > 0, far, np.inf)
 
 
 def repeated_words(x: np.ndarray, doc: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -170,7 +185,7 @@ def _judge(batches: Iterator[pa.RecordBatch], text_col: str, lang_col: str, refe
             length = np.array([len(t.decode()) for t in texts], np.int64)
             repeated = repeated_words(x, doc, counts)
             far = _nearest(rows.column("row").field(lang_col), known, limit,
-                           (classes / np.maximum(sizes, 1)[:, None], x, doc, counts))
+                           (classes, x, doc, counts))
             failed = (counts < 50) | (100 * repeated > 50 * counts)
             odd = (counts >= MIN_WORDS) & (far > limit).any(0)
             values = [counts, length - classes[:, 0], classes[:, 5], [_repeated_lines(t) for t in texts], repeated,
@@ -185,21 +200,25 @@ def _judge(batches: Iterator[pa.RecordBatch], text_col: str, lang_col: str, refe
 def _nearest(langs: pa.Array, known: dict[str, tuple[np.ndarray, ...]], limit: np.ndarray, texts: tuple) -> np.ndarray:
     """Distances from the labelled language, or from the nearest one where those exceed their limits."""
     langs = np.array([lang or "" for lang in langs.cast(pa.string()).to_pylist()], object)
-    far = np.ones((2, len(langs)))
+    far = np.full((2, len(langs)), np.inf)
     for lang in set(langs.tolist()) & known.keys():
         own = np.flatnonzero(langs == lang)
-        far[:, own] = _distances(own, *texts, known[lang])
+        far[:, own] = _distances(own, *texts, known[lang], members=True)
+    alone = np.isinf(far[1])
     # From here on only the texts in doubt are read, however many languages there are.
     unsure = np.flatnonzero((texts[-1] >= MIN_WORDS) & (far > limit).any(0))
     classes, x, doc, counts = texts
     texts = (classes[unsure], x[np.isin(doc, unsure)], np.repeat(np.arange(len(unsure)), counts[unsure]), counts[unsure])
     nearest = far[:, unsure]
-    for reference in known.values():
-        doubted = np.flatnonzero((nearest > limit).any(0))
+    for lang, reference in known.items():
+        doubted = np.flatnonzero((nearest > limit).any(0) & (langs[unsure] != lang))
         if not len(doubted):
-            break
-        other = _distances(doubted, *texts, reference)
+            continue
+        other = _distances(doubted, *texts, reference, members=False)
+        # Words of another language say nothing about a text that is the only one in its own.
+        other[1, alone[unsure][doubted]] = 0
         nearer = (other / limit).max(0) < (nearest[:, doubted] / limit).max(0)
         nearest[:, doubted[nearer]] = other[:, nearer]
     far[:, unsure] = nearest
-    return far
+    # Nothing to compare with: no other text has words.
+    return np.where(np.isinf(far), 0, far)

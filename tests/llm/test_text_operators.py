@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -201,16 +202,64 @@ def test_every_language_is_compared_with_all_of_its_words(spark):
     assert len(references) == 600
     for _, text, lang in rows[::50]:
         n = len(text.split())
-        assert np.allclose(references[lang][2], np.full(min(n, quality_rules.COMMON_WORDS), 1 / n))
+        common = min(n, quality_rules.COMMON_WORDS)
+        assert references[lang][2].tolist() == [1] * common + [n - common]
     assert quality_rules.quality_verdicts(docs).filter("kept").count() == 600
 
 
+def test_no_document_vouches_for_itself(spark):
+    pick, common = random.Random(4), _words(1, 40)
+    rows = [(i, " ".join(pick.choices(common, k=80)), "en") for i in range(300)]
+    # Made-up junk: the only text of its language, and one with a common label. The only text without a label is fine.
+    junk = [" ".join("".join(pick.choices("#*$%&|<>{}~^0123456789", k=6)) for _ in range(90)) for _ in range(2)]
+    rows += [(1000, junk[0], "zz"), (1001, junk[1], "en"), (1002, rows[1][1], None), (1003, rows[0][1], "yy")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    rejected = {r[0] for r in quality_rules.quality_verdicts(docs).filter("not kept and not base_failed").select("row.doc_id").collect()}
+    assert rejected == {1000, 1001}
+    only = quality_rules.quality_verdicts(docs.filter("doc_id = 5")).first()
+    assert only["character_distance"] == only["word_distance"] == 0
+
+
+def _placed(spark, tree, grown):
+    """4000 made-up rows, among them null and repeated ids and null texts."""
+    rows = spark.range(4000).select(F.when(F.col("id") > 5, F.col("id") - F.col("id") % 2).alias("doc_id"),
+                                    F.when(F.col("id") % 3 > 0, F.lit("é")).alias("text"), F.lit(1).alias("shard"))
+    return sharding.sharded(rows, tree, grown).toPandas()
+
+
 def test_only_the_new_shard_gains_rows(spark):
-    rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"), F.lit(1).alias("shard"))
-    placed = sharding.sharded(rows, sharding.even_tree(18), sharding.even_tree(19)).toPandas()
+    tree = sharding.even_tree(18)
+    placed = _placed(spark, tree, sharding.with_new_region(tree, 18))
     moved = placed[placed.shard != placed.grown_shard]
     assert set(moved.grown_shard) == {18} and 100 < len(moved) < 350
     assert all(sorted(own) == list(range(len(own))) for _, own in placed.groupby("shard").slot)
+    assert placed.groupby("shard").size().between(130, 320).all() and placed.shard.nunique() == 18
+    assert set(zip(placed["size"], placed.text_crc32, strict=True)) == {(1, 0), (3, zlib.crc32("é".encode()))}
+    assert (placed.dropna(subset="id").groupby("id").shard.nunique() == 1).all()
+
+
+def test_rows_move_only_into_the_region_and_rack_that_grow(spark):
+    tree = [[{0: 1.0, 1: 1.0}, {2: 1.0, 3: 1.0}], [{4: 1.0, 5: 1.0}, {6: 2.0}]]
+    placed = _placed(spark, tree, [[{0: 3.0, 1: 1.0}, tree[0][1]], tree[1]])
+    moved = placed[placed.shard != placed.grown_shard]
+    assert set(moved.grown_shard) <= {0, 1, 2, 3}
+    # Within the region, rows move to the heavier rack; within that rack, to the heavier shard.
+    assert set(moved[moved.shard.isin([2, 3])].grown_shard) == {0, 1}
+    assert set(moved[moved.shard.isin([0, 1])].grown_shard) == {0}
+    shares = placed.grown_shard.value_counts(normalize=True)
+    assert abs(shares[[0, 1, 2, 3]].sum() - 0.6) < 0.05 and abs(shares[6] - 0.2) < 0.04
+
+
+def test_exchanges_leave_few_sequences_and_no_gaps(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_SIZE", 40)
+    pick = random.Random(8)
+    items = spark.createDataFrame([(i, pick.choice((34, 35, 51, 20, 7))) for i in range(600)], "id int, length long")
+    rows = packing.best_fit(items, 100).toPandas()
+    assert sorted(rows.id) == list(range(600))
+    for _, own in rows.sort_values("offset").groupby("sequence_id"):
+        assert own.offset.tolist() == [0, *own.length.cumsum()[:-1]] and own.length.sum() <= 100
+    lengths = rows.length.to_numpy()
+    assert rows.sequence_id.nunique() <= 1.02 * len(packing.fit_decreasing(lengths, 100)[2]) + 1
 
 
 def test_empty_tables_give_empty_results(docs):
