@@ -234,3 +234,13 @@ COORDINATED_ACCOUNTS_SQL = POSTS_CTE + """
 SELECT account_a, account_b, shared, shared / (a.n + b.n - shared) AS similarity
 FROM pairs JOIN sizes a ON a.user_id = account_a JOIN sizes b ON b.user_id = account_b
 """
+
+FIRST_DAY_REACTIONS_SQL = LIVE_POSTS_CTE + """
+, first AS (
+    SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY arrived, topic, "partition", "offset") = 1
+)
+SELECT post_id, arrived,
+       (SELECT count(*) FROM first r WHERE r.retweet_of = p.post_id AND r.arrived >= p.arrived AND r.arrived < p.arrived + INTERVAL 24 HOUR) AS retweets,
+       (SELECT count(*) FROM first r WHERE r.reply_to = p.post_id AND r.arrived >= p.arrived AND r.arrived < p.arrived + INTERVAL 24 HOUR) AS replies
+FROM first p WHERE arrived + INTERVAL 24 HOUR <= (SELECT max("timestamp") FROM feed_records) - INTERVAL 10 MINUTE
+"""

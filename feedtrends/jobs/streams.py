@@ -23,6 +23,7 @@ from feedtrends.sources.topic import ENVELOPE_SCHEMA
 from feedtrends.streaming import boards as sb
 from feedtrends.streaming import ingest as si
 from feedtrends.streaming.expiry import expired_spells
+from feedtrends.streaming.reactions import start_first_reactions
 from feedtrends.streaming.sources import READING_SCHEMA, table_stream
 from feedtrends.streaming.stateful import start_new_since_cursor, start_running_total, start_silences
 
@@ -136,6 +137,14 @@ def stream_sensor_expiry(spark: SparkSession, data_dir: str, readings: DataFrame
     return _run_to_parquet(expired_spells(source), base or scratch_path(spark, "expiry-stream"))
 
 
+def stream_first_day_reactions(spark: SparkSession, data_dir: str, records: DataFrame | None = None,
+                               base: str | None = None) -> DataFrame:
+    """Retweets and replies of each post's first 24 hours, reported by the stream when these are over."""
+    base = base or scratch_path(spark, "reactions-stream")
+    _run([start_first_reactions(records if records is not None else _feed_stream(spark, data_dir), base)])
+    return spark.read.parquet(f"{base}/reactions").drop("batch_id")
+
+
 def stream_resolve_screen_names(spark: SparkSession, data_dir: str, records: DataFrame | None = None,
                                 base: str | None = None) -> DataFrame:
     """Author names filled from the static account directory as posts stream in (stream-static joins)."""

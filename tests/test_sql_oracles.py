@@ -65,6 +65,7 @@ CASES = [
     (streams.stream_running_total, metrics_sql.RUNNING_TOTAL_SQL),
     (streams.stream_resolve_screen_names, social_sql.RESOLVE_SCREEN_NAMES_SQL),
     (streams.feed_ingest_terms, trends_sql.FEED_INGEST_TERMS_SQL),
+    (streams.stream_first_day_reactions, social_sql.FIRST_DAY_REACTIONS_SQL),
     (streams.stream_sensor_expiry, metrics_sql.SENSOR_EXPIRY_SQL),
     (trends.term_table_sql, trends_sql.TERM_TABLES_SQL),
     (trends.hashtag_bursts, trends_sql.HASHTAG_BURSTS_SQL),
