@@ -1,17 +1,9 @@
 """Continuous boards: sliding trend boards, hourly keyword counts and metric windows.
 
-``start_trend_boards`` keeps each board as a windowed count in append mode:
-Spark emits a window's rows once, when the watermark passes its end, and the
-ranking then runs on that complete window inside ``foreachBatch``. Boards
-cover ``(end - lookback, end]``, so the window runs on the time minus one
-microsecond and the watermark delay is shortened by the same microsecond.
-Its state is vocabulary x open windows, in RocksDB.
-
-``start_pane_boards`` gives the same boards with almost no state: pane
-counts go to a table in storage and each board is summed from its panes
-when it closes. It suits vocabularies too large for window state, at the
-cost of reading the look-back's panes back for every batch that closes a
-board.
+Trend boards are summed from panes. Each micro-batch adds its pane counts to a
+table in storage, and a board is summed from its panes once, when it closes.
+Terms are therefore counted once, not once for each window that holds them,
+and neither the vocabulary nor the ids of records are kept in memory.
 """
 
 from __future__ import annotations
@@ -20,64 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtrends.functions.messages import with_messages
-from feedtrends.functions.time import MICROS, utc_date
+from feedtrends.functions.time import MICROS, ceil_to, utc_date
 from feedtrends.operators import trends as tr
 from feedtrends.sources.topic import RECORD_ID
+from feedtrends.streaming.ingest import earlier_records
 from feedtrends.streaming.sinks import write_batch
 
 BOARD_COLUMNS = ["kind", "window_end", "key", "cnt", "rank"]
 
 
-def _minus_micro(delay_s: int) -> str:
-    return f"{delay_s - 1} seconds 999999 microseconds"
-
-
-def _shifted(records: DataFrame, lateness_s: int) -> DataFrame:
-    """Records with ``ets`` = time - 1 µs, watermarked, without whole-row repeats and late records.
-
-    De-duplicating on the record id plus the event time lets Spark drop
-    records behind the previous batch's watermark here; a window that was
-    already emitted is never counted again.
-    """
-    shifted = records.withColumn("ets", F.timestamp_micros(F.unix_micros("timestamp") - 1))
-    return (shifted.withWatermark("ets", _minus_micro(lateness_s))
-            .dropDuplicates([*RECORD_ID, "ets"]))
-
-
-def _rank_and_write(history_path: str, k: int):
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        boards = batch.select("kind", F.col("window.end").alias("window_end"), "key", "cnt")
-        ranked = tr.top_k(boards, ["kind", "window_end"], "key", k).select(*BOARD_COLUMNS)
-        write_batch(ranked, history_path, batch_id, ["kind"])
-    return emit
-
-
-def start_board_stream(terms: DataFrame, lookback: str, every: str, history_path: str,
-                       checkpoint: str, k: int = 10, trigger: dict | None = None) -> StreamingQuery:
-    """Run sliding boards over ``kind, key, ets`` terms and append ranked boards to ``history_path``."""
-    counts = (terms.groupBy("kind", "key", F.window("ets", lookback, every))
-              .agg(F.count(F.lit(1)).alias("cnt")))
-    return (counts.writeStream.outputMode("append").foreachBatch(_rank_and_write(history_path, k))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
 def start_trend_boards(records: DataFrame, stop: DataFrame, history_path: str, checkpoint: str,
                        lateness_s: int = 600, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Hashtag and word boards (60 min, every 10 min) and participant boards (12 h, every hour)."""
-    base = _shifted(records, lateness_s).withColumn("timestamp", F.col("ets"))
-    tags = tr.hashtag_terms(base, distinct=False).select(F.lit("hashtags").alias("kind"), "key",
-                                                        F.col("ts").alias("ets"))
-    words = tr.word_terms(base, stop, distinct=False).select(F.lit("words").alias("kind"), "key",
-                                                             F.col("ts").alias("ets"))
-    people = tr.author_terms(base, distinct=False).select(F.lit("participants").alias("kind"), "key",
-                                                          F.col("ts").alias("ets"))
-    short = start_board_stream(tags.unionByName(words), "60 minutes", "10 minutes", history_path,
-                               f"{checkpoint}/short", trigger=trigger)
-    long = start_board_stream(people, "12 hours", "1 hour", history_path, f"{checkpoint}/long",
-                              trigger=trigger)
-    return [short, long]
+    """Hashtag and word boards (60 min, every 10 min) and participant boards (12 h, every hour).
+
+    One query feeds all of them. Its panes lie in ``<history_path>-store``,
+    its progress in ``<checkpoint>/short``.
+    """
+    return [_start_boards(records, stop, history_path, f"{history_path}-store", f"{checkpoint}/short", lateness_s, 10, trigger)]
 
 
 def start_keyword_hourly(records: DataFrame, watch: DataFrame, out_path: str, checkpoint: str,
@@ -115,69 +66,87 @@ def start_window_stats(readings: DataFrame, out_path: str, checkpoint: str, late
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-
 # (kind, lookback, refresh) of the standing boards built from panes.
 PANE_BOARDS = (("hashtags", 3600, 600), ("words", 3600, 600), ("participants", 43200, 3600))
 PANE_SCHEMA = "pane_end timestamp, key string, cnt bigint, kind string, date date, batch_id bigint"
 PROGRESS_SCHEMA = "max_us bigint, batch_id bigint"
 
 
-def _board_terms(kind: str, batch: DataFrame, stop: DataFrame) -> DataFrame:
-    if kind == "hashtags":
-        return tr.hashtag_terms(batch, distinct=False)
-    if kind == "words":
-        return tr.word_terms(batch, stop, distinct=False)
-    return tr.author_terms(batch, distinct=False)
+# Kinds of ``all_terms`` that have boards.
+_BOARD_KINDS = {"hashtag": "hashtags", "word": "words", "author": "participants"}
+
+
+def _board_panes(records: DataFrame, stop: DataFrame) -> DataFrame:
+    """``kind, pane_end, key, cnt`` of all boards, from one pass over the records."""
+    terms = tr.all_terms(records, stop, stop.select(F.col("word").alias("term")).limit(0))
+    kind = F.create_map(*[F.lit(x) for pair in _BOARD_KINDS.items() for x in pair])[F.col("kind")]
+    pane_end = F.lit(None).cast("timestamp")
+    for name, _, every_s in PANE_BOARDS:
+        pane_end = F.when(F.col("kind") == name, ceil_to(F.col("ts"), every_s)).otherwise(pane_end)
+    return (terms.select(kind.alias("kind"), "ts", "key").select("kind", pane_end.alias("pane_end"), "key")
+            .groupBy("kind", "pane_end", "key").agg(F.count(F.lit(1)).alias("cnt")))
+
+
+def _without_earlier(batch: DataFrame, store: str, batch_id: int) -> DataFrame:
+    """The batch without records that an earlier batch had."""
+    spark = batch.sparkSession
+    earlier = earlier_records(batch, f"{store}/records", batch_id)
+    repeats = batch.select(*RECORD_ID).join(earlier, RECORD_ID, "left_semi").distinct()
+    # Repeats are few. Read back from files they have a known size, so that the messages are not shuffled to find them.
+    write_batch(repeats, f"{store}/repeats", batch_id, [])
+    schema = batch.select(*RECORD_ID).withColumn("batch_id", F.lit(0).cast("bigint")).schema
+    known = spark.read.schema(schema).parquet(f"{store}/repeats").filter(F.col("batch_id") == batch_id)
+    return batch.join(known.select(*RECORD_ID), RECORD_ID, "left_anti")
 
 
 def start_pane_boards(records: DataFrame, stop: DataFrame, base: str, lateness_s: int = 600,
                       k: int = 10, trigger: dict | None = None) -> StreamingQuery:
-    """Trend boards from a stream, keeping pane counts in storage instead of window state.
+    """The boards of ``start_trend_boards``, ``k`` entries long, with all outputs under ``base``.
+
+    These are ``panes/``, ``progress/``, ``records/`` and ``history/``.
+    """
+    return _start_boards(records, stop, f"{base}/history", base, f"{base}/checkpoint", lateness_s, k, trigger)
+
+
+def _start_boards(records: DataFrame, stop: DataFrame, history_path: str, store: str, checkpoint: str,
+                  lateness_s: int, k: int, trigger: dict | None) -> StreamingQuery:
+    """Start the boards' query.
 
     Each micro-batch adds its pane counts (per kind, key and refresh pane)
     to a pane table, records the largest record time seen, and emits every
     board whose end passed ``largest time - lateness`` since the previous
-    batch, summing its panes from the table. The only state in memory is
-    the de-duplication of record ids within the lateness. Records whose
-    pane had already closed are left out. Outputs under ``base``:
-    ``panes/``, ``progress/`` and ``history/``; every write replaces its
-    batch's partition, so a retried batch changes nothing.
+    batch, summing its panes from the table. Records whose pane had already
+    closed are left out; records that an earlier batch had count once. Every
+    write replaces its batch's partition, so a retried batch changes nothing.
     """
     spark = records.sparkSession
     stop_words = stop.cache()
     lateness_us = lateness_s * MICROS
     # Create the progress table up front so that the first batch can read it.
     spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(
-        f"{base}/progress")
+        f"{store}/progress")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        prev_max = (spark.read.schema(PROGRESS_SCHEMA).parquet(f"{base}/progress")
+        prev_max = (spark.read.schema(PROGRESS_SCHEMA).parquet(f"{store}/progress")
                     .filter(F.col("batch_id") < batch_id).agg(F.max("max_us")).collect()[0][0])
         closed_until = None if prev_max is None else prev_max - lateness_us
-        # Decode once: the three board kinds read the decoded batch.
-        batch = with_messages(batch.select("topic", "partition", "offset", "timestamp", "value")).drop(
-            "value").persist()
         batch_max = batch.agg(F.max(F.unix_micros("timestamp"))).collect()[0][0]
-        if batch_max is None and prev_max is None:
-            batch.unpersist()
+        if batch_max is None:
             return
-        new_max = max(v for v in (prev_max, batch_max) if v is not None)
-        write_batch(spark.createDataFrame([(new_max,)], "max_us bigint"), f"{base}/progress", batch_id, [])
+        new_max = batch_max if prev_max is None else max(prev_max, batch_max)
+        write_batch(spark.createDataFrame([(new_max,)], "max_us bigint"), f"{store}/progress", batch_id, [])
 
-        deltas = None
-        for kind, _, every_s in PANE_BOARDS:
-            panes = tr.pane_counts(_board_terms(kind, batch, stop_words), every_s).withColumn("kind", F.lit(kind))
-            if closed_until is not None:
-                panes = panes.filter(F.unix_micros("pane_end") > closed_until)
-            deltas = panes if deltas is None else deltas.unionByName(panes)
-        write_batch(deltas.withColumn("date", utc_date(F.col("pane_end"))), f"{base}/panes", batch_id,
-                    ["kind", "date"])
-        batch.unpersist()
+        panes = _board_panes(_without_earlier(batch, store, batch_id), stop_words)
+        if closed_until is not None:
+            panes = panes.filter(F.unix_micros("pane_end") > closed_until)
+        # Few files for each day, and none too large for one task.
+        write_batch(panes.withColumn("date", utc_date(F.col("pane_end"))).hint("rebalance", "kind", "date"),
+                    f"{store}/panes", batch_id, ["kind", "date"])
 
         open_to = new_max - lateness_us
         if closed_until is not None and open_to <= closed_until:
             return
-        stored = spark.read.schema(PANE_SCHEMA).parquet(f"{base}/panes").filter(F.col("batch_id") <= batch_id)
+        stored = spark.read.schema(PANE_SCHEMA).parquet(f"{store}/panes").filter(F.col("batch_id") <= batch_id)
         history = None
         for kind, lookback_s, every_s in PANE_BOARDS:
             rows = stored.filter(F.col("kind") == kind)
@@ -192,9 +161,7 @@ def start_pane_boards(records: DataFrame, stop: DataFrame, base: str, lateness_s
                 counts = counts.filter(ends > closed_until)
             board = tr.top_k(counts, ["window_end"], "key", k).withColumn("kind", F.lit(kind))
             history = board if history is None else history.unionByName(board)
-        write_batch(history.select(*BOARD_COLUMNS), f"{base}/history", batch_id, ["kind"])
+        write_batch(history.select(*BOARD_COLUMNS), history_path, batch_id, ["kind"])
 
-    deduped = _shifted(records, lateness_s).drop("ets")
-    return (deduped.writeStream.foreachBatch(emit)
-            .option("checkpointLocation", f"{base}/checkpoint")
+    return (records.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

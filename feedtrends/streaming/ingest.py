@@ -48,16 +48,19 @@ def start_term_ingest(records: DataFrame, stop: DataFrame, watch: DataFrame, tab
     return writer.start()
 
 
-def _new_records(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """The batch's records that no earlier batch had; their ids are added to ``path``."""
-    spark = batch.sparkSession
+def earlier_records(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Ids that earlier batches had on the batch's days; the batch's own ids are added to ``path``."""
     ids = batch.select(*RECORD_ID, utc_date(F.col("timestamp")).alias("date")).distinct()
     write_batch(ids, path, batch_id, ["date"])
     # Copies of a record have one timestamp, so only the batch's own days are read.
     days = [r["date"] for r in ids.select("date").distinct().collect()]
-    earlier = (spark.read.parquet(path).filter(F.col("date").isin(days) & (F.col("batch_id") < batch_id))
-               .select(*RECORD_ID))
-    return batch.dropDuplicates(RECORD_ID).join(earlier, RECORD_ID, "left_anti")
+    return (batch.sparkSession.read.parquet(path).filter(F.col("date").isin(days) & (F.col("batch_id") < batch_id))
+            .select(*RECORD_ID))
+
+
+def _new_records(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The batch's records that no earlier batch had; their ids are added to ``path``."""
+    return batch.dropDuplicates(RECORD_ID).join(earlier_records(batch, path, batch_id), RECORD_ID, "left_anti")
 
 
 def read_terms(spark, table_path: str) -> DataFrame:
