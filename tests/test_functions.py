@@ -122,3 +122,10 @@ def test_histogram_percentile_example(spark):
                                  "sensor string, bin int, lower_edge double, cnt long")
     got = histogram_percentiles(hist, 7, (0.5,)).first()
     assert got["value"] == 4.0
+
+
+def test_a_filter_on_messages_does_not_repeat_their_check(spark):
+    from feedtrends.functions.messages import with_messages
+    records = spark.createDataFrame([(b'{"text": "a"}',)], "value binary")
+    plan = with_messages(records).filter("msg.text is not null").select("msg.text")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("lengthOfJsonArray") == 1
