@@ -62,12 +62,12 @@ def jsonl_to_avro(spark: SparkSession, src: str, dst: str, codec: str = "deflate
     return df.schema
 
 
-def avro_to_jsonl(spark: SparkSession, src: str, dst: str) -> None:
-    """Convert Avro to JSON lines; binary fields become ISO-8859-1 text."""
+def avro_to_jsonl(spark: SparkSession, src: str, dst: str, compression: str = "none") -> None:
+    """Convert Avro to JSON lines, plain or compressed (gzip, for example); binary fields become ISO-8859-1 text."""
     df, schema = read_avro(spark, src)
     cols = [F.decode(F.col(f.name), "ISO-8859-1").alias(f.name) if isinstance(f.dataType, T.BinaryType)
             else F.col(f.name) for f in schema.fields]
-    df.select(*cols).write.mode("overwrite").json(dst)
+    df.select(*cols).write.mode("overwrite").json(dst, compression=compression)
 
 
 WRITE_MODES = {"create": "errorifexists", "overwrite": "overwrite", "append": "append"}
