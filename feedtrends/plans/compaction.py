@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 FILE_BYTES = 128 << 20
@@ -54,20 +54,27 @@ def merge_closed_days(spark: SparkSession, path: str, open_from: str, file_bytes
     """Merge the files of days before ``open_from`` into files of about ``file_bytes``.
 
     Returns ``kind, day, terms, files_before, files_after`` for each of these
-    days. Days that have no more files than they need are left alone, so a
+    days. Days that are merged or have no more files than they need are left alone, so a
     second run writes nothing. Loads that come late are merged by the next run.
     """
     closed = F.col("date") < F.lit(open_from).cast("date")
     files = live_files(spark, path).filter(closed).checkpoint()
-    days = files.groupBy("kind", "date").agg(F.count("*").alias("files_before"),
-                                             F.ceil(F.sum("length") / file_bytes).cast("int").alias("parts")).checkpoint()
-    crowded = days.filter("files_before > parts")
+    size = F.sum("length")
+    # Terms take many times their file's room while they are moved, so a large day gets smaller files.
+    parts = F.when(size <= file_bytes, 1).otherwise(F.ceil(size * 4 / file_bytes)).cast("int")
+    whole = (F.min("load") == F.max("load")) & F.min("load").startswith(_MERGE)
+    days = files.groupBy("kind", "date").agg(F.count("*").alias("files_before"), parts.alias("parts"), whole.alias("whole")).checkpoint()
+    # One row for each kind and day, with the number of its first new file.
+    crowded = days.filter("files_before > parts AND NOT whole").drop("files_before", "whole").withColumn(
+        "first", F.sum("parts").over(Window.orderBy("kind", "date")) - F.col("parts"))
     if not crowded.isEmpty():
         old = files.join(crowded, ["kind", "date"], "left_semi")
         merge = f"{_MERGE}{uuid.uuid4().hex[:12]}"
-        part = F.pmod(F.xxhash64("topic", "partition", "offset"), "parts")
-        (read_terms(spark, path, old).join(crowded, ["kind", "date"]).withColumn("part", part)
-         .repartition("kind", "date", "part").drop("part", "parts", "files_before").withColumn("load", F.lit(merge))
+        part = (F.col("first") + F.pmod(F.xxhash64("topic", "partition", "offset"), "parts")).cast("int")
+        new_files = crowded.agg(F.sum("parts")).first()[0]
+        # Each new file has a task of its own.
+        (read_terms(spark, path, old).drop("load").join(F.broadcast(crowded), ["kind", "date"]).withColumn("part", part)
+         .repartitionById(new_files, "part").drop("part", "parts", "first").withColumn("load", F.lit(merge))
          .write.mode("append").partitionBy("kind", "date", "load").parquet(f"{path}/terms"))
         # One file, which appears as a whole: the moment at which readers change over.
         (old.select("kind", "date", "load").distinct().withColumn("merge", F.lit(merge))
