@@ -92,9 +92,11 @@ def republish_rows(records: DataFrame) -> DataFrame:
     beyond 64-bit floats, keep their text.
     """
     recs = distinct_records(records.select(*RECORD_ID, "timestamp", "value"))
-    dec = with_messages(recs)
     text = value_text(F.col("value"))
-    encoded = F.to_json(F.try_parse_json(text))
+    # Out of a one-element generator, so that each object is encoded once, however often the result is looked at.
+    again = F.when(F.col("msg").isNotNull(), F.to_json(F.try_parse_json(text)))
+    dec = with_messages(recs).select("*", F.inline(F.array(F.struct(again.alias("_encoded")))))
+    encoded = F.col("_encoded")
     too_large = encoded.contains('Infinity"') & ~text.contains('Infinity"')
     compact = F.when(F.col("msg").isNotNull(), F.when(too_large, text).otherwise(F.coalesce(encoded, text)))
     msg_key = F.col("msg.user.id").cast("string").cast("binary")

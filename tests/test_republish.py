@@ -70,3 +70,8 @@ def test_a_post_can_carry_a_delete_notice(spark):
               b'{"id": 3, "text": "gone", "user": {"id": 7}}', b'{"id": 4, "text": "deletes itself", "delete": {"status": {"id": 4}}}']
     live = live_posts_from(post_and_delete_rows(_records(spark, values)))
     assert {r["post_id"]: r["text"] for r in live.collect()} == {1: "kept", 2: "deletes 3"}
+
+
+def test_each_object_is_encoded_once(spark):
+    plan = topics.republish_rows(_records(spark, [_post("a")]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("StructsToJsonEvaluator") == 1
