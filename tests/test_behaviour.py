@@ -208,3 +208,12 @@ def test_history_keeps_the_other_boards_of_a_day(spark):
         plans.write_history(spark.createDataFrame([row], schema), path)
     got = plans.read_history(spark, path).select("window_end", "cnt").collect()
     assert sorted((r[0].hour, r[1]) for r in got) == [(10, 1), (11, 3)]
+
+
+def test_only_records_of_archive_owners_are_decoded(spark, small_dir):
+    from feedtrends.operators import archive as ar
+    owners = spark.createDataFrame([("someone",)], "owner string")
+    posts = ar.feed_archive_posts(read_table(spark, small_dir, "feed_records"), owners)
+    # Messages are decoded in generators; the owners are joined below them.
+    plan = posts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("LeftSemi") > plan.rindex("Generate")
