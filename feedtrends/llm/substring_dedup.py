@@ -34,6 +34,8 @@ from pyspark.sql import types as T
 from feedtrends.llm.texts import SpanHashes, hashed_words, mixed, stored, text_slices
 
 ROUNDS = 6
+# Text handled at once: each byte of it takes some 15 bytes of words, hashes and ranks.
+_AT_ONCE = 1_000_000
 _BASES = (6364136223846793005, 3935559000370003845)
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -134,7 +136,7 @@ def anchor_windows(x: np.ndarray, counts: np.ndarray, window: int) -> tuple[np.n
 
 def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, texts in text_slices(batch, batch.column("text")):
+        for rows, texts in text_slices(batch, batch.column("text"), _AT_ONCE):
             x, counts = hashed_words(texts)
             if counts.max() < window:
                 continue
@@ -161,7 +163,7 @@ def _flat_spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _windows(batches: Iterator[pa.RecordBatch], window: int, text_col: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         batch = batch.filter(batch.column("spans").is_valid())
-        for rows, texts in text_slices(batch, batch.column("row").field(text_col)):
+        for rows, texts in text_slices(batch, batch.column("row").field(text_col), _AT_ONCE):
             x, counts = hashed_words(texts)
             doc, first, n = _flat_spans(rows.column("spans"))
             doc = np.repeat(doc, n)
@@ -190,7 +192,7 @@ def _without(text: bytes, covered: np.ndarray) -> bytes:
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int, text_col: str, with_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, texts in text_slices(batch, batch.column("row").field(text_col)):
+        for rows, texts in text_slices(batch, batch.column("row").field(text_col), _AT_ONCE):
             doc, first, n = _flat_spans(rows.column("spans"))
             bounds = np.searchsorted(doc, np.arange(len(texts) + 1))
             total, removed, digests, left = [], [], [], {}

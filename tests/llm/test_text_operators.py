@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +45,16 @@ def _same(got, want) -> None:
     assert sorted(map(str, got)) == sorted(map(str, want))
 
 
+def test_anchors_of_a_large_batch_come_in_slices():
+    text = " ".join(_words(7, 20_000))
+    n = 3_500_000 // len(text)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array(range(n)), pa.array([text] * n)],
+                                       names=["id", "version", "text"])
+    slices = list(substring_dedup._anchors(iter([batch]), 50))
+    assert max(len(set(s.column("id").to_pylist())) for s in slices) <= 1_000_000 // len(text) + 1
+    assert {i for s in slices for i in s.column("id").to_pylist()} == set(range(n))
+
+
 def test_repeated_passages_equal_a_scan_of_all_windows(docs):
     rows, first = [(i, (t or "").encode().split()) for i, t in _texts(docs)], {}
     for i, words in rows:
