@@ -10,8 +10,11 @@ raise its number further: sets of one size must share more than a tenth.
 
 Groups of many near copies would still give a pair for every two members.
 Hence members are first compared with one centre per shared shingle; after
-that, only pairs whose members are not yet connected matter. No pair between
-different components is left out, so the components are those of all links.
+that, only pairs whose members are not yet connected matter. Of those, documents
+that have much in common are joined on their whole sets, with the shingles that
+few of them hold first: copies that were changed a bit too much differ there, so
+they hardly meet. No pair between different components that can be similar
+enough is left out, so the components are those of all links.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtrends.llm.graph import components
@@ -31,11 +34,12 @@ from feedtrends.llm.texts import hashed_words, mixed, result_of, stored, text_sl
 # order decides only how many candidates there are, never which links exist.
 FREQUENT_KEPT = 200_000
 _SEEN_OFTEN = 4
-_BITS = 256
 # An additional prefix token (and match) for each of these numbers of expected candidates.
 COST_STEPS = (0, 16, 256)
 # Members of a large group that its first centre did not link are compared with so many others.
 MORE_CENTRES = 8
+# Documents are close to others if one in so many of their shingles stands in a prefix and is shared with another component.
+CLOSE = 10
 # Up to so many wanted documents are sent to all tasks; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -69,17 +73,17 @@ def _grouped(docs: DataFrame, percent: int, words: int, id_col: str, text_col: s
     order = base.sparkSession.sparkContext.broadcast(often["token"].to_numpy(np.int64).view(np.uint64))
     sets = stored(base.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
         partial(_prefixes, words=words, percent=percent, order=order),
-        "row long, id long, key long, n int, same long, base int, tokens array<long>, bits array<long>"), "prefixes")
+        "row long, id long, key long, n int, same long, base int, tokens array<long>"), "prefixes")
 
     # Documents with equal sets are one node: the smallest row among them.
     nodes = (sets.filter("n > 0").groupBy("same", "n").agg(F.min("row").alias("node"), F.count("*").alias("copies")))
-    members = stored(sets.select("row", "id", "key", "n", "same", "bits").join(nodes, ["same", "n"], "left")
-                     .select("row", "id", "key", "n", "bits", F.coalesce("node", "row").alias("node")), "members")
+    members = stored(sets.select("row", "id", "key", "n", "same").join(nodes, ["same", "n"], "left")
+                     .select("row", "id", "key", "n", F.coalesce("node", "row").alias("node")), "members")
     tokens = sets.select("row", "base", F.posexplode("tokens").alias("pos", "token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("c")).filter("c > 1").select("token")
     lists = (tokens.join(shared, "token")
              .join(members.filter("row = node").select("row", "n"), "row")
-             .select("token", F.col("row").alias("node"), "n", "pos",
+             .select("token", F.col("row").alias("node"), "n",
                      F.greatest(F.lit(0), F.col("pos") - F.col("base") + 1).alias("extra")))
     lists = stored(lists, "postings")
     lengths = lists.groupBy("token").agg(F.count("*").alias("length")).filter("length > 1")
@@ -95,11 +99,11 @@ def _grouped(docs: DataFrame, percent: int, words: int, id_col: str, text_col: s
     links = stored(_linked(pairs, base, members, words, percent), "centre-links")
     groups = components(links)
 
-    pairs = stored(_centre_pairs(_open_rows(lists, groups, members, percent), percent), "more-centre-pairs")
+    pairs = stored(_centre_pairs(_open_rows(lists, groups, percent), percent), "more-centre-pairs")
     links = links.unionByName(stored(_linked(pairs, base, members, words, percent), "more-centre-links"))
     groups = components(links)
 
-    rest = stored(_open_pairs(_open_rows(lists, groups, members, percent), percent), "other-pairs")
+    rest = stored(_open_pairs(_open_rows(lists, groups, percent), base, members, words, percent), "other-pairs")
     links = links.unionByName(stored(_linked(rest, base, members, words, percent), "other-links"))
     groups = components(links)
 
@@ -115,10 +119,9 @@ def _sizes_fit(percent: int) -> str:
     return f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
 
 
-def _bits_fit(percent: int) -> str:
-    """A shingle that only one set has changes one bit at most, so different bits bound the overlap."""
-    differ = " + ".join(f"bit_count(b_a[{i}] ^ b_b[{i}])" for i in range(_BITS // 64))
-    return f"{100 + percent} * ({differ}) <= {100 - percent} * (n_a + n_b)"
+def _overlap(percent: int) -> Column:
+    """Shingles that sets of sizes n_a and n_b share at least if they are similar enough."""
+    return F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
 
 
 def _least_shared(percent: int) -> Column:
@@ -126,13 +129,22 @@ def _least_shared(percent: int) -> Column:
 
     Of the overlap they need, what may lie behind the prefix of either is not counted.
     """
-    overlap = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
-    return F.least(*(overlap - F.ceil(percent * F.col(f"n_{x}") / 100) + F.col(f"l_{x}") for x in "ab"))
+    return F.least(*(_overlap(percent) - F.ceil(percent * F.col(f"n_{x}") / 100) + F.col(f"l_{x}") for x in "ab"))
 
 
 def _linked(pairs: DataFrame, base: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs whose whole sets are similar enough."""
-    nodes = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
+    shingles = _shingles(pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct(), base, members, words)
+    left = shingles.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
+    right = shingles.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+    common = F.size(F.array_intersect("x", "y"))
+    return (pairs.join(left, "a").join(right, "b")
+            .select("a", "b", common.alias("common"), (F.size("x") + F.size("y") - common).alias("all"))
+            .filter(f"100 * common >= {percent} * all").select("a", "b"))
+
+
+def _shingles(nodes: DataFrame, base: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """The whole sets of the given rows."""
     repeats = members.groupBy("key").agg(F.count("*").alias("repeats"))
     wanted = stored(nodes.join(members.select("row", "key"), "row").groupBy("key").agg(F.min("row").alias("row"))
                     .join(repeats, "key"), "wanted")
@@ -143,17 +155,11 @@ def _linked(pairs: DataFrame, base: DataFrame, members: DataFrame, words: int, p
         return rows.mapInArrow(partial(_sets, words=words), "node long, shingles array<long>")
 
     # Rows that repeat both id and text would give their set several times.
-    shingles = stored(sets(found.filter("repeats = 1"))
-                      .unionByName(sets(found.filter("repeats > 1")).dropDuplicates(["node"])), "shingles")
-    left = shingles.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    right = shingles.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(left, "a").join(right, "b")
-            .select("a", "b", common.alias("common"), (F.size("x") + F.size("y") - common).alias("all"))
-            .filter(f"100 * common >= {percent} * all").select("a", "b"))
+    return stored(sets(found.filter("repeats = 1"))
+                  .unionByName(sets(found.filter("repeats > 1")).dropDuplicates(["node"])), "shingles")
 
 
-def _open_rows(lists: DataFrame, groups: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def _open_rows(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Prefix tokens that documents of different components share, with each token's largest component."""
     cost = F.sum(F.when(F.col("extra") == 0, F.col("length") - 1))
     steps = sum((F.col("cost") > s).cast("int") for s in COST_STEPS)
@@ -162,12 +168,16 @@ def _open_rows(lists: DataFrame, groups: DataFrame, members: DataFrame, percent:
               .select("node", F.least(steps + 1, need).cast("int").alias("level")))
     rows = (lists.join(levels, "node").filter("extra < level")
             .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            .select("token", "node", "n", "pos", "level", "root"))
+            .select("token", "node", "n", "level", "root"))
+    return stored(_between(rows), "open-postings")
+
+
+def _between(rows: DataFrame) -> DataFrame:
+    """Tokens that different components share: how often they occur, and each one's largest component."""
     roots = rows.groupBy("token", "root").agg(F.count("*").alias("c"))
-    main = (roots.groupBy("token").agg(F.max_by("root", F.struct("c", "root")).alias("main"), F.count("*").alias("k"))
-            .filter("k > 1").drop("k"))
-    bits = members.select(F.col("row").alias("node"), "bits")
-    return stored(rows.join(main, "token").join(bits, "node"), "open-postings")
+    main = (roots.groupBy("token").agg(F.max_by("root", F.struct("c", "root")).alias("main"), F.sum("c").alias("often"),
+                                       F.count("*").alias("k")).filter("k > 1").drop("k"))
+    return rows.join(main, "token")
 
 
 def _centre_pairs(rows: DataFrame, percent: int) -> DataFrame:
@@ -182,24 +192,36 @@ def _centre_pairs(rows: DataFrame, percent: int) -> DataFrame:
             .filter(2 * F.col("c") >= _least_shared(percent)).select("a", "b"))
 
 
-def _open_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs between different components that share enough prefix tokens."""
-    return (_meetings(rows, percent).groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.count("*").alias("c"), F.first(_least_shared(percent)).alias("least"))
-            .filter("c >= least").select("a", "b"))
+def _open_pairs(rows: DataFrame, base: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Candidate pairs between different components: close documents by their whole sets, others by their prefixes."""
+    close = stored(rows.groupBy("node", "n", "root").agg(F.count("*").alias("c")).filter(f"{CLOSE} * c >= n").drop("c"), "close")
+    sets = (_shingles(close.select(F.col("node").alias("row")), base, members, words).join(close, "node")
+            .select("node", "n", "root", F.lit(0).alias("level"), F.lit(False).alias("close"), F.explode("shingles").alias("token")))
+    whole = _meetings(_between(sets), _overlap(percent), F.ceil(percent * F.col("n") / 100), percent)
+    rows = (rows.join(close.select("node", F.lit(True).alias("close")), "node", "left")
+            .withColumn("close", F.coalesce("close", F.lit(False))))
+    return whole.unionByName(_meetings(rows, _least_shared(percent), F.lit(1), percent)).distinct()
+
+
+def _meetings(rows: DataFrame, need: Column, least: Column, percent: int) -> DataFrame:
+    """Pairs of different components that can share ``need`` of the given tokens (``least`` with any partner).
+
+    The tokens have one order, frequent ones last. All that a pair shares
+    stands behind the first token it shares, so only tokens with enough
+    others behind them in both can be that one.
+    """
+    behind = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("often"), "token"))
+    rows = rows.withColumn("behind", behind).filter(F.col("behind") >= least)
 
+    def side(x: str) -> list[Column]:
+        names = {"node": x, "n": f"n_{x}", "level": f"l_{x}", "root": f"r_{x}", "close": f"close_{x}", "behind": f"behind_{x}"}
+        return [F.col(name).alias(new) for name, new in names.items()]
 
-def _meetings(rows: DataFrame, percent: int) -> DataFrame:
-    """Shared tokens of documents in different components, where they can belong to a large enough overlap."""
     # Each pair between components has a member outside the token's main component.
-    a = rows.filter("root != main").select("token", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("pos").alias("p_a"), F.col("bits").alias("b_a"),
-                                           F.col("level").alias("l_a"), F.col("root").alias("r_a"))
-    b = rows.select("token", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("pos").alias("p_b"), F.col("bits").alias("b_b"),
-                    F.col("level").alias("l_b"), F.col("root").alias("r_b"), (F.col("root") == F.col("main")).alias("in_main"))
-    # All sets have one order: what both share lies before the token in both, or behind it in both.
-    most = "least(p_a, p_b) + 1 + least(n_a - p_a, n_b - p_b) - 1"
-    return (a.join(b, "token").filter("r_a != r_b and (in_main or a < b)").filter(_sizes_fit(percent))
-            .filter(f"{100 + percent} * ({most}) >= {percent} * (n_a + n_b)").filter(_bits_fit(percent)))
+    a = rows.filter("root != main").select("token", *side("a"))
+    b = rows.select("token", *side("b"), (F.col("root") == F.col("main")).alias("in_main"))
+    return (a.join(b, "token").filter("r_a != r_b and (in_main or a < b) and not (close_a and close_b)").filter(_sizes_fit(percent))
+            .filter(F.least("behind_a", "behind_b") >= need).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
 
 def shingle_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -238,16 +260,13 @@ def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, order
             same = np.zeros(len(texts), np.uint64)
             np.add.at(same, doc, mixed(tokens))
             tokens = _frequent_last(tokens, doc, starts, values, by_value)
-            ones = np.bincount(doc * _BITS + (tokens >> np.uint64(9)).astype(np.int64) % _BITS, minlength=len(texts) * _BITS)
-            bits = np.packbits((ones & 1).astype(np.uint8)).view(np.int64)
             base = n + (-n * percent // 100) + 1  # n less the shingles that a similar set shares at least, and 1
             length = np.minimum(n, base + len(COST_STEPS)) * (n > 0)
             use = np.arange(len(tokens)) - starts[doc] < length[doc]
             yield pa.RecordBatch.from_arrays([
                 rows.column("row"), rows.column("id"), rows.column("key"), pa.array(n.astype(np.int32)),
                 pa.array(same.view(np.int64)), pa.array(base.astype(np.int32)), _lists(tokens[use], length),
-                _lists(bits, np.full(len(texts), _BITS // 64)),
-            ], names=["row", "id", "key", "n", "same", "base", "tokens", "bits"])
+            ], names=["row", "id", "key", "n", "same", "base", "tokens"])
 
 
 def _frequent_last(tokens: np.ndarray, doc: np.ndarray, starts: np.ndarray, values: np.ndarray,

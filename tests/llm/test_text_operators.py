@@ -101,6 +101,29 @@ def test_short_texts_are_linked_wherever_they_stand(spark):
     assert groups == {1: 1, 2: 2, 3: 3, 4: 1, 5: 3, 6: 1}
 
 
+def test_copies_just_below_the_similarity_hardly_meet(spark, monkeypatch):
+    pick, compared, linked = random.Random(4), [], ngram_join._linked
+    first = [f"w{i}" for i in range(400)]
+    texts = []
+    for i in range(60):  # copies made up for the test, each with 12 words of its own
+        copy = list(first)
+        for at in pick.sample(range(5, 395, 5), 12):
+            copy[at] = f"new{i}at{at}"
+        texts.append((i, " ".join(copy)))
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return linked(pairs, *args)
+
+    monkeypatch.setattr(ngram_join, "_linked", counted)
+    monkeypatch.setattr(ngram_join, "FREQUENT_KEPT", 1)  # as if a large corpus had many shingles that are more frequent
+    groups = ngram_join.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(396)} for _, t in texts]
+    assert all(100 * len(x & y) < 75 * len(x | y) for i, x in enumerate(sets) for y in sets[:i])
+    assert all(r["id"] == r["component_id"] for r in groups)
+    assert compared[-1] < len(texts)
+
+
 def test_packing_is_gapless_and_near_its_bound(docs):
     rows = packing.packed_sequences(docs).toPandas()
     assert (rows.groupby("sequence_id").length.sum() <= 2048).all()
